@@ -1,0 +1,428 @@
+"""Reference SQL (DuckDB dialect) stating what each exact report returns.
+
+Written independently of the Spark plans: fan-out reports use the literal
+batch-to-stop joins of the original scripts rather than weights, and
+percentages use integer arithmetic.  Tests run these over the same Parquet
+tables registered as views ``batches``, ``downtime_wide``, ``products`` and
+``factors`` and compare with the Spark results.
+"""
+
+from __future__ import annotations
+
+_FACTORS = ", ".join(f"factor_{i}" for i in range(1, 13))
+_CLOCK = r"'^([01]?[0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])$'"
+
+
+def _secs(c: str) -> str:
+    return (
+        f"(CASE WHEN regexp_matches({c}, {_CLOCK}) THEN "
+        f"CAST(split_part({c}, ':', 1) AS INTEGER) * 3600 + CAST(split_part({c}, ':', 2) AS INTEGER) * 60 "
+        f"+ CAST(split_part({c}, ':', 3) AS INTEGER) END)"
+    )
+
+
+_S, _E = _secs("start_time"), _secs("end_time")
+BATCH_MINUTES = f"CAST(({_E} // 60) - ({_S} // 60) + CASE WHEN {_E} < {_S} THEN 1440 ELSE 0 END AS INTEGER)"
+SHIFT = (
+    f"CASE WHEN {_S} // 3600 BETWEEN 6 AND 13 THEN 'Morning Shift' "
+    f"WHEN {_S} // 3600 BETWEEN 14 AND 21 THEN 'Afternoon Shift' ELSE 'Night Shift' END"
+)
+
+CURRENT = (
+    "cur AS (SELECT * FROM batches "
+    "QUALIFY row_number() OVER (PARTITION BY batch_id ORDER BY loaded_at DESC) = 1)"
+)
+PREPARED = (
+    f"prep AS (SELECT batch_id, production_date, product, operator, start_time, end_time, "
+    f"{BATCH_MINUTES} AS batch_minutes, {SHIFT} AS shift FROM cur)"
+)
+LATEST_DOWNTIME = (
+    "dl AS (SELECT DISTINCT * FROM (SELECT * FROM downtime_wide WHERE batch_id IS NOT NULL "
+    "QUALIFY rank() OVER (PARTITION BY batch_id ORDER BY loaded_at DESC) = 1))"
+)
+STOPS = (
+    f"stops AS (SELECT batch_id, CAST(substr(fcol, 8) AS INTEGER) AS factor_id, "
+    f"CAST(downtime_minutes AS DOUBLE) AS downtime_minutes FROM "
+    f"(UNPIVOT (SELECT batch_id, {_FACTORS} FROM dl) ON {_FACTORS} INTO NAME fcol VALUE downtime_minutes) "
+    f"WHERE downtime_minutes IS NOT NULL)"
+)
+PAIRS = "pairs AS (SELECT DISTINCT product, flavor FROM products)"
+BASE = f"WITH {CURRENT}, {PREPARED}, {LATEST_DOWNTIME}, {STOPS}, {PAIRS}"
+
+
+def _hundredths(part: str, whole: str) -> str:
+    # exact half-up rounding on half-minute parts: parts are whole or half minutes
+    return (
+        f"(sign({part}) * ((CAST(round(abs({part}) * 2) AS HUGEINT) * 10000 + CAST({whole} AS HUGEINT)) "
+        f"// (2 * CAST({whole} AS HUGEINT))))"
+    )
+
+
+def _fmt(h: str) -> str:
+    return f"(CASE WHEN {h} < 0 THEN '-' ELSE '' END || CAST(abs({h}) // 100 AS VARCHAR) || '.' || lpad(CAST(abs({h}) % 100 AS VARCHAR), 2, '0'))"
+
+
+def spaced_pct(part: str, whole: str) -> str:
+    h = _hundredths(part, whole)
+    return f"(CASE WHEN {part} IS NULL OR {whole} IS NULL OR {whole} = 0 THEN ' %' ELSE {_fmt(h)} || ' %' END)"
+
+
+def compact_pct(part: str, whole: str) -> str:
+    p = f"coalesce({part}, 0.0)"
+    h = _hundredths(p, whole)
+    return f"(CASE WHEN {whole} IS NULL THEN '%' WHEN {whole} = 0 THEN '0%' ELSE {_fmt(h)} || '%' END)"
+
+
+def _top(select: str, measure: str, keys: str, k: int = 1) -> str:
+    return f"{select} ORDER BY {measure} DESC NULLS LAST, {keys} ASC NULLS FIRST LIMIT {k}"
+
+
+REFERENCE_SQL: dict[str, str] = {
+    "prepare_batches": f"{BASE} SELECT * FROM prep",
+    "prepare_stops": f"{BASE} SELECT * FROM stops",
+    "batch_facts": f"""{BASE}
+        SELECT b.batch_id, b.production_date, b.product, b.operator, b.batch_minutes, b.shift,
+               CAST(count(s.batch_id) AS BIGINT) AS stop_count, sum(s.downtime_minutes) AS downtime_minutes
+        FROM prep b LEFT JOIN stops s ON s.batch_id = b.batch_id
+        GROUP BY ALL""",
+    "batch_clock_figures": f"""{BASE}
+        SELECT batch_id, {BATCH_MINUTES} AS batch_minutes, ({_E} - {_S}) / 60.0 AS elapsed_minutes,
+               CASE WHEN {_S} // 3600 < 12 THEN 'Morning' WHEN {_S} IS NOT NULL THEN 'Evening' END AS half_day
+        FROM cur""",
+    "batch_count": "SELECT CAST(count(DISTINCT batch_id) AS BIGINT) AS batch_count FROM batches",
+    "line_summary": f"""{BASE}, t AS (
+            SELECT (SELECT CAST(sum(batch_minutes) AS BIGINT) FROM prep) AS production_minutes,
+                   (SELECT sum(downtime_minutes) FROM stops) AS downtime_minutes)
+        SELECT production_minutes, downtime_minutes,
+               {spaced_pct('downtime_minutes', 'production_minutes')} AS downtime_pct FROM t""",
+    "daily_summary": f"""{BASE}, t AS (
+            SELECT b.production_date, CAST(sum(b.batch_minutes) AS BIGINT) AS production_minutes,
+                   sum(s.downtime_minutes) AS downtime_minutes
+            FROM prep b LEFT JOIN stops s ON s.batch_id = b.batch_id GROUP BY b.production_date)
+        SELECT *, {spaced_pct('downtime_minutes', 'production_minutes')} AS downtime_pct FROM t""",
+    "daily_summary_once": f"""{BASE}, d AS (SELECT batch_id, sum(downtime_minutes) AS dm FROM stops GROUP BY 1),
+        t AS (SELECT b.production_date, CAST(sum(b.batch_minutes) AS BIGINT) AS production_minutes,
+                     sum(d.dm) AS downtime_minutes
+              FROM prep b LEFT JOIN d ON d.batch_id = b.batch_id GROUP BY b.production_date)
+        SELECT *, {spaced_pct('downtime_minutes', 'production_minutes')} AS downtime_pct FROM t""",
+    "top_production_day": f"""{BASE} """
+    + _top(
+        "SELECT production_date, CAST(sum(batch_minutes) AS BIGINT) AS production_minutes FROM prep GROUP BY 1",
+        "production_minutes",
+        "production_date",
+    ),
+    "top_day_by_downtime": f"""{BASE} """
+    + _top(
+        "SELECT b.production_date, sum(s.downtime_minutes) AS downtime_minutes FROM stops s JOIN prep b USING (batch_id) GROUP BY 1",
+        "downtime_minutes",
+        "production_date",
+    ),
+    "busiest_day": f"""{BASE} """
+    + _top(
+        "SELECT production_date, count(*) AS batch_count FROM prep WHERE production_date IS NOT NULL GROUP BY 1",
+        "batch_count",
+        "production_date",
+    ),
+    "busiest_day_by_stops": f"""{BASE} """
+    + _top(
+        "SELECT b.production_date, count(*) AS stop_count FROM stops s JOIN prep b USING (batch_id) "
+        "WHERE b.production_date IS NOT NULL GROUP BY 1",
+        "stop_count",
+        "production_date",
+    ),
+    "most_active_day": f"""{BASE}, t AS ("""
+    + _top(
+        "SELECT production_date, count(*) AS n FROM prep WHERE production_date IS NOT NULL GROUP BY 1",
+        "n",
+        "production_date",
+    )
+    + ") SELECT strftime(production_date, '%Y-%m-%d') AS production_day FROM t",
+    "shift_summary": f"""{BASE}, d AS (SELECT batch_id, sum(downtime_minutes) AS dm, count(*) AS sc FROM stops GROUP BY 1)
+        SELECT shift, count(*) AS batch_count, CAST(sum(batch_minutes) AS BIGINT) AS production_minutes,
+               coalesce(sum(dm), 0.0) AS downtime_minutes, CAST(coalesce(sum(sc), 0) AS BIGINT) AS stop_count
+        FROM prep b LEFT JOIN d USING (batch_id) GROUP BY shift""",
+    "daily_shift_summary": f"""{BASE}, d AS (SELECT batch_id, sum(downtime_minutes) AS dm, count(*) AS sc FROM stops GROUP BY 1)
+        SELECT production_date, shift, count(*) AS batch_count, CAST(sum(batch_minutes) AS BIGINT) AS production_minutes,
+               coalesce(sum(dm), 0.0) AS downtime_minutes, CAST(coalesce(sum(sc), 0) AS BIGINT) AS stop_count
+        FROM prep b LEFT JOIN d USING (batch_id) GROUP BY production_date, shift""",
+    "top_shift_by_downtime": f"""{BASE} """
+    + _top(
+        "SELECT b.shift, sum(s.downtime_minutes) AS downtime_minutes FROM stops s JOIN prep b USING (batch_id) GROUP BY 1",
+        "downtime_minutes",
+        "shift",
+    ),
+    "top_batch_by_downtime": f"""{BASE} """
+    + _top(
+        "SELECT b.batch_id, b.product, sum(s.downtime_minutes) AS downtime_minutes FROM stops s JOIN prep b USING (batch_id) GROUP BY 1, 2",
+        "downtime_minutes",
+        "batch_id",
+    ),
+    "daily_factor_downtime": f"""{BASE}
+        SELECT b.production_date, s.factor_id, sum(s.downtime_minutes) AS downtime_minutes, count(*) AS stop_count
+        FROM stops s JOIN prep b USING (batch_id) GROUP BY 1, 2""",
+    "factor_summary": f"""{BASE}
+        SELECT s.factor_id, f.description, sum(s.downtime_minutes) AS downtime_minutes, count(*) AS stop_count, f.operator_error
+        FROM stops s JOIN factors f ON f.factor_id = s.factor_id GROUP BY s.factor_id, f.description, f.operator_error""",
+    "top_factor": f"""{BASE}, t AS ("""
+    + _top("SELECT factor_id, sum(downtime_minutes) AS downtime_minutes FROM stops GROUP BY 1", "downtime_minutes", "factor_id")
+    + ") SELECT t.factor_id, f.description, t.downtime_minutes, f.operator_error FROM t JOIN factors f USING (factor_id)",
+    "longest_stop_factors": f"""{BASE} """
+    + _top(
+        "SELECT s.factor_id, f.description, max(s.downtime_minutes) AS max_downtime_minutes "
+        "FROM stops s JOIN factors f USING (factor_id) GROUP BY 1, 2",
+        "max_downtime_minutes",
+        "factor_id",
+        2,
+    ),
+    "top_factors_labelled": f"""{BASE}, t AS ("""
+    + _top("SELECT factor_id, sum(downtime_minutes) AS downtime_minutes FROM stops GROUP BY 1", "downtime_minutes", "factor_id", 5)
+    + """) SELECT factor_id, CASE factor_id WHEN 2 THEN 'Changeover' WHEN 6 THEN 'Capper'
+               ELSE CAST(factor_id AS VARCHAR) END AS label, downtime_minutes FROM t""",
+    "factor_frequency": f"""{BASE}
+        SELECT f.description, count(*) AS stop_count FROM stops s JOIN factors f USING (factor_id) GROUP BY 1""",
+    "downtime_by_description": f"""{BASE}
+        SELECT f.description, sum(s.downtime_minutes) AS downtime_minutes FROM stops s JOIN factors f USING (factor_id) GROUP BY 1""",
+    "forecast_top_cause": f"""{BASE}, t AS ("""
+    + _top(
+        "SELECT f.description, sum(s.downtime_minutes) AS downtime_minutes FROM stops s JOIN factors f USING (factor_id) GROUP BY 1",
+        "downtime_minutes",
+        "description",
+    )
+    + ") SELECT description FROM t",
+    "factor_pareto": f"""{BASE}, t AS (
+            SELECT s.factor_id, any_value(f.description) AS description, sum(s.downtime_minutes) AS downtime_minutes
+            FROM stops s LEFT JOIN factors f USING (factor_id) GROUP BY s.factor_id),
+        r AS (SELECT *, CAST(row_number() OVER (ORDER BY downtime_minutes DESC, factor_id) AS INTEGER) AS factor_rank,
+                     sum(downtime_minutes) OVER () AS total FROM t)
+        SELECT factor_id, description, downtime_minutes, factor_rank,
+               CASE WHEN total <> 0 THEN downtime_minutes / total END AS share,
+               CASE WHEN total <> 0 THEN sum(downtime_minutes) OVER (ORDER BY factor_rank) / total END AS cumulative_share
+        FROM r""",
+    "distinct_operators": f"{BASE} SELECT DISTINCT operator FROM prep",
+    "operator_activity": f"{BASE} SELECT operator, count(*) AS batch_count FROM prep WHERE operator IS NOT NULL GROUP BY 1",
+    "top_operator_by_time": f"""{BASE} """
+    + _top(
+        "SELECT operator, CAST(sum(batch_minutes) AS BIGINT) AS production_minutes, count(*) AS batch_count FROM prep GROUP BY 1",
+        "production_minutes",
+        "operator",
+    ),
+    "top_operator_by_downtime": f"""{BASE} """
+    + _top(
+        "SELECT b.operator, sum(s.downtime_minutes) AS downtime_minutes FROM stops s JOIN prep b USING (batch_id) GROUP BY 1",
+        "downtime_minutes",
+        "operator",
+    ),
+    "operator_summary": f"""{BASE},
+        a AS (SELECT operator, count(*) AS batch_count, CAST(sum(batch_minutes) AS BIGINT) AS production_minutes FROM prep GROUP BY 1),
+        d AS (SELECT b.operator, sum(s.downtime_minutes) AS dm, count(*) AS sc FROM prep b JOIN stops s USING (batch_id) GROUP BY 1)
+        SELECT a.operator, a.batch_count, a.production_minutes, coalesce(d.dm, 0.0) AS downtime_minutes,
+               CAST(coalesce(d.sc, 0) AS BIGINT) AS stop_count, {compact_pct('coalesce(d.dm, 0.0)', 'a.production_minutes')} AS downtime_pct
+        FROM a LEFT JOIN d ON d.operator = a.operator""",
+    "operator_performance": f"""{BASE}
+        SELECT operator, count(*) AS batch_count, CAST(sum(batch_minutes) AS BIGINT) AS production_minutes,
+               min(batch_minutes) AS fastest_minutes, max(batch_minutes) AS slowest_minutes FROM prep GROUP BY 1""",
+    "operator_flavor_stops": f"""{BASE}
+        SELECT b.operator, p.flavor, count(*) AS stop_count
+        FROM stops s JOIN prep b USING (batch_id) JOIN pairs p ON p.product = b.product GROUP BY 1, 2""",
+    "operator_error_breakdown": f"""{BASE}
+        SELECT b.operator, s.factor_id, f.description, sum(s.downtime_minutes) AS downtime_minutes, count(*) AS stop_count
+        FROM stops s JOIN prep b USING (batch_id) JOIN factors f ON f.factor_id = s.factor_id
+        WHERE f.operator_error = 'Yes' GROUP BY 1, 2, 3""",
+    "operator_error_summary": f"""{BASE}, t AS (
+            SELECT b.operator, sum(s.downtime_minutes) AS downtime_minutes,
+                   coalesce(sum(CASE WHEN f.operator_error = 'Yes' THEN s.downtime_minutes END), 0.0) AS error_minutes,
+                   count(CASE WHEN f.operator_error = 'Yes' THEN 1 END) AS error_stop_count
+            FROM stops s JOIN prep b USING (batch_id) LEFT JOIN factors f ON f.factor_id = s.factor_id GROUP BY 1)
+        SELECT *, CASE WHEN downtime_minutes <> 0 THEN error_minutes / downtime_minutes END AS error_share FROM t""",
+    "product_flavors": "SELECT flavor, product FROM products",
+    "flavor_production": f"""{BASE}
+        SELECT p.flavor, count(*) AS batch_count, CAST(sum(b.batch_minutes) AS BIGINT) AS production_minutes
+        FROM prep b JOIN pairs p ON p.product = b.product GROUP BY 1""",
+    "top_product_by_time": f"""{BASE} """
+    + _top(
+        "SELECT product, count(*) AS batch_count, CAST(sum(batch_minutes) AS BIGINT) AS production_minutes FROM prep GROUP BY 1",
+        "production_minutes",
+        "product",
+    ),
+    "top_flavor_by_time": f"""{BASE} """
+    + _top(
+        "SELECT p.flavor, CAST(sum(b.batch_minutes) AS BIGINT) AS production_minutes "
+        "FROM prep b JOIN pairs p ON p.product = b.product JOIN stops s ON s.batch_id = b.batch_id GROUP BY 1",
+        "production_minutes",
+        "flavor",
+    ),
+    "top_flavor_by_time_once": f"""{BASE} """
+    + _top(
+        "SELECT p.flavor, CAST(sum(b.batch_minutes) AS BIGINT) AS production_minutes "
+        "FROM prep b JOIN pairs p ON p.product = b.product WHERE b.batch_id IN (SELECT batch_id FROM stops) GROUP BY 1",
+        "production_minutes",
+        "flavor",
+    ),
+    "top_product_by_downtime": f"""{BASE} """
+    + _top(
+        "SELECT b.product, sum(s.downtime_minutes) AS downtime_minutes FROM stops s JOIN prep b USING (batch_id) "
+        "WHERE b.product IN (SELECT product FROM products) GROUP BY 1",
+        "downtime_minutes",
+        "product",
+    ),
+    "product_summary": f"""{BASE}, t AS (
+            SELECT b.product, count(*) AS batch_count, CAST(sum(b.batch_minutes) AS BIGINT) AS production_minutes,
+                   coalesce(sum(s.downtime_minutes), 0.0) AS downtime_minutes
+            FROM prep b LEFT JOIN stops s USING (batch_id) GROUP BY 1)
+        SELECT *, {compact_pct('downtime_minutes', 'production_minutes')} AS downtime_pct FROM t""",
+    "product_summary_once": f"""{BASE}, d AS (SELECT batch_id, sum(downtime_minutes) AS dm FROM stops GROUP BY 1),
+        t AS (SELECT b.product, count(*) AS batch_count, CAST(sum(b.batch_minutes) AS BIGINT) AS production_minutes,
+                     coalesce(sum(d.dm), 0.0) AS downtime_minutes
+              FROM prep b LEFT JOIN d USING (batch_id) GROUP BY 1)
+        SELECT *, {compact_pct('downtime_minutes', 'production_minutes')} AS downtime_pct FROM t""",
+    "flavor_summary": f"""{BASE}, t AS (
+            SELECT p.flavor, count(*) AS batch_count, CAST(sum(b.batch_minutes) AS BIGINT) AS production_minutes,
+                   coalesce(sum(s.downtime_minutes), 0.0) AS downtime_minutes, count(s.batch_id) AS stop_count
+            FROM prep b JOIN pairs p ON p.product = b.product LEFT JOIN stops s ON s.batch_id = b.batch_id GROUP BY 1)
+        SELECT *, {compact_pct('downtime_minutes', 'production_minutes')} AS downtime_pct FROM t""",
+    "flavor_summary_once": f"""{BASE}, d AS (SELECT batch_id, sum(downtime_minutes) AS dm, count(*) AS sc FROM stops GROUP BY 1),
+        t AS (SELECT p.flavor, count(*) AS batch_count, CAST(sum(b.batch_minutes) AS BIGINT) AS production_minutes,
+                     coalesce(sum(d.dm), 0.0) AS downtime_minutes, CAST(coalesce(sum(d.sc), 0) AS BIGINT) AS stop_count
+              FROM prep b JOIN pairs p ON p.product = b.product LEFT JOIN d ON d.batch_id = b.batch_id GROUP BY 1)
+        SELECT *, {compact_pct('downtime_minutes', 'production_minutes')} AS downtime_pct FROM t""",
+    "batch_efficiency": f"""{BASE}, tg AS (SELECT DISTINCT product, min_batch_minutes FROM products)
+        SELECT b.batch_id, b.product, b.operator, b.batch_minutes, tg.min_batch_minutes AS expected_minutes,
+               CAST(b.batch_minutes - tg.min_batch_minutes AS DOUBLE) AS difference_minutes,
+               CASE WHEN b.batch_minutes > tg.min_batch_minutes THEN 'Delayed'
+                    WHEN b.batch_minutes < tg.min_batch_minutes THEN 'Faster' ELSE 'On Time' END AS status
+        FROM prep b JOIN tg ON tg.product = b.product""",
+    "downtime_by_flavor": f"""{BASE}
+        SELECT p.flavor, sum(s.downtime_minutes) AS downtime_minutes
+        FROM stops s JOIN prep b USING (batch_id) JOIN pairs p ON p.product = b.product
+        WHERE p.flavor IS NOT NULL GROUP BY 1""",
+    "downtime_by_product": f"""{BASE}
+        SELECT b.product, sum(s.downtime_minutes) AS downtime_minutes
+        FROM stops s JOIN prep b USING (batch_id) WHERE b.product IS NOT NULL GROUP BY 1""",
+    "top_flavor_by_downtime": f"""{BASE} """
+    + _top(
+        "SELECT p.flavor, sum(s.downtime_minutes) AS downtime_minutes FROM stops s JOIN prep b USING (batch_id) "
+        "JOIN pairs p ON p.product = b.product WHERE p.flavor IS NOT NULL GROUP BY 1",
+        "downtime_minutes",
+        "flavor",
+    ),
+    "most_produced_product": f"""{BASE}, t AS ("""
+    + _top("SELECT product, count(*) AS n FROM prep WHERE product IS NOT NULL GROUP BY 1", "n", "product")
+    + ") SELECT product FROM t",
+    "most_produced_flavor": f"""{BASE}, t AS ("""
+    + _top(
+        "SELECT p.flavor, count(*) AS n FROM prep b JOIN pairs p ON p.product = b.product WHERE p.flavor IS NOT NULL GROUP BY 1",
+        "n",
+        "flavor",
+    )
+    + ") SELECT flavor FROM t",
+    "unknown_product_batches": f"""{BASE}
+        SELECT product, count(*) AS batch_count FROM prep b
+        WHERE NOT EXISTS (SELECT 1 FROM products p WHERE p.product = b.product) GROUP BY 1""",
+    "forecast_batches": f"""{BASE}, d AS (SELECT production_date, count(DISTINCT batch_id) AS n FROM prep
+                                     WHERE production_date IS NOT NULL GROUP BY 1)
+        SELECT avg(n) AS mean_daily_batches, CAST(round_even(avg(n), 0) AS BIGINT) AS predicted_batches FROM d""",
+    "forecast_downtime": f"""{BASE}, d AS (SELECT batch_id, sum(downtime_minutes) AS m FROM stops GROUP BY 1)
+        SELECT avg(m) AS predicted_downtime_minutes FROM d""",
+    "forecast_stops": f"""{BASE}, d AS (SELECT batch_id, count(*) AS n FROM stops GROUP BY 1)
+        SELECT CAST(round_even(avg(n), 0) AS BIGINT) AS predicted_stops FROM d""",
+    "forecast_downtime_daily": f"""{BASE}, d AS (
+            SELECT b.production_date, coalesce(sum(s.downtime_minutes), 0.0) AS m
+            FROM prep b LEFT JOIN stops s USING (batch_id) WHERE b.production_date IS NOT NULL GROUP BY 1)
+        SELECT avg(m) AS predicted_downtime_minutes FROM d""",
+    "forecast_stops_daily": f"""{BASE}, d AS (
+            SELECT b.production_date, count(s.batch_id) AS n
+            FROM prep b LEFT JOIN stops s USING (batch_id) WHERE b.production_date IS NOT NULL GROUP BY 1)
+        SELECT CAST(round_even(avg(n), 0) AS BIGINT) AS predicted_stops FROM d""",
+    "forecast_batches_adjusted": f"""{BASE},
+        j AS (SELECT b.batch_id, b.production_date, b.batch_minutes, s.downtime_minutes FROM prep b LEFT JOIN stops s USING (batch_id)),
+        v AS (SELECT (SELECT count(*) FROM prep) AS n, (SELECT count(DISTINCT production_date) FROM prep) AS days,
+                     (SELECT sum(batch_minutes) FROM j) AS t, (SELECT sum(downtime_minutes) FROM j) AS d)
+        SELECT CAST(n // days AS BIGINT) AS avg_daily_batches, CAST(t // n AS BIGINT) AS avg_batch_minutes,
+               CAST(round(CAST(t AS DOUBLE) / nullif(t + d, 0) * (n // days)) AS BIGINT) AS predicted_batches FROM v""",
+    "forecast_batches_adjusted_once": f"""{BASE},
+        v AS (SELECT (SELECT count(*) FROM prep) AS n, (SELECT count(DISTINCT production_date) FROM prep) AS days,
+                     (SELECT sum(batch_minutes) FROM prep) AS t,
+                     (SELECT sum(s.downtime_minutes) FROM stops s JOIN prep USING (batch_id)) AS d)
+        SELECT CAST(n // days AS BIGINT) AS avg_daily_batches, CAST(t // n AS BIGINT) AS avg_batch_minutes,
+               CAST(round(CAST(t AS DOUBLE) / nullif(t + d, 0) * (n // days)) AS BIGINT) AS predicted_batches FROM v""",
+    "next_day_forecast": f"""{BASE},
+        d AS (SELECT production_date, count(DISTINCT batch_id) AS n FROM prep WHERE production_date IS NOT NULL GROUP BY 1),
+        pb AS (SELECT batch_id, sum(downtime_minutes) AS m, count(*) AS c FROM stops GROUP BY 1),
+        tc AS ("""
+    + _top(
+        "SELECT f.description, sum(s.downtime_minutes) AS dm FROM stops s JOIN factors f USING (factor_id) GROUP BY 1",
+        "dm",
+        "description",
+    )
+    + """)
+        SELECT (SELECT CAST(round_even(avg(n), 0) AS BIGINT) FROM d) AS predicted_batches,
+               (SELECT avg(m) FROM pb) AS predicted_downtime_minutes,
+               (SELECT CAST(round_even(avg(c), 0) AS BIGINT) FROM pb) AS predicted_stops,
+               (SELECT description FROM tc) AS top_cause""",
+    "audit_nulls": f"""
+        WITH bm AS (SELECT operator, batch_id, {BATCH_MINUTES} AS batch_minutes FROM batches),
+        cells AS (SELECT batch_id, CAST(substr(fcol, 8) AS INTEGER) AS factor_id, v FROM
+                  (UNPIVOT (SELECT batch_id, {_FACTORS} FROM downtime_wide) ON {_FACTORS} INTO NAME fcol VALUE v)
+                  WHERE v IS NOT NULL)
+        SELECT 'batches' AS table_name, CASE WHEN EXISTS (SELECT 1 FROM bm WHERE operator IS NULL OR batch_id IS NULL OR batch_minutes IS NULL) THEN 'Yes' ELSE 'No' END AS has_nulls
+        UNION ALL SELECT 'stops', CASE WHEN EXISTS (SELECT 1 FROM cells WHERE batch_id IS NULL OR factor_id IS NULL OR v IS NULL) THEN 'Yes' ELSE 'No' END
+        UNION ALL SELECT 'factors', CASE WHEN EXISTS (SELECT 1 FROM factors WHERE factor_id IS NULL OR description IS NULL OR operator_error IS NULL) THEN 'Yes' ELSE 'No' END
+        UNION ALL SELECT 'products', CASE WHEN EXISTS (SELECT 1 FROM products WHERE product IS NULL OR flavor IS NULL OR min_batch_minutes IS NULL) THEN 'Yes' ELSE 'No' END""",
+    "check_column_contracts": """
+        SELECT 'products' AS table_name, 'product' AS column_name, count(*) FILTER (WHERE product IS NULL) AS null_rows,
+               CAST(0 AS BIGINT) AS uncastable_rows, count(*) FILTER (WHERE length(product) > 50) AS too_long_rows FROM products
+        UNION ALL SELECT 'factors', 'factor_id', count(*) FILTER (WHERE factor_id IS NULL), 0, 0 FROM factors
+        UNION ALL SELECT 'batches', 'batch_id', count(*) FILTER (WHERE batch_id IS NULL), 0, 0 FROM batches""",
+    "check_primary_keys": """
+        SELECT 'products' AS table_name, product AS key_value, count(*) AS row_count FROM products GROUP BY product
+            HAVING product IS NULL OR count(*) > 1
+        UNION ALL SELECT 'factors', CAST(factor_id AS VARCHAR), count(*) FROM factors GROUP BY factor_id
+            HAVING factor_id IS NULL OR count(*) > 1
+        UNION ALL SELECT 'batches', CAST(batch_id AS VARCHAR), count(*) FROM batches GROUP BY batch_id
+            HAVING batch_id IS NULL OR count(*) > 1""",
+    "preview_rows": "SELECT * FROM batches ORDER BY loaded_at, batch_id LIMIT 5",
+    "conflicting_batch_versions": """
+        SELECT batch_id, count(DISTINCT (production_date, product, operator, start_time, end_time)) AS version_count,
+               count(DISTINCT loaded_at) AS load_count, min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+        FROM batches GROUP BY batch_id
+        HAVING count(DISTINCT (production_date, product, operator, start_time, end_time)) >= 2""",
+    "late_arrivals": """
+        WITH f AS (SELECT batch_id, min(loaded_at) AS first_loaded_at, arg_min(production_date, loaded_at) AS production_date
+                   FROM batches GROUP BY batch_id)
+        SELECT batch_id, production_date, first_loaded_at,
+               CAST(CAST(timezone('UTC', first_loaded_at) AS DATE) - production_date AS INTEGER) AS days_late
+        FROM f WHERE production_date IS NOT NULL
+          AND CAST(timezone('UTC', first_loaded_at) AS DATE) - production_date > 14""",
+    "orphan_downtime": f"""{BASE}
+        SELECT batch_id, count(*) AS stop_count, sum(downtime_minutes) AS downtime_minutes FROM stops
+        WHERE batch_id NOT IN (SELECT batch_id FROM batches) GROUP BY 1""",
+    "operator_spelling_variants": f"""{BASE},
+        o AS (SELECT operator, lower(regexp_replace(operator, '^\\s+|\\s+$', '', 'g')) AS operator_key, count(*) AS batch_count
+              FROM prep WHERE operator IS NOT NULL GROUP BY 1)
+        SELECT operator_key, operator, batch_count FROM o
+        WHERE operator_key IN (SELECT operator_key FROM o GROUP BY 1 HAVING count(*) >= 2)""",
+    "quarantine_batch_rows": f"""
+        WITH d AS (SELECT DISTINCT * FROM batches),
+        r AS (SELECT *, list_filter([
+                 CASE WHEN operator IS NULL THEN 'null_operator' END,
+                 CASE WHEN NOT coalesce(regexp_matches(start_time, {_CLOCK}) AND regexp_matches(end_time, {_CLOCK}), false)
+                      THEN 'null_time' END,
+                 CASE WHEN length(product) > 50 THEN 'long_product' END], lambda x: x IS NOT NULL) AS reasons FROM d)
+        SELECT * FROM r WHERE len(reasons) > 0""",
+    "workbook_reconciliation": """
+        WITH loads AS (SELECT source_file, loaded_at FROM batches UNION SELECT source_file, loaded_at FROM downtime_wide),
+        b AS (SELECT source_file, loaded_at, count(DISTINCT batch_id) AS batch_ids, count(*) AS n FROM batches GROUP BY 1, 2),
+        bd AS (SELECT source_file, loaded_at, count(*) AS nd FROM (SELECT DISTINCT * FROM batches) GROUP BY 1, 2),
+        d AS (SELECT source_file, loaded_at, count(DISTINCT batch_id) AS downtime_ids,
+                     count(*) FILTER (WHERE batch_id IS NULL) AS null_id_rows, count(*) AS n FROM downtime_wide GROUP BY 1, 2),
+        dd AS (SELECT source_file, loaded_at, count(*) AS nd FROM (SELECT DISTINCT * FROM downtime_wide) GROUP BY 1, 2),
+        u AS (SELECT source_file, loaded_at, count(DISTINCT batch_id) AS unmatched_ids FROM downtime_wide w
+              WHERE batch_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM batches x WHERE x.source_file = w.source_file
+                    AND x.loaded_at = w.loaded_at AND x.batch_id = w.batch_id) GROUP BY 1, 2)
+        SELECT l.source_file, l.loaded_at, coalesce(b.batch_ids, 0) AS batch_ids, coalesce(d.downtime_ids, 0) AS downtime_ids,
+               coalesce(u.unmatched_ids, 0) AS unmatched_ids, coalesce(d.null_id_rows, 0) AS null_id_rows,
+               CAST(coalesce(b.n, 0) - coalesce(bd.nd, 0) + coalesce(d.n, 0) - coalesce(dd.nd, 0) AS BIGINT) AS repeated_rows
+        FROM loads l LEFT JOIN b USING (source_file, loaded_at) LEFT JOIN bd USING (source_file, loaded_at)
+             LEFT JOIN d USING (source_file, loaded_at) LEFT JOIN dd USING (source_file, loaded_at)
+             LEFT JOIN u USING (source_file, loaded_at)""",
+}
