@@ -430,3 +430,40 @@ def downtime_minutes_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def stop_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     return models.stop_risk_model(LineInputs(spark, folder).facts)
+
+
+# -- streaming -----------------------------------------------------------------
+
+
+def _stream_job(spark: SparkSession, folder: str, job: str, table: str, fn) -> DataFrame:
+    from lineworks.sources.tables import table_path
+
+    return fn(spark, table_path(folder, table), output_root(spark, folder, job))
+
+
+def merge_batch_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the batch sheet's loads into the current batch table."""
+    from lineworks.streaming import merge
+
+    return _stream_job(spark, folder, "merge_batch_loads", "batches", merge.merge_batch_loads)
+
+
+def merge_downtime_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the downtime sheet's loads into the current downtime table."""
+    from lineworks.streaming import merge
+
+    return _stream_job(spark, folder, "merge_downtime_loads", "downtime_wide", merge.merge_downtime_loads)
+
+
+def stream_daily_production(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream batch loads into daily production totals, dropping late rows."""
+    from lineworks.streaming import merge
+
+    return _stream_job(spark, folder, "stream_daily_production", "batches", merge.stream_daily_production)
+
+
+def stream_factor_downtime(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream downtime loads into per-cause totals."""
+    from lineworks.streaming import merge
+
+    return _stream_job(spark, folder, "stream_factor_downtime", "downtime_wide", merge.stream_factor_downtime)
