@@ -467,3 +467,10 @@ def stream_factor_downtime(spark: SparkSession, folder: str) -> DataFrame:
     from lineworks.streaming import merge
 
     return _stream_job(spark, folder, "stream_factor_downtime", "downtime_wide", merge.stream_factor_downtime)
+
+
+def line_report_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Write prepared tables and all line reports; return the report manifest."""
+    from lineworks.plans.report_run import run_line_reports
+
+    return run_line_reports(spark, read_line_tables(spark, folder), output_root(spark, folder, "line_reports"))
