@@ -28,11 +28,9 @@ def is_clock_text(c: Column | str) -> Column:
 def clock_seconds(c: Column | str) -> Column:
     """Seconds since midnight of a clock text; null when null or not a clock."""
     c = _col(c)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, CLOCK_PATTERN, i).try_cast("int")
-
-    return F.when(is_clock_text(c), part(1) * 3600 + part(2) * 60 + part(3))
+    parts = F.split(c, ":", 3)
+    seconds = parts[0].try_cast("int") * 3600 + parts[1].try_cast("int") * 60 + parts[2].try_cast("int")
+    return F.when(is_clock_text(c), seconds)
 
 
 def batch_minutes(start: Column | str, end: Column | str) -> Column:

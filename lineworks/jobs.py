@@ -16,24 +16,53 @@ from lineworks.operators.current import stops_of
 from lineworks.operators.facts import batch_facts as _batch_facts
 from lineworks.operators.facts import flavor_pairs, prepare_batches as _prepare_batches
 from lineworks.plans import approx, factors, forecast, line, models, operators, products, quality
-from lineworks.sources.tables import LineTables, output_root, read_line_tables, write_and_reload, write_table
+from lineworks.sources.prepared import input_fingerprint, materialize
+from lineworks.sources.tables import (
+    LineTables,
+    output_root,
+    read_line_tables,
+    shared_folder,
+    table_path,
+    write_and_reload,
+    write_table,
+)
 
 
 class LineInputs:
-    """The raw tables of one folder and the frames derived from them."""
+    """The raw tables of one folder and the frames derived from them.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    With a shared folder configured, ``stops`` and ``facts`` are read from
+    prepared tables written once per version of the input (see
+    ``sources.prepared``); without one they are derived on the fly.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, reuse_prepared: bool = True):
         self.spark = spark
         self.folder = folder
         self.tables: LineTables = read_line_tables(spark, folder)
+        self.reuse_prepared = reuse_prepared
+
+    @cached_property
+    def prepared_root(self) -> str | None:
+        if not self.reuse_prepared or not shared_folder(self.spark):
+            return None
+        paths = [table_path(self.folder, name) for name in ("batches", "downtime_wide")]
+        return output_root(self.spark, self.folder, f"prepared/{input_fingerprint(self.spark, paths)}")
+
+    def _prepared(self, name: str, build) -> DataFrame:
+        if self.prepared_root is None:
+            return build()
+        return materialize(self.spark, build, f"{self.prepared_root}/{name}")
 
     @cached_property
     def stops(self) -> DataFrame:
-        return stops_of(self.tables.downtime_wide)
+        return self._prepared("stops", lambda: stops_of(self.tables.downtime_wide))
 
     @cached_property
     def facts(self) -> DataFrame:
-        return _batch_facts(self.tables.batches, self.tables.downtime_wide, self.stops)
+        return self._prepared(
+            "batch_facts", lambda: _batch_facts(self.tables.batches, self.tables.downtime_wide)
+        )
 
     @cached_property
     def pairs(self) -> DataFrame:
@@ -51,12 +80,14 @@ def prepare_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 def prepare_stops(spark: SparkSession, folder: str) -> DataFrame:
     """Write the long stops table unpivoted from the downtime sheet."""
-    return write_and_reload(spark, LineInputs(spark, folder).stops, output_root(spark, folder, "stops"))
+    stops = stops_of(read_line_tables(spark, folder).downtime_wide)
+    return write_and_reload(spark, stops, output_root(spark, folder, "stops"))
 
 
 def batch_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Write the batch facts table, one row per current batch."""
-    return write_and_reload(spark, LineInputs(spark, folder).facts, output_root(spark, folder, "batch_facts"))
+    t = read_line_tables(spark, folder)
+    return write_and_reload(spark, _batch_facts(t.batches, t.downtime_wide), output_root(spark, folder, "batch_facts"))
 
 
 def batch_clock_figures(spark: SparkSession, folder: str) -> DataFrame:
@@ -436,8 +467,6 @@ def stop_risk_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stream_job(spark: SparkSession, folder: str, job: str, table: str, fn) -> DataFrame:
-    from lineworks.sources.tables import table_path
-
     return fn(spark, table_path(folder, table), output_root(spark, folder, job))
 
 

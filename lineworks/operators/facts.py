@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lineworks.functions.clock import batch_minutes, shift_of
-from lineworks.operators.current import current_batches, stops_of
+from lineworks.operators.current import current_batches, latest_downtime_rows
+from lineworks.schemas import FACTOR_COLUMNS
 
 PREPARED_COLUMNS = [
     "batch_id",
@@ -42,17 +43,39 @@ def stops_per_batch(stops: DataFrame) -> DataFrame:
     )
 
 
+def stops_per_batch_wide(downtime_rows: DataFrame, factor_columns: list[str] = FACTOR_COLUMNS) -> DataFrame:
+    """Per batch_id: ``stop_count`` and ``downtime_minutes`` straight from wide rows.
+
+    Counts and sums the filled cells of each row, then adds up the (normally
+    single) current rows of a batch.  Unlike an unpivot followed by a
+    grouping, this keeps the batch_id partitioning of the current-version
+    window, so no shuffle is added.  Batches whose rows have no filled cell get
+    no row, as they have no stops.
+    """
+    cells = [F.col(c) for c in factor_columns]
+    filled = sum((c.isNotNull().cast("int") for c in cells), F.lit(0))
+    minutes = sum((F.coalesce(c, F.lit(0.0)) for c in cells), F.lit(0.0))
+    per_row = downtime_rows.select("batch_id", filled.alias("_n"), minutes.alias("_m"))
+    return (
+        per_row.groupBy("batch_id")
+        .agg(F.sum("_n").cast("bigint").alias("stop_count"), F.sum("_m").alias("downtime_minutes"))
+        .where(F.col("stop_count") > 0)
+    )
+
+
 def batch_facts(batches: DataFrame, downtime_wide: DataFrame, stops: DataFrame | None = None) -> DataFrame:
     """One row per current batch with duration, shift, stop count and downtime.
 
     ``stop_count`` is 0 and ``downtime_minutes`` null for a batch without stops.
-    Stops of batch numbers that have no batch row are left out.  Both inputs
-    are partitioned on batch_id by their current-version windows, so the left
-    join reuses that partitioning.
+    Stops of batch numbers that have no batch row are left out.  Both sides
+    come out of their current-version windows partitioned on batch_id, so the
+    left join needs no further shuffle.  A stored ``stops`` table may be given
+    instead of deriving the stops from ``downtime_wide``.
     """
     if stops is None:
-        stops = stops_of(downtime_wide)
-    per_batch = stops_per_batch(stops)
+        per_batch = stops_per_batch_wide(latest_downtime_rows(downtime_wide))
+    else:
+        per_batch = stops_per_batch(stops)
     return (
         prepare_batches(batches)
         .join(per_batch, "batch_id", "left")
