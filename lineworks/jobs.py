@@ -134,6 +134,12 @@ def most_active_day(spark: SparkSession, folder: str) -> DataFrame:
     return line.most_active_day(LineInputs(spark, folder).facts)
 
 
+def line_week_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Scorecard per plant, line and production week."""
+    t = read_line_tables(spark, folder)
+    return line.line_week_summary(t.batches, t.downtime_wide)
+
+
 def shift_summary(spark: SparkSession, folder: str) -> DataFrame:
     return line.shift_summary(LineInputs(spark, folder).facts)
 

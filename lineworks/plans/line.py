@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from lineworks.functions.clock import batch_minutes, elapsed_minutes, half_day_of
 from lineworks.functions.text import percent_text
-from lineworks.operators.current import current_batches
-from lineworks.operators.facts import once_per_stop
+from lineworks.operators.current import current_batches, latest_downtime_rows
+from lineworks.operators.facts import once_per_stop, stops_per_batch_wide
 from lineworks.operators.ranking import sort_desc, top_rows
 
 
@@ -127,6 +127,44 @@ def _scorecard(facts: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def line_week_summary(batches: DataFrame, downtime_wide: DataFrame) -> DataFrame:
+    """Scorecard per plant, line and production week, with a compact percentage.
+
+    A workbook lies at ``<plant>/<line>/<week>.xlsx``; the current load of a
+    batch names its plant and line, so a batch reloaded into another line's
+    workbook moves with it.  The week is the Monday of the production day, so
+    a batch that arrived late in a later week's workbook still counts in its
+    own week.  Paths without those folders, and batches without a day, group
+    under null.  Each batch counts once with all of its stops; stops of
+    unknown batches are left out.
+    """
+    parts = F.split("source_file", "/")
+    located = current_batches(batches).select(
+        "batch_id",
+        F.try_element_at(parts, F.lit(-3)).alias("plant"),
+        F.try_element_at(parts, F.lit(-2)).alias("line"),
+        F.date_trunc("week", "production_date").cast("date").alias("week_start"),
+        batch_minutes("start_time", "end_time").alias("batch_minutes"),
+    )
+    # both sides leave their current-version windows partitioned on batch_id
+    per_batch = stops_per_batch_wide(latest_downtime_rows(downtime_wide))
+    keys = ["plant", "line", "week_start"]
+    weekly = _scorecard(
+        located.join(per_batch, "batch_id", "left").withColumn(
+            "stop_count", F.coalesce(F.col("stop_count"), F.lit(0))
+        ),
+        keys,
+    )
+    return weekly.select(
+        *keys,
+        "batch_count",
+        "production_minutes",
+        "downtime_minutes",
+        "stop_count",
+        percent_text(F.col("downtime_minutes"), F.col("production_minutes"), "compact").alias("downtime_pct"),
+    ).orderBy(*[F.col(k).asc_nulls_first() for k in keys])
+
+
 def shift_summary(facts: DataFrame) -> DataFrame:
     """Per shift: batches, production minutes, downtime minutes and stops."""
     return _scorecard(facts, ["shift"]).orderBy("shift")

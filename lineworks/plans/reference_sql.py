@@ -141,6 +141,17 @@ REFERENCE_SQL: dict[str, str] = {
         SELECT shift, count(*) AS batch_count, CAST(sum(batch_minutes) AS BIGINT) AS production_minutes,
                coalesce(sum(dm), 0.0) AS downtime_minutes, CAST(coalesce(sum(sc), 0) AS BIGINT) AS stop_count
         FROM prep b LEFT JOIN d USING (batch_id) GROUP BY shift""",
+    "line_week_summary": f"""{BASE}, d AS (SELECT batch_id, sum(downtime_minutes) AS dm, count(*) AS sc FROM stops GROUP BY 1),
+        lw AS (SELECT batch_id, list_extract(string_split(source_file, '/'), -3) AS plant,
+                      list_extract(string_split(source_file, '/'), -2) AS "line",
+                      CAST(date_trunc('week', production_date) AS DATE) AS week_start,
+                      {BATCH_MINUTES} AS batch_minutes FROM cur),
+        w AS (SELECT plant, "line", week_start, count(*) AS batch_count, CAST(sum(batch_minutes) AS BIGINT) AS production_minutes,
+                     coalesce(sum(dm), 0.0) AS downtime_minutes, CAST(coalesce(sum(sc), 0) AS BIGINT) AS stop_count
+              FROM lw LEFT JOIN d USING (batch_id) GROUP BY 1, 2, 3)
+        SELECT plant, "line", week_start, batch_count, production_minutes, downtime_minutes, stop_count,
+               {compact_pct('downtime_minutes', 'production_minutes')} AS downtime_pct
+        FROM w ORDER BY plant NULLS FIRST, "line" NULLS FIRST, week_start NULLS FIRST""",
     "daily_shift_summary": f"""{BASE}, d AS (SELECT batch_id, sum(downtime_minutes) AS dm, count(*) AS sc FROM stops GROUP BY 1)
         SELECT production_date, shift, count(*) AS batch_count, CAST(sum(batch_minutes) AS BIGINT) AS production_minutes,
                coalesce(sum(dm), 0.0) AS downtime_minutes, CAST(coalesce(sum(sc), 0) AS BIGINT) AS stop_count

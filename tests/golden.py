@@ -49,6 +49,7 @@ EXPECTED = [
     ("batch_count", [(7,)], True),
     ("flavor_production", [("Apple", 5, 432), ("Berry", 2, 195)], True),
     ("line_summary", [(627, 182.0, "29.03 %")], True),
+    ("line_week_summary", [("plant01", "line001", dt.date(2024, 2, 26), 7, 627, 182.0, 9, "29.03%")], True),
     ("daily_summary", [(D1, 705, 145.0, "20.57 %"), (D2, 242, 37.0, "15.29 %"), (D3, 55, None, " %")], True),
     ("daily_summary_once", [(D1, 415, 145.0, "34.94 %"), (D2, 157, 37.0, "23.57 %"), (D3, 55, None, " %")], True),
     ("top_production_day", [(D1, 415)], True),
