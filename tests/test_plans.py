@@ -3,6 +3,9 @@
 import pytest
 
 from lineworks import jobs
+from lineworks.operators.facts import batch_facts
+from lineworks.plans import operators
+from lineworks.sources.tables import read_line_tables
 
 REPORTS = [
     "operator_summary",
@@ -30,12 +33,18 @@ def test_no_python_and_no_pair_explosion(spark, data_dir, name):
 
 
 def test_scan_reads_only_needed_columns(spark, data_dir):
-    df = jobs.operator_activity(spark, f"{data_dir}/sf0.001")
-    plan = _plan(df)
+    t = read_line_tables(spark, f"{data_dir}/sf0.001")
+    plan = _plan(operators.operator_activity(batch_facts(t.batches, t.downtime_wide)))
     batches_scan = [line for line in plan.splitlines() if "batches.parquet" in line]
     assert batches_scan and all("source_file" not in line for line in batches_scan)
 
 
+def test_prepared_scan_reads_only_needed_columns(spark, data_dir):
+    plan = _plan(jobs.operator_activity(spark, f"{data_dir}/sf0.001"))
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert scans and all("ReadSchema: struct<operator:string>" in line for line in scans)
+
+
 def test_conflicting_versions_shuffle_once(spark, data_dir):
     df = jobs.conflicting_batch_versions(spark, f"{data_dir}/sf0.001")
     plan = df._jdf.queryExecution().executedPlan().toString()
