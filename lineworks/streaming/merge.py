@@ -1,28 +1,39 @@
 """Streaming merges of workbook loads.
 
-Loads are read with ``readStream`` and a declared schema.  Each micro-batch is
-merged into the current table in ``foreachBatch``: the previous committed
-snapshot and the new rows are reduced to the latest load per batch_id (one
-shuffle on batch_id) and written as the next snapshot.  Because a later load
-wins by ``loaded_at`` and not by arrival, the result is the same whatever the
-arrival order, however often the stream is stopped and restarted, and equal to
-processing the whole table at once.  Progress lives in the query's checkpoint
-folder.
+Loads are read with ``readStream`` and a declared schema.  Each micro-batch
+writes only its own rows, reduced to the latest load per batch_id, as a delta
+numbered by its epoch; a replayed epoch rewrites the same delta.  A compaction
+folds the committed deltas into the current table: the newest committed
+snapshot and the newer deltas are reduced once more (one shuffle on batch_id)
+and written as the next snapshot, followed by the tables derived from it.  It
+runs when a run has drained its input, and every ``compact_every`` epochs if
+that is set, so a micro-batch costs work in proportion to its own rows rather
+than to the whole table.
+
+Because a later load wins by ``loaded_at`` and not by arrival, and reducing
+is idempotent, the result is the same whatever the arrival order, however
+often the stream is stopped and restarted, and equal to processing the whole
+table at once.  Progress lives in the query's checkpoint folder.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineworks import schemas
 from lineworks.functions.clock import batch_minutes, utc_date
 from lineworks.operators.current import current_batches, latest_downtime_rows, unpivot_stops
-from lineworks.streaming.snapshots import _fs, read_version, write_version
+from lineworks.streaming.snapshots import _fs, committed_versions, read_version, version_path, write_version
 
 # Files per micro-batch when reading a folder of loads.
 DEFAULT_FILES_PER_TRIGGER = 64
 
+Reducer = Callable[[DataFrame], DataFrame]
+Derived = Sequence[tuple[str, Reducer]]
+
 
 def _read_loads(spark: SparkSession, path: str, schema, files_per_trigger: int) -> DataFrame:
     """Stream a table's files; a table stored as one file streams from its folder."""
@@ -42,27 +53,80 @@ def _run(stream: DataFrame, root: str, process, name: str, available_now: bool =
     return query
 
 
-def _union_previous(spark: SparkSession, root: str, epoch: int, incoming: DataFrame, schema) -> DataFrame:
-    previous = read_version(spark, f"{root}/current", before=epoch, schema=schema)
-    return incoming if previous is None else previous.unionByName(incoming)
+def compact(
+    spark: SparkSession, root: str, schema, reduce: Reducer, derived: Derived = ()
+) -> DataFrame | None:
+    """Fold committed deltas into the current table under ``root``; return it.
+
+    The new snapshot takes the number of the newest delta it holds, so
+    deltas at or below a snapshot's number are already inside it.  Derived
+    tables (name, function of the current table) are written under the same
+    number from the stored snapshot, and a snapshot whose derived tables are
+    missing, say after a crash, gets them on the next call.
+    """
+    current = f"{root}/current"
+    snapshots = committed_versions(spark, current)
+    base = snapshots[-1] if snapshots else None
+    fresh = [d for d in committed_versions(spark, f"{root}/deltas") if base is None or d > base]
+    if fresh:
+        paths = ([version_path(current, base)] if base is not None else []) + [
+            version_path(f"{root}/deltas", d) for d in fresh
+        ]
+        write_version(reduce(spark.read.schema(schema).parquet(*paths)), current, fresh[-1])
+        base = fresh[-1]
+    if base is None:
+        return None
+    table = spark.read.schema(schema).parquet(version_path(current, base))
+    for name, build in derived:
+        if base not in committed_versions(spark, f"{root}/{name}"):
+            write_version(build(table), f"{root}/{name}", base)
+    return table
+
+
+def _merge_stream(
+    spark: SparkSession,
+    source: str,
+    root: str,
+    name: str,
+    schema,
+    reduce: Reducer,
+    files_per_trigger: int,
+    compact_every: int | None,
+    incoming: Callable[[DataFrame, int], DataFrame] = lambda batch, epoch: batch,
+    derived: Derived = (),
+) -> DataFrame | None:
+    """Run the delta-writing stream over ``source``, then compact."""
+
+    def process(batch: DataFrame, epoch: int) -> None:
+        write_version(reduce(incoming(batch, epoch)), f"{root}/deltas", epoch)
+        if compact_every and epoch % compact_every == compact_every - 1:
+            compact(batch.sparkSession, root, schema, reduce, derived)
+
+    _run(_read_loads(spark, source, schema, files_per_trigger), root, process, name)
+    return compact(spark, root, schema, reduce, derived)
 
 
 def merge_batch_loads(
-    spark: SparkSession, source: str, root: str, files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER
+    spark: SparkSession,
+    source: str,
+    root: str,
+    files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
+    compact_every: int | None = None,
 ) -> DataFrame:
     """Upsert streamed batch-sheet loads into the current batch table under ``root``."""
     schema = schemas.BATCHES
-
-    def process(batch: DataFrame, epoch: int) -> None:
-        merged = current_batches(_union_previous(batch.sparkSession, root, epoch, batch, schema))
-        write_version(merged, f"{root}/current", epoch)
-
-    _run(_read_loads(spark, source, schema, files_per_trigger), root, process, "merge_batch_loads")
-    return read_version(spark, f"{root}/current", schema=schema) or spark.createDataFrame([], schema)
+    table = _merge_stream(
+        spark, source, root, "merge_batch_loads", schema, current_batches, files_per_trigger, compact_every
+    )
+    return table if table is not None else spark.createDataFrame([], schema)
 
 
 def merge_downtime_loads(
-    spark: SparkSession, source: str, root: str, files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER
+    spark: SparkSession,
+    source: str,
+    root: str,
+    files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
+    compact_every: int | None = None,
 ) -> DataFrame:
     """Upsert streamed downtime-sheet loads into the current downtime table.
 
@@ -70,14 +134,15 @@ def merge_downtime_loads(
     """
     schema = schemas.DOWNTIME_WIDE
 
-    def process(batch: DataFrame, epoch: int) -> None:
+    def incoming(batch: DataFrame, epoch: int) -> DataFrame:
         write_version(batch.where(F.col("batch_id").isNull()), f"{root}/quarantine", epoch)
-        incoming = batch.where(F.col("batch_id").isNotNull())
-        merged = latest_downtime_rows(_union_previous(batch.sparkSession, root, epoch, incoming, schema))
-        write_version(merged, f"{root}/current", epoch)
+        return batch.where(F.col("batch_id").isNotNull())
 
-    _run(_read_loads(spark, source, schema, files_per_trigger), root, process, "merge_downtime_loads")
-    return read_version(spark, f"{root}/current", schema=schema) or spark.createDataFrame([], schema)
+    table = _merge_stream(
+        spark, source, root, "merge_downtime_loads", schema, latest_downtime_rows, files_per_trigger,
+        compact_every, incoming,
+    )
+    return table if table is not None else spark.createDataFrame([], schema)
 
 
 def stream_daily_production(
@@ -86,6 +151,7 @@ def stream_daily_production(
     root: str,
     max_lag_days: int = 14,
     files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
+    compact_every: int | None = None,
 ) -> DataFrame:
     """Daily batch counts and production minutes kept current as loads stream in.
 
@@ -95,27 +161,34 @@ def stream_daily_production(
     """
     schema = schemas.BATCHES
 
-    def process(batch: DataFrame, epoch: int) -> None:
+    def on_time_rows(batch: DataFrame, epoch: int) -> DataFrame:
         lag = F.date_diff(utc_date("loaded_at"), F.col("production_date"))
         on_time = F.coalesce(lag <= max_lag_days, F.lit(False))
         late = batch.where(~on_time).agg(F.count(F.lit(1)).alias("late_rows"))
         write_version(late.withColumn("epoch", F.lit(epoch)), f"{root}/late", epoch)
-        merged = current_batches(_union_previous(batch.sparkSession, root, epoch, batch.where(on_time), schema))
-        write_version(merged, f"{root}/current", epoch)
-        daily = merged.groupBy("production_date").agg(
+        return batch.where(on_time)
+
+    def daily(current: DataFrame) -> DataFrame:
+        return current.groupBy("production_date").agg(
             F.count(F.lit(1)).alias("batch_count"),
             F.sum(batch_minutes("start_time", "end_time")).cast("bigint").alias("production_minutes"),
         )
-        write_version(daily, f"{root}/daily", epoch)
 
-    _run(_read_loads(spark, source, schema, files_per_trigger), root, process, "stream_daily_production")
+    _merge_stream(
+        spark, source, root, "stream_daily_production", schema, current_batches, files_per_trigger,
+        compact_every, on_time_rows, [("daily", daily)],
+    )
     out_schema = "production_date date, batch_count bigint, production_minutes bigint"
     result = read_version(spark, f"{root}/daily")
     return result if result is not None else spark.createDataFrame([], out_schema)
 
 
 def stream_factor_downtime(
-    spark: SparkSession, source: str, root: str, files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER
+    spark: SparkSession,
+    source: str,
+    root: str,
+    files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
+    compact_every: int | None = None,
 ) -> DataFrame:
     """Downtime minutes and stops per cause, kept current as downtime loads stream in.
 
@@ -123,16 +196,15 @@ def stream_factor_downtime(
     """
     schema = schemas.DOWNTIME_WIDE
 
-    def process(batch: DataFrame, epoch: int) -> None:
-        incoming = batch.where(F.col("batch_id").isNotNull())
-        merged = latest_downtime_rows(_union_previous(batch.sparkSession, root, epoch, incoming, schema))
-        write_version(merged, f"{root}/current", epoch)
-        totals = unpivot_stops(merged).groupBy("factor_id").agg(
+    def totals(current: DataFrame) -> DataFrame:
+        return unpivot_stops(current).groupBy("factor_id").agg(
             F.sum("downtime_minutes").alias("downtime_minutes"),
             F.count(F.lit(1)).alias("stop_count"),
         )
-        write_version(totals, f"{root}/totals", epoch)
 
-    _run(_read_loads(spark, source, schema, files_per_trigger), root, process, "stream_factor_downtime")
+    _merge_stream(
+        spark, source, root, "stream_factor_downtime", schema, latest_downtime_rows, files_per_trigger,
+        compact_every, lambda batch, epoch: batch.where(F.col("batch_id").isNotNull()), [("totals", totals)],
+    )
     result = read_version(spark, f"{root}/totals")
     return result if result is not None else spark.createDataFrame([], "factor_id int, downtime_minutes double, stop_count bigint")

@@ -92,3 +92,26 @@ def test_stream_factor_downtime(spark, parts, tmp_path):
         F.sum("downtime_minutes").alias("downtime_minutes"), F.count(F.lit(1)).alias("stop_count")
     )
     assert compare(*_rows(result), *_rows(expected)) is None
+
+
+def test_periodic_compaction_gives_the_same_table(spark, parts, tmp_path):
+    src, root = str(tmp_path / "src"), str(tmp_path / "out")
+    _feed(parts["batches"], src)
+    result = merge.merge_batch_loads(spark, src, root, files_per_trigger=1, compact_every=2)
+    expected = current_batches(spark.read.parquet(*parts["batches"]))
+    assert compare(*_rows(result), *_rows(expected.select(*result.columns))) is None
+    # each micro-batch wrote only its own rows, reduced to one per batch_id
+    for delta in glob.glob(f"{root}/deltas/v=*"):
+        rows = spark.read.parquet(delta)
+        assert rows.count() == rows.select("batch_id").distinct().count()
+
+
+def test_missing_derived_table_is_rebuilt(spark, parts, tmp_path):
+    src, root = str(tmp_path / "src"), str(tmp_path / "out")
+    _feed(parts["batches"], src)
+    first = merge.stream_daily_production(spark, src, root, files_per_trigger=2).collect()
+    # as if the run had stopped after the snapshot but before the daily totals
+    for marker in glob.glob(f"{root}/daily/v=*/_SUCCESS"):
+        os.remove(marker)
+    again = merge.stream_daily_production(spark, src, root, files_per_trigger=2)
+    assert compare(*_rows(again), first, again.columns) is None
