@@ -3,11 +3,15 @@
 The stops table and ``batch_facts`` are written once and read back, so every
 report starts from stored tables instead of re-deriving current versions from
 the raw loads; this also cuts the lineage a lost executor would have to replay.
+Once those exist every report is a small job over them, so reports are
+submitted from a few driver threads at once and share the executors instead
+of waiting for one another.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,18 +46,22 @@ def line_reports(facts: DataFrame, stops: DataFrame, tables: LineTables) -> dict
     }
 
 
-def run_line_reports(spark: SparkSession, tables: LineTables, root: str) -> DataFrame:
+def run_line_reports(spark: SparkSession, tables: LineTables, root: str, concurrent_reports: int = 8) -> DataFrame:
     """Write prepared tables and every report under ``root``; return a manifest.
 
     The manifest has one row per report: report, path and row_count (counted
-    from the written table).
+    from the written table).  ``concurrent_reports`` reports are written at a
+    time.
     """
     stops = write_and_reload(spark, stops_of(tables.downtime_wide), f"{root}/prepared/stops")
     facts = write_and_reload(spark, batch_facts(tables.batches, tables.downtime_wide, stops), f"{root}/prepared/batch_facts")
+    reports = line_reports(facts, stops, tables)
+    paths = {name: f"{root}/reports/{name}" for name in reports}
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_reports)) as pool:
+        # list() waits for every write and re-raises the first failure
+        list(pool.map(lambda name: write_table(reports[name](), paths[name]), reports))
     manifest = None
-    for name, build in line_reports(facts, stops, tables).items():
-        path = f"{root}/reports/{name}"
-        write_table(build(), path)
+    for name, path in paths.items():
         counted = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("report"), F.lit(path).alias("path"), "row_count"
         )
