@@ -63,21 +63,20 @@ def downtime_minutes_model(facts: DataFrame) -> DataFrame:
     """Predicted total downtime minutes for every current batch (at least 0)."""
     data = model_frame(facts).select("batch_id", *FEATURES, F.col("downtime_label").alias("label"))
     mean = data.agg(F.avg("label")).first()[0] or 0.0
-    encoded = _assemble(target_encode(data, "label", mean)).cache()
-    try:
-        model = LinearRegression(featuresCol="features", labelCol="label", regParam=0.0, solver="normal").fit(encoded)
-        scored = model.transform(encoded).select(
-            "batch_id", "label", F.greatest(F.col("prediction"), F.lit(0.0)).alias("p")
-        )
-        mse = scored.agg(
-            F.avg((F.col("p") - F.col("label")) ** 2).alias("model"),
-            F.avg((F.lit(mean) - F.col("label")) ** 2).alias("base"),
-        ).first()
-        use_model = mse["model"] is not None and mse["model"] <= mse["base"]
-        prediction = F.col("p") if use_model else F.lit(max(mean, 0.0))
-        return scored.select("batch_id", prediction.cast("double").alias("predicted_downtime_minutes"))
-    finally:
-        encoded.unpersist()
+    # stored in the shared checkpoint folder: the fit and the returned scores
+    # read it instead of re-deriving the encodings
+    encoded = _assemble(target_encode(data, "label", mean)).checkpoint()
+    model = LinearRegression(featuresCol="features", labelCol="label", regParam=0.0, solver="normal").fit(encoded)
+    scored = model.transform(encoded).select(
+        "batch_id", "label", F.greatest(F.col("prediction"), F.lit(0.0)).alias("p")
+    )
+    mse = scored.agg(
+        F.avg((F.col("p") - F.col("label")) ** 2).alias("model"),
+        F.avg((F.lit(mean) - F.col("label")) ** 2).alias("base"),
+    ).first()
+    use_model = mse["model"] is not None and mse["model"] <= mse["base"]
+    prediction = F.col("p") if use_model else F.lit(max(mean, 0.0))
+    return scored.select("batch_id", prediction.cast("double").alias("predicted_downtime_minutes"))
 
 
 def _log_loss(p: F.Column, y: F.Column) -> F.Column:
@@ -95,21 +94,16 @@ def stop_risk_model(facts: DataFrame) -> DataFrame:
         q = F.least(F.greatest(c, F.lit(floor)), F.lit(1 - floor))
         return F.log(q / (1 - q))
 
-    encoded = _assemble(target_encode(data, "label", rate), transform=logit).cache()
-    try:
-        model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.0, maxIter=100).fit(encoded)
-        scored = model.transform(encoded).select(
-            "batch_id", "label", _positive_probability()
-        )
-        loss = scored.agg(
-            F.avg(_log_loss(F.col("p"), F.col("label"))).alias("model"),
-            F.avg(_log_loss(F.lit(rate), F.col("label"))).alias("base"),
-        ).first()
-        use_model = loss["model"] is not None and math.isfinite(loss["model"]) and loss["model"] <= loss["base"]
-        probability = F.col("p") if use_model else F.lit(rate)
-        return scored.select("batch_id", probability.cast("double").alias("stop_probability"))
-    finally:
-        encoded.unpersist()
+    encoded = _assemble(target_encode(data, "label", rate), transform=logit).checkpoint()
+    model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.0, maxIter=100).fit(encoded)
+    scored = model.transform(encoded).select("batch_id", "label", _positive_probability())
+    loss = scored.agg(
+        F.avg(_log_loss(F.col("p"), F.col("label"))).alias("model"),
+        F.avg(_log_loss(F.lit(rate), F.col("label"))).alias("base"),
+    ).first()
+    use_model = loss["model"] is not None and math.isfinite(loss["model"]) and loss["model"] <= loss["base"]
+    probability = F.col("p") if use_model else F.lit(rate)
+    return scored.select("batch_id", probability.cast("double").alias("stop_probability"))
 
 
 def _positive_probability() -> F.Column:
