@@ -32,17 +32,19 @@ def current_batches(batches: DataFrame) -> DataFrame:
 def latest_downtime_rows(downtime_wide: DataFrame) -> DataFrame:
     """Distinct downtime rows holding their batch_id's latest ``loaded_at``.
 
-    Rows with a null batch_id belong to no batch and are dropped.  The distinct
-    step runs inside the batch_id partitioning of the window, so it adds no
-    shuffle.
+    Rows with a null batch_id belong to no batch and are dropped.  Exact
+    copies are collapsed first: the distinct aggregates map-side, so a group
+    of copies, however large, leaves each input partition as one row.  The
+    rank keeps every distinct row tied at the latest load, so without that
+    step all copies of a batch's latest row would reach one window task.
     """
     latest_first = Window.partitionBy("batch_id").orderBy(F.col("loaded_at").desc())
     return (
         downtime_wide.where(F.col("batch_id").isNotNull())
+        .distinct()
         .withColumn("_load_rank", F.rank().over(latest_first))
         .where(F.col("_load_rank") == 1)
         .drop("_load_rank")
-        .distinct()
     )
 
 

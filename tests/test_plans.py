@@ -50,3 +50,13 @@ def test_conflicting_versions_shuffle_once(spark, data_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     # one hash exchange on batch_id, plus the final ordering
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_downtime_copies_collapse_before_any_shuffle(spark, data_dir):
+    from lineworks.operators.current import latest_downtime_rows
+
+    t = read_line_tables(spark, f"{data_dir}/sf0.001")
+    lines = _plan(latest_downtime_rows(t.downtime_wide)).splitlines()
+    # the plan prints leaves last: the scan-side shuffle is the last Exchange line
+    first_shuffle = max(i for i, line in enumerate(lines) if "Exchange" in line)
+    assert any("HashAggregate" in line for line in lines[first_shuffle + 1:])
