@@ -2,8 +2,9 @@
 
 The folder holds ``batches``, ``downtime_wide``, ``products`` and ``factors``
 as Parquet.  Jobs that write tables put them under the cluster's shared
-``spark.checkpoint.dir`` (see ``sources.output_root``) and return the stored
-result, so a rerun replaces rather than appends.
+``spark.checkpoint.dir``, each run into a new folder (see
+``sources.tables.run_folder``), and return the stored result, so a rerun
+neither appends duplicates nor removes an earlier run's output.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from lineworks.sources.tables import (
     LineTables,
     output_root,
     read_line_tables,
+    run_folder,
     shared_folder,
     table_path,
     write_and_reload,
@@ -75,19 +77,19 @@ class LineInputs:
 def prepare_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Write the prepared batch table (current versions, minutes, shift)."""
     t = read_line_tables(spark, folder)
-    return write_and_reload(spark, _prepare_batches(t.batches), output_root(spark, folder, "prepared_batches"))
+    return write_and_reload(spark, _prepare_batches(t.batches), run_folder(spark, folder, "prepared_batches"))
 
 
 def prepare_stops(spark: SparkSession, folder: str) -> DataFrame:
     """Write the long stops table unpivoted from the downtime sheet."""
     stops = stops_of(read_line_tables(spark, folder).downtime_wide)
-    return write_and_reload(spark, stops, output_root(spark, folder, "stops"))
+    return write_and_reload(spark, stops, run_folder(spark, folder, "stops"))
 
 
 def batch_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Write the batch facts table, one row per current batch."""
     t = read_line_tables(spark, folder)
-    return write_and_reload(spark, _batch_facts(t.batches, t.downtime_wide), output_root(spark, folder, "batch_facts"))
+    return write_and_reload(spark, _batch_facts(t.batches, t.downtime_wide), run_folder(spark, folder, "batch_facts"))
 
 
 def batch_clock_figures(spark: SparkSession, folder: str) -> DataFrame:
@@ -425,7 +427,7 @@ def operator_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_batch_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Write clean and quarantined batch rows; return the quarantined ones."""
-    root = output_root(spark, folder, "batch_quarantine")
+    root = run_folder(spark, folder, "batch_quarantine")
     checked = write_and_reload(
         spark, quality.with_quarantine_reasons(read_line_tables(spark, folder).batches), f"{root}/checked"
     )
@@ -442,7 +444,7 @@ def workbook_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return write_and_reload(
         spark,
         quality.workbook_reconciliation(t.batches, t.downtime_wide),
-        output_root(spark, folder, "workbook_reconciliation"),
+        run_folder(spark, folder, "workbook_reconciliation"),
     )
 
 
@@ -508,4 +510,4 @@ def line_report_run(spark: SparkSession, folder: str) -> DataFrame:
     """Write prepared tables and all line reports; return the report manifest."""
     from lineworks.plans.report_run import run_line_reports
 
-    return run_line_reports(spark, read_line_tables(spark, folder), output_root(spark, folder, "line_reports"))
+    return run_line_reports(spark, read_line_tables(spark, folder), run_folder(spark, folder, "line_reports"))

@@ -1,15 +1,18 @@
 """Scans and sinks for the line tables.
 
 Tables are read from Parquet with their declared schema, so a wrong column type
-fails at the scan rather than deep inside a report.  Prepared tables are
-written with overwrite semantics: rerunning a preparation replaces its output
-instead of appending duplicates.
+fails at the scan rather than deep inside a report.  Written tables never
+replace existing data: each run of a job writes into a new folder of its own
+(``run_folder``), so a rerun neither appends duplicates nor removes an earlier
+run's output.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,10 +64,17 @@ def output_root(spark: SparkSession, folder: str, job: str) -> str:
     base = shared_folder(spark)
     if not base:
         raise RuntimeError("spark.checkpoint.dir must name a shared folder for job outputs")
-    tag = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
+    location = folder if "://" in folder else os.path.abspath(folder)
+    tag = hashlib.sha1(location.rstrip("/").encode()).hexdigest()[:12]
     return f"{base.rstrip('/')}/lineworks/{tag}/{job}"
 
 
+def run_folder(spark: SparkSession, folder: str, job: str) -> str:
+    """A new folder for one run of ``job``: its output root plus the run's time and id."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return f"{output_root(spark, folder, job)}/run={stamp}-{uuid.uuid4().hex[:8]}"
+
+
 def shared_folder(spark: SparkSession) -> str | None:
     """The cluster's shared checkpoint folder, from the session settings."""
     base = spark.conf.get("spark.checkpoint.dir", None)
@@ -76,8 +86,12 @@ def shared_folder(spark: SparkSession) -> str | None:
     return base
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None) -> None:
-    """Write a table as Parquet; ``overwrite`` replaces it, ``append`` adds rows."""
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by=None) -> None:
+    """Write a table as Parquet.
+
+    By default an existing table at ``path`` is an error rather than being
+    replaced; ``append`` adds rows, and ``overwrite`` must be asked for.
+    """
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -85,6 +99,6 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=
 
 
 def write_and_reload(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` over ``path`` and return the stored table, cutting lineage."""
-    write_table(df, path, mode="overwrite")
+    """Write ``df`` as a new table at ``path`` and return the stored table, cutting lineage."""
+    write_table(df, path)
     return spark.read.parquet(path)

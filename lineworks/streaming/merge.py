@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from lineworks import schemas
 from lineworks.functions.clock import batch_minutes, utc_date
 from lineworks.operators.current import current_batches, latest_downtime_rows, unpivot_stops
-from lineworks.streaming.snapshots import _fs, committed_versions, read_version, version_path, write_version
+from lineworks.streaming.snapshots import _fs, committed_paths, read_version, write_version
 
 # Files per micro-batch when reading a folder of loads.
 DEFAULT_FILES_PER_TRIGGER = 64
@@ -65,20 +65,19 @@ def compact(
     missing, say after a crash, gets them on the next call.
     """
     current = f"{root}/current"
-    snapshots = committed_versions(spark, current)
-    base = snapshots[-1] if snapshots else None
-    fresh = [d for d in committed_versions(spark, f"{root}/deltas") if base is None or d > base]
+    snapshots = committed_paths(spark, current)
+    base = max(snapshots) if snapshots else None
+    deltas = committed_paths(spark, f"{root}/deltas")
+    fresh = sorted(d for d in deltas if base is None or d > base)
     if fresh:
-        paths = ([version_path(current, base)] if base is not None else []) + [
-            version_path(f"{root}/deltas", d) for d in fresh
-        ]
+        paths = ([snapshots[base]] if base is not None else []) + [deltas[d] for d in fresh]
         write_version(reduce(spark.read.schema(schema).parquet(*paths)), current, fresh[-1])
         base = fresh[-1]
     if base is None:
         return None
-    table = spark.read.schema(schema).parquet(version_path(current, base))
+    table = read_version(spark, current, schema=schema)
     for name, build in derived:
-        if base not in committed_versions(spark, f"{root}/{name}"):
+        if base not in committed_paths(spark, f"{root}/{name}"):
             write_version(build(table), f"{root}/{name}", base)
     return table
 
