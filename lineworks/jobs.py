@@ -200,6 +200,12 @@ def forecast_top_cause(spark: SparkSession, folder: str) -> DataFrame:
     return factors.forecast_top_cause(i.stops, i.tables.factors)
 
 
+def factor_week_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Minutes and stops per cause and production week, beside the week before."""
+    i = LineInputs(spark, folder)
+    return factors.factor_week_trend(i.facts, i.stops, i.tables.factors)
+
+
 def factor_pareto(spark: SparkSession, folder: str) -> DataFrame:
     i = LineInputs(spark, folder)
     return factors.factor_pareto(i.stops, i.tables.factors)

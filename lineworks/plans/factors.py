@@ -2,7 +2,10 @@
 
 Stops are first reduced to one row per cause (at most one row per factor
 column), and only then joined to the cause sheet, so the join is between two
-tiny tables whatever the volume of stops.
+tiny tables whatever the volume of stops.  The weekly trend first dates each
+stop by its batch (a join of stops to batch facts on batch_id, where no key
+holds more than one batch's stops), then reduces to one row per cause and
+week.
 """
 
 from __future__ import annotations
@@ -117,3 +120,50 @@ def factor_pareto(stops: DataFrame, factors: DataFrame) -> DataFrame:
         (F.col("downtime_minutes") / F.when(total != 0, total)).alias("share"),
     )
     return shared.withColumn("cumulative_share", F.sum("share").over(running)).orderBy("factor_rank")
+
+
+def factor_week_trend(facts: DataFrame, stops: DataFrame, factors: DataFrame) -> DataFrame:
+    """Minutes and stops per cause and production week, beside the week before.
+
+    Stops of known batches are dated by their batch's production day, and the
+    week is the Monday of that day.  ``previous_week_minutes`` is the cause's
+    minutes in the calendar week before: 0 when the line produced that week
+    without this cause stopping it, null when nothing was produced that week
+    (or the week is unknown).  ``change_minutes`` is this week less that one.
+    The week before is read with a window over the already reduced weekly
+    table, and only counts when it is exactly seven days earlier, so a gap in
+    the calendar is never skipped over.
+    """
+    week = F.date_trunc("week", "production_date").cast("date")
+    dated = stops.join(facts.select("batch_id", week.alias("week_start")), "batch_id", "inner")
+    weekly = dated.groupBy("factor_id", "week_start").agg(
+        F.sum("downtime_minutes").alias("downtime_minutes"),
+        F.count(F.lit(1)).alias("stop_count"),
+    )
+    produced = (
+        facts.select(week.alias("_w"))
+        .where(F.col("_w").isNotNull())
+        .distinct()
+        .select(F.date_add("_w", 7).alias("week_start"), F.lit(True).alias("_produced_before"))
+    )
+    # one row per cause and week: each window partition holds one cause's weeks
+    by_week = Window.partitionBy("factor_id").orderBy(F.col("week_start").asc_nulls_first())
+    same_cause_last_week = F.when(
+        F.lag("week_start").over(by_week) == F.date_sub("week_start", 7), F.lag("downtime_minutes").over(by_week)
+    )
+    previous = F.when(F.col("_produced_before"), F.coalesce(F.col("_prev"), F.lit(0.0)))
+    return (
+        weekly.withColumn("_prev", same_cause_last_week)
+        .join(produced, "week_start", "left")
+        .join(factors.select("factor_id", "description"), "factor_id", "left")
+        .select(
+            "factor_id",
+            "description",
+            "week_start",
+            "downtime_minutes",
+            "stop_count",
+            previous.alias("previous_week_minutes"),
+            (F.col("downtime_minutes") - previous).alias("change_minutes"),
+        )
+        .orderBy("factor_id", F.col("week_start").asc_nulls_first())
+    )

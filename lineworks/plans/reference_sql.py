@@ -171,6 +171,20 @@ REFERENCE_SQL: dict[str, str] = {
     "daily_factor_downtime": f"""{BASE}
         SELECT b.production_date, s.factor_id, sum(s.downtime_minutes) AS downtime_minutes, count(*) AS stop_count
         FROM stops s JOIN prep b USING (batch_id) GROUP BY 1, 2""",
+    "factor_week_trend": f"""{BASE},
+        wk AS (SELECT s.factor_id, CAST(date_trunc('week', b.production_date) AS DATE) AS week_start,
+                      sum(s.downtime_minutes) AS dm, count(*) AS sc
+               FROM stops s JOIN prep b USING (batch_id) GROUP BY 1, 2),
+        produced AS (SELECT DISTINCT CAST(date_trunc('week', production_date) AS DATE) AS week_start
+                     FROM prep WHERE production_date IS NOT NULL),
+        t AS (SELECT w.factor_id, f.description, w.week_start, w.dm AS downtime_minutes, w.sc AS stop_count,
+                     CASE WHEN pr.week_start IS NOT NULL THEN coalesce(p.dm, 0.0) END AS previous_week_minutes
+              FROM wk w
+              LEFT JOIN wk p ON p.factor_id = w.factor_id AND p.week_start = w.week_start - 7
+              LEFT JOIN produced pr ON pr.week_start = w.week_start - 7
+              LEFT JOIN factors f ON f.factor_id = w.factor_id)
+        SELECT *, downtime_minutes - previous_week_minutes AS change_minutes FROM t
+        ORDER BY factor_id, week_start NULLS FIRST""",
     "factor_summary": f"""{BASE}
         SELECT s.factor_id, f.description, sum(s.downtime_minutes) AS downtime_minutes, count(*) AS stop_count, f.operator_error
         FROM stops s JOIN factors f ON f.factor_id = s.factor_id GROUP BY s.factor_id, f.description, f.operator_error""",
