@@ -2,11 +2,13 @@
 
 Features are product, operator, shift and calendar month.  Each categorical
 feature is replaced by a smoothed mean of the label over its level (target
-encoding, computed with one aggregation and one join per feature), and a
-Spark ML linear or logistic regression with an intercept combines the four
-encodings.  Because the intercept-only model is inside the fitted family, the
-fit is never worse on the training batches than predicting the overall mean;
-a final check falls back to that mean should clipping ever undo it.
+encoding: one aggregation and one join per feature).  A Spark ML linear or
+logistic regression with an intercept combines the four encodings.  The
+regression is fitted on out-of-fold encodings, so no training row's own label
+leaks into its feature.  Predictions use the means of all training rows, with
+the prior for levels never seen.  Should the fit still do worse than
+predicting the overall mean on the training batches, that mean is returned
+instead.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from pyspark.sql import functions as F
 FEATURES = ("product", "operator", "shift", "month")
 # Pseudo-count pulling rare levels toward the overall mean.
 PRIOR_WEIGHT = 20.0
+# Training rows are encoded out of fold: with means of the other folds.
+FOLDS = 5
 # Probabilities are kept this far from 0 and 1 when scoring log loss.
 PROBABILITY_FLOOR = 1e-6
 
@@ -39,19 +43,71 @@ def model_frame(facts: DataFrame) -> DataFrame:
     )
 
 
-def target_encode(df: DataFrame, label: str, prior: float, weight: float = PRIOR_WEIGHT) -> DataFrame:
-    """Add ``enc_<feature>``: the label's smoothed mean over the feature's level."""
-    out = df
+def level_means(train: DataFrame, label: str, prior: float, weight: float = PRIOR_WEIGHT) -> list[tuple[str, DataFrame]]:
+    """Per feature, the label's smoothed mean over each level of the training rows.
+
+    One aggregation per feature; each result has one row per level, so it is
+    as small as the feature's vocabulary whatever the number of batches.
+    """
+    out = []
     for feature in FEATURES:
-        stats = df.groupBy(feature).agg(F.sum(label).alias("_s"), F.count(F.lit(1)).alias("_n"))
-        stats = stats.select(
-            F.col(feature).alias("_level"),
-            ((F.col("_s") + F.lit(prior * weight)) / (F.col("_n") + F.lit(weight))).alias(f"enc_{feature}"),
+        stats = train.groupBy(feature).agg(F.sum(label).alias("_s"), F.count(F.lit(1)).alias("_n"))
+        out.append(
+            (
+                feature,
+                stats.select(
+                    F.col(feature).alias("_level"),
+                    ((F.col("_s") + F.lit(prior * weight)) / (F.col("_n") + F.lit(weight))).alias(f"enc_{feature}"),
+                ),
+            )
         )
+    return out
+
+
+def apply_level_means(df: DataFrame, means: list[tuple[str, DataFrame]], prior: float) -> DataFrame:
+    """Add ``enc_<feature>`` columns; a level unseen in training gets the prior."""
+    out = df
+    for feature, stats in means:
         out = out.join(stats, out[feature].eqNullSafe(stats["_level"]), "left").drop("_level")
+        out = out.withColumn(f"enc_{feature}", F.coalesce(F.col(f"enc_{feature}"), F.lit(prior)))
     return out
 
 
+def out_of_fold_encode(train: DataFrame, label: str, prior: float, weight: float = PRIOR_WEIGHT) -> DataFrame:
+    """Add ``enc_<feature>`` to training rows from the other folds' rows only.
+
+    Encoding a row with a mean that includes its own label leaks the label
+    into the feature, and the regression then trusts the encodings more than
+    they deserve on new batches.  Rows are split into folds by a hash of
+    batch_id.  Sums and counts per level and fold are aggregated once, and a
+    row's encoding leaves out its own fold.  These tables have one row per
+    level and fold, and splitting by fold also spreads a hot level over
+    several join keys.
+    """
+    out = train.withColumn("_fold", F.pmod(F.xxhash64("batch_id"), F.lit(FOLDS)))
+    for feature in FEATURES:
+        per_fold = out.groupBy(feature, "_fold").agg(F.sum(label).alias("_fs"), F.count(F.lit(1)).alias("_fn"))
+        totals = per_fold.groupBy(feature).agg(F.sum("_fs").alias("_ts"), F.sum("_fn").alias("_tn"))
+        joined = per_fold.join(
+            totals.withColumnRenamed(feature, "_level"), per_fold[feature].eqNullSafe(F.col("_level")), "inner"
+        )
+        encoding = joined.select(
+            F.col(feature).alias("_level"),
+            F.col("_fold").alias("_level_fold"),
+            (
+                (F.col("_ts") - F.col("_fs") + F.lit(prior * weight)) / (F.col("_tn") - F.col("_fn") + F.lit(weight))
+            ).alias(f"enc_{feature}"),
+        )
+        condition = out[feature].eqNullSafe(encoding["_level"]) & (out["_fold"] == encoding["_level_fold"])
+        out = out.join(encoding, condition, "left").drop("_level", "_level_fold")
+    return out.drop("_fold")
+
+
+def target_encode(df: DataFrame, label: str, prior: float, weight: float = PRIOR_WEIGHT) -> DataFrame:
+    """Add ``enc_<feature>``: the label's smoothed mean over the feature's level."""
+    return apply_level_means(df, level_means(df, label, prior, weight), prior)
+
+
 def _assemble(df: DataFrame, transform=None) -> DataFrame:
     cols = [f"enc_{f}" for f in FEATURES]
     if transform is not None:
@@ -59,24 +115,35 @@ def _assemble(df: DataFrame, transform=None) -> DataFrame:
     return VectorAssembler(inputCols=cols, outputCol="features").transform(df)
 
 
-def downtime_minutes_model(facts: DataFrame) -> DataFrame:
-    """Predicted total downtime minutes for every current batch (at least 0)."""
+def downtime_minutes_model(facts: DataFrame, score: DataFrame | None = None) -> DataFrame:
+    """Predicted total downtime minutes (at least 0), fitted on ``facts``.
+
+    Predictions are for every batch of ``score`` (by default ``facts``
+    itself); encodings and coefficients come from ``facts`` alone, so a
+    separate ``score`` frame measures held-out accuracy.
+    """
     data = model_frame(facts).select("batch_id", *FEATURES, F.col("downtime_label").alias("label"))
     mean = data.agg(F.avg("label")).first()[0] or 0.0
-    # stored in the shared checkpoint folder: the fit and the returned scores
-    # read it instead of re-deriving the encodings
-    encoded = _assemble(target_encode(data, "label", mean)).checkpoint()
+    means = level_means(data, "label", mean)
+    # stored in the shared checkpoint folder, so the iterations of the fit and
+    # the quality check read it instead of re-deriving the encodings
+    encoded = _assemble(out_of_fold_encode(data, "label", mean)).checkpoint()
     model = LinearRegression(featuresCol="features", labelCol="label", regParam=0.0, solver="normal").fit(encoded)
-    scored = model.transform(encoded).select(
-        "batch_id", "label", F.greatest(F.col("prediction"), F.lit(0.0)).alias("p")
-    )
-    mse = scored.agg(
+
+    def predict(frame: DataFrame) -> DataFrame:
+        return model.transform(frame).select("batch_id", "label", F.greatest(F.col("prediction"), F.lit(0.0)).alias("p"))
+
+    mse = predict(encoded).agg(
         F.avg((F.col("p") - F.col("label")) ** 2).alias("model"),
         F.avg((F.lit(mean) - F.col("label")) ** 2).alias("base"),
     ).first()
     use_model = mse["model"] is not None and mse["model"] <= mse["base"]
+    rows = data if score is None else model_frame(score).select(
+        "batch_id", *FEATURES, F.col("downtime_label").alias("label")
+    )
+    targets = _assemble(apply_level_means(rows, means, mean))
     prediction = F.col("p") if use_model else F.lit(max(mean, 0.0))
-    return scored.select("batch_id", prediction.cast("double").alias("predicted_downtime_minutes"))
+    return predict(targets).select("batch_id", prediction.cast("double").alias("predicted_downtime_minutes"))
 
 
 def _log_loss(p: F.Column, y: F.Column) -> F.Column:
@@ -84,8 +151,8 @@ def _log_loss(p: F.Column, y: F.Column) -> F.Column:
     return -(y * F.log(q) + (1 - y) * F.log(1 - q))
 
 
-def stop_risk_model(facts: DataFrame) -> DataFrame:
-    """Probability that each current batch has at least one stop."""
+def stop_risk_model(facts: DataFrame, score: DataFrame | None = None) -> DataFrame:
+    """Probability of at least one stop for every batch of ``score``, fitted on ``facts``."""
     data = model_frame(facts).select("batch_id", *FEATURES, F.col("stop_label").alias("label"))
     rate = data.agg(F.avg("label")).first()[0] or 0.0
     floor = PROBABILITY_FLOOR
@@ -94,16 +161,24 @@ def stop_risk_model(facts: DataFrame) -> DataFrame:
         q = F.least(F.greatest(c, F.lit(floor)), F.lit(1 - floor))
         return F.log(q / (1 - q))
 
-    encoded = _assemble(target_encode(data, "label", rate), transform=logit).checkpoint()
+    means = level_means(data, "label", rate)
+    encoded = _assemble(out_of_fold_encode(data, "label", rate), transform=logit).checkpoint()
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.0, maxIter=100).fit(encoded)
-    scored = model.transform(encoded).select("batch_id", "label", _positive_probability())
-    loss = scored.agg(
+
+    def predict(frame: DataFrame) -> DataFrame:
+        return model.transform(frame).select("batch_id", "label", _positive_probability())
+
+    loss = predict(encoded).agg(
         F.avg(_log_loss(F.col("p"), F.col("label"))).alias("model"),
         F.avg(_log_loss(F.lit(rate), F.col("label"))).alias("base"),
     ).first()
     use_model = loss["model"] is not None and math.isfinite(loss["model"]) and loss["model"] <= loss["base"]
+    rows = data if score is None else model_frame(score).select(
+        "batch_id", *FEATURES, F.col("stop_label").alias("label")
+    )
+    targets = _assemble(apply_level_means(rows, means, rate), transform=logit)
     probability = F.col("p") if use_model else F.lit(rate)
-    return scored.select("batch_id", probability.cast("double").alias("stop_probability"))
+    return predict(targets).select("batch_id", probability.cast("double").alias("stop_probability"))
 
 
 def _positive_probability() -> F.Column:

@@ -101,3 +101,44 @@ def test_smoothed_forecast_follows_the_recursion(spark, inputs):
     for r in rows:
         s = r["downtime_minutes"] if s is None else 0.3 * r["downtime_minutes"] + 0.7 * s
         assert r["smoothed_minutes"] == pytest.approx(s, rel=1e-9, abs=1e-6)
+
+
+def _held_out_split(facts):
+    # a fifth of the batches, chosen by a hash of their id, are kept out of the fit
+    held = F.pmod(F.xxhash64("batch_id"), F.lit(5)) == 0
+    return facts.where(~held), facts.where(held)
+
+
+def test_downtime_model_beats_the_mean_on_held_out_batches(spark, inputs):
+    from lineworks.plans.models import downtime_minutes_model
+
+    train, test = _held_out_split(inputs.facts)
+    y = F.coalesce("downtime_minutes", F.lit(0.0))
+    mean = train.agg(F.avg(y)).first()[0]
+    pred = downtime_minutes_model(train, test).join(test.select("batch_id", y.alias("y")), "batch_id")
+    stats = pred.agg(
+        F.avg((F.col("predicted_downtime_minutes") - F.col("y")) ** 2).alias("model"),
+        F.avg((F.lit(mean) - F.col("y")) ** 2).alias("base"),
+        F.count(F.lit(1)).alias("n"),
+    ).first()
+    assert stats["n"] == test.count() and stats["model"] <= stats["base"]
+
+
+def test_stop_risk_model_beats_the_base_rate_on_held_out_batches(spark, inputs):
+    from lineworks.plans.models import stop_risk_model
+
+    train, test = _held_out_split(inputs.facts)
+    y = (F.col("stop_count") > 0).cast("double")
+    rate = train.agg(F.avg(y)).first()[0]
+
+    def loss(p):
+        q = F.least(F.greatest(p, F.lit(1e-6)), F.lit(1 - 1e-6))
+        return -(F.col("y") * F.log(q) + (1 - F.col("y")) * F.log(1 - q))
+
+    pred = stop_risk_model(train, test).join(test.select("batch_id", y.alias("y")), "batch_id")
+    stats = pred.agg(
+        F.avg(loss(F.col("stop_probability"))).alias("model"),
+        F.avg(loss(F.lit(rate))).alias("base"),
+        F.count(F.lit(1)).alias("n"),
+    ).first()
+    assert stats["n"] == test.count() and stats["model"] <= stats["base"]
