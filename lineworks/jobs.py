@@ -427,6 +427,11 @@ def orphan_downtime(spark: SparkSession, folder: str) -> DataFrame:
     return quality.orphan_downtime(i.stops, i.tables.batches)
 
 
+def reload_edit_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per reloaded workbook, the edits between its first and latest load."""
+    return quality.reload_edit_summary(read_line_tables(spark, folder).batches)
+
+
 def operator_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     return quality.operator_spelling_variants(read_line_tables(spark, folder).batches)
 

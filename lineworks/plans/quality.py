@@ -306,3 +306,52 @@ def workbook_reconciliation(batches: DataFrame, downtime_wide: DataFrame) -> Dat
 
     stacked = shaped(b_load).unionByName(shaped(d_load)).unionByName(shaped(unmatched))
     return stacked.groupBy(*load).agg(*[F.sum(m).cast("bigint").alias(m) for m in metrics]).orderBy(*load)
+
+
+EDITABLE_COLUMNS = ("production_date", "product", "operator", "start_time", "end_time")
+
+
+def reload_edit_summary(batches: DataFrame) -> DataFrame:
+    """Per workbook loaded more than once: what changed between its first and latest load.
+
+    For every batch in both loads, each column of ``EDITABLE_COLUMNS`` that
+    differs (nulls compared as values) counts once under ``<column>_changes``,
+    and ``changed_batches`` counts batches with any change.  ``added_batches``
+    are in the latest load only, ``dropped_batches`` in the first only, and
+    ``batch_count`` is the size of the latest load.
+
+    Rows are first reduced to one per workbook and batch, keeping the
+    batch's first and last version as the least and greatest
+    (loaded_at, columns) struct, so no window holds a whole workbook.  Only
+    that table is joined to the per-workbook load figures.
+    """
+    version = F.struct("loaded_at", *EDITABLE_COLUMNS)
+    loads = (
+        batches.groupBy("source_file")
+        .agg(
+            F.count_distinct("loaded_at").alias("load_count"),
+            F.min("loaded_at").alias("first_loaded_at"),
+            F.max("loaded_at").alias("last_loaded_at"),
+        )
+        .where(F.col("load_count") >= 2)
+    )
+    per_batch = batches.groupBy("source_file", "batch_id").agg(
+        F.min(version).alias("_first"), F.max(version).alias("_last")
+    )
+    paired = per_batch.join(loads, "source_file", "inner")
+    in_first = F.col("_first.loaded_at") == F.col("first_loaded_at")
+    in_last = F.col("_last.loaded_at") == F.col("last_loaded_at")
+    both = in_first & in_last
+    changed = {c: both & ~F.col(f"_first.{c}").eqNullSafe(F.col(f"_last.{c}")) for c in EDITABLE_COLUMNS}
+    any_change = both & ~F.col("_first").dropFields("loaded_at").eqNullSafe(F.col("_last").dropFields("loaded_at"))
+    return (
+        paired.groupBy("source_file", "load_count", "first_loaded_at", "last_loaded_at")
+        .agg(
+            F.count_if(in_last).alias("batch_count"),
+            F.count_if(any_change).alias("changed_batches"),
+            *[F.count_if(cond).alias(f"{c}_changes") for c, cond in changed.items()],
+            F.count_if(in_last & ~in_first).alias("added_batches"),
+            F.count_if(in_first & ~in_last).alias("dropped_batches"),
+        )
+        .orderBy("source_file")
+    )

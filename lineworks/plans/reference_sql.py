@@ -185,6 +185,33 @@ REFERENCE_SQL: dict[str, str] = {
               LEFT JOIN factors f ON f.factor_id = w.factor_id)
         SELECT *, downtime_minutes - previous_week_minutes AS change_minutes FROM t
         ORDER BY factor_id, week_start NULLS FIRST""",
+    "reload_edit_summary": """WITH loads AS (
+            SELECT source_file, count(DISTINCT loaded_at) AS load_count, min(loaded_at) AS first_loaded_at,
+                   max(loaded_at) AS last_loaded_at
+            FROM batches GROUP BY 1 HAVING count(DISTINCT loaded_at) >= 2),
+        fr AS (SELECT DISTINCT b.source_file, b.batch_id, b.production_date, b.product, b.operator, b.start_time, b.end_time
+               FROM batches b JOIN loads l ON b.source_file = l.source_file AND b.loaded_at = l.first_loaded_at),
+        lr AS (SELECT DISTINCT b.source_file, b.batch_id, b.production_date, b.product, b.operator, b.start_time, b.end_time
+               FROM batches b JOIN loads l ON b.source_file = l.source_file AND b.loaded_at = l.last_loaded_at),
+        p AS (SELECT coalesce(fr.source_file, lr.source_file) AS source_file, fr.batch_id AS fb, lr.batch_id AS lb,
+                      fr.production_date IS DISTINCT FROM lr.production_date AS dc,
+                      fr.product IS DISTINCT FROM lr.product AS pc,
+                      fr.operator IS DISTINCT FROM lr.operator AS oc,
+                      fr.start_time IS DISTINCT FROM lr.start_time AS sc,
+                      fr.end_time IS DISTINCT FROM lr.end_time AS ec
+              FROM fr FULL JOIN lr ON fr.source_file = lr.source_file AND fr.batch_id = lr.batch_id)
+        SELECT l.source_file, l.load_count, l.first_loaded_at, l.last_loaded_at,
+               count(p.lb) AS batch_count,
+               count(*) FILTER (WHERE p.fb IS NOT NULL AND p.lb IS NOT NULL AND (p.dc OR p.pc OR p.oc OR p.sc OR p.ec)) AS changed_batches,
+               count(*) FILTER (WHERE p.fb IS NOT NULL AND p.lb IS NOT NULL AND p.dc) AS production_date_changes,
+               count(*) FILTER (WHERE p.fb IS NOT NULL AND p.lb IS NOT NULL AND p.pc) AS product_changes,
+               count(*) FILTER (WHERE p.fb IS NOT NULL AND p.lb IS NOT NULL AND p.oc) AS operator_changes,
+               count(*) FILTER (WHERE p.fb IS NOT NULL AND p.lb IS NOT NULL AND p.sc) AS start_time_changes,
+               count(*) FILTER (WHERE p.fb IS NOT NULL AND p.lb IS NOT NULL AND p.ec) AS end_time_changes,
+               count(*) FILTER (WHERE p.fb IS NULL) AS added_batches,
+               count(*) FILTER (WHERE p.lb IS NULL) AS dropped_batches
+        FROM loads l JOIN p USING (source_file)
+        GROUP BY 1, 2, 3, 4 ORDER BY 1""",
     "factor_summary": f"""{BASE}
         SELECT s.factor_id, f.description, sum(s.downtime_minutes) AS downtime_minutes, count(*) AS stop_count, f.operator_error
         FROM stops s JOIN factors f ON f.factor_id = s.factor_id GROUP BY s.factor_id, f.description, f.operator_error""",
