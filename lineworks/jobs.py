@@ -234,6 +234,11 @@ def operator_summary(spark: SparkSession, folder: str) -> DataFrame:
     return operators.operator_summary(LineInputs(spark, folder).facts)
 
 
+def operator_week_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly operator scorecard beside the operator's week before."""
+    return operators.operator_week_trend(LineInputs(spark, folder).facts)
+
+
 def operator_performance(spark: SparkSession, folder: str) -> DataFrame:
     return operators.operator_performance(LineInputs(spark, folder).facts)
 

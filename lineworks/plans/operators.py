@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lineworks.functions.text import percent_text
@@ -149,3 +149,42 @@ def operator_error_summary(facts: DataFrame, stops: DataFrame, factors: DataFram
             "error_share"
         ),
     ).orderBy(F.col("operator").asc_nulls_first())
+
+
+def operator_week_trend(facts: DataFrame) -> DataFrame:
+    """Per operator and production week: output, downtime and its share, beside the week before.
+
+    The week is the Monday of the production day, and the operator is as
+    stored (null is its own group).  ``downtime_share`` is downtime minutes
+    over production minutes, null without production.
+    ``previous_week_share`` is the same operator's share in the calendar week
+    before, null if the operator ran no batch that week, and
+    ``share_change`` is the difference.  The window runs over the weekly rows,
+    at most one per week for each operator, however many batches an operator
+    runs.
+    """
+    weekly = facts.groupBy("operator", F.date_trunc("week", "production_date").cast("date").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("batch_count"),
+        _minutes_sum("batch_minutes").alias("production_minutes"),
+        F.coalesce(F.sum("downtime_minutes"), F.lit(0.0)).alias("downtime_minutes"),
+        F.sum("stop_count").cast("bigint").alias("stop_count"),
+    )
+    share = F.col("downtime_minutes") / F.when(F.col("production_minutes") != 0, F.col("production_minutes"))
+    by_week = Window.partitionBy("operator").orderBy(F.col("week_start").asc_nulls_first())
+    previous = F.when(F.lag("week_start").over(by_week) == F.date_sub("week_start", 7), F.lag("downtime_share").over(by_week))
+    return (
+        weekly.withColumn("downtime_share", share)
+        .withColumn("previous_week_share", previous)
+        .select(
+            "operator",
+            "week_start",
+            "batch_count",
+            "production_minutes",
+            "downtime_minutes",
+            "stop_count",
+            "downtime_share",
+            "previous_week_share",
+            (F.col("downtime_share") - F.col("previous_week_share")).alias("share_change"),
+        )
+        .orderBy(F.col("operator").asc_nulls_first(), F.col("week_start").asc_nulls_first())
+    )

@@ -270,6 +270,15 @@ REFERENCE_SQL: dict[str, str] = {
         SELECT a.operator, a.batch_count, a.production_minutes, coalesce(d.dm, 0.0) AS downtime_minutes,
                CAST(coalesce(d.sc, 0) AS BIGINT) AS stop_count, {compact_pct('coalesce(d.dm, 0.0)', 'a.production_minutes')} AS downtime_pct
         FROM a LEFT JOIN d ON d.operator = a.operator""",
+    "operator_week_trend": f"""{BASE}, d AS (SELECT batch_id, sum(downtime_minutes) AS dm, count(*) AS sc FROM stops GROUP BY 1),
+        w AS (SELECT b.operator, CAST(date_trunc('week', b.production_date) AS DATE) AS week_start, count(*) AS batch_count,
+                     CAST(sum(b.batch_minutes) AS BIGINT) AS production_minutes, coalesce(sum(d.dm), 0.0) AS downtime_minutes,
+                     CAST(coalesce(sum(d.sc), 0) AS BIGINT) AS stop_count
+              FROM prep b LEFT JOIN d USING (batch_id) GROUP BY 1, 2),
+        s AS (SELECT *, downtime_minutes / nullif(production_minutes, 0) AS downtime_share FROM w)
+        SELECT s.*, p.downtime_share AS previous_week_share, s.downtime_share - p.downtime_share AS share_change
+        FROM s LEFT JOIN s p ON p.operator IS NOT DISTINCT FROM s.operator AND p.week_start = s.week_start - 7
+        ORDER BY s.operator NULLS FIRST, s.week_start NULLS FIRST""",
     "operator_performance": f"""{BASE}
         SELECT operator, count(*) AS batch_count, CAST(sum(batch_minutes) AS BIGINT) AS production_minutes,
                min(batch_minutes) AS fastest_minutes, max(batch_minutes) AS slowest_minutes FROM prep GROUP BY 1""",

@@ -51,6 +51,13 @@ EXPECTED = [
     ("line_summary", [(627, 182.0, "29.03 %")], True),
     ("line_week_summary", [("plant01", "line001", dt.date(2024, 2, 26), 7, 627, 182.0, 9, "29.03%")], True),
     ("factor_week_trend", [(1, "f1", dt.date(2024, 2, 26), 10.0, 1, None, None), (2, "f2", dt.date(2024, 2, 26), 60.0, 3, None, None), (3, "f3", dt.date(2024, 2, 26), 5.0, 1, None, None), (4, "f4", dt.date(2024, 2, 26), 30.0, 1, None, None), (5, "f5", dt.date(2024, 2, 26), 0.0, 1, None, None), (6, "f6", dt.date(2024, 2, 26), 65.0, 1, None, None), (12, "f12", dt.date(2024, 2, 26), 12.0, 1, None, None)], True),
+    (
+        "operator_week_trend",
+        [("op_a", dt.date(2024, 2, 26), 4, 307, 67.0, 6, 67.0 / 307, None, None),
+         ("op_b", dt.date(2024, 2, 26), 2, 265, 115.0, 3, 115.0 / 265, None, None),
+         ("op_c", dt.date(2024, 2, 26), 1, 55, 0.0, 0, 0.0, None, None)],
+        True,
+    ),
     ("daily_summary", [(D1, 705, 145.0, "20.57 %"), (D2, 242, 37.0, "15.29 %"), (D3, 55, None, " %")], True),
     ("daily_summary_once", [(D1, 415, 145.0, "34.94 %"), (D2, 157, 37.0, "23.57 %"), (D3, 55, None, " %")], True),
     ("top_production_day", [(D1, 415)], True),
