@@ -43,76 +43,76 @@ def model_frame(facts: DataFrame) -> DataFrame:
     )
 
 
-def level_means(train: DataFrame, label: str, prior: float, weight: float = PRIOR_WEIGHT) -> list[tuple[str, DataFrame]]:
-    """Per feature, the label's smoothed mean over each level of the training rows.
-
-    One aggregation per feature; each result has one row per level, so it is
-    as small as the feature's vocabulary whatever the number of batches.
-    """
-    out = []
-    for feature in FEATURES:
-        stats = train.groupBy(feature).agg(F.sum(label).alias("_s"), F.count(F.lit(1)).alias("_n"))
-        out.append(
-            (
-                feature,
-                stats.select(
-                    F.col(feature).alias("_level"),
-                    ((F.col("_s") + F.lit(prior * weight)) / (F.col("_n") + F.lit(weight))).alias(f"enc_{feature}"),
-                ),
-            )
-        )
-    return out
-
-
-def apply_level_means(df: DataFrame, means: list[tuple[str, DataFrame]], prior: float) -> DataFrame:
-    """Add ``enc_<feature>`` columns; a level unseen in training gets the prior."""
-    out = df
-    for feature, stats in means:
-        out = out.join(stats, out[feature].eqNullSafe(stats["_level"]), "left").drop("_level")
-        out = out.withColumn(f"enc_{feature}", F.coalesce(F.col(f"enc_{feature}"), F.lit(prior)))
-    return out
-
-
-def out_of_fold_encode(train: DataFrame, label: str, prior: float, weight: float = PRIOR_WEIGHT) -> DataFrame:
-    """Add ``enc_<feature>`` to training rows from the other folds' rows only.
-
-    Encoding a row with a mean that includes its own label leaks the label
-    into the feature, and the regression then trusts the encodings more than
-    they deserve on new batches.  Rows are split into folds by a hash of
-    batch_id.  Sums and counts per level and fold are aggregated once, and a
-    row's encoding leaves out its own fold.  These tables have one row per
-    level and fold, and splitting by fold also spreads a hot level over
+def encode_levels(train: DataFrame, label: str, prior: float, weight: float = PRIOR_WEIGHT):
+    """Training rows with ``oof_<feature>`` and ``enc_<feature>``, and the level means.
+
+    ``enc_<feature>`` is the label's smoothed mean over the feature's level
+    among all training rows; the returned (feature, means) pairs apply it to
+    other batches.  ``oof_<feature>`` leaves out the row's own fold (folds by
+    a hash of batch_id): encoding a row with a mean that includes its own
+    label leaks the label into the feature, and a regression fitted on such
+    encodings trusts them more than they deserve on new batches.
+
+    Per feature, one aggregation by level and fold over the training rows
+    gives both encodings, and one join adds them.  These tables have one row
+    per level and fold, and splitting by fold also spreads a hot level over
     several join keys.
     """
-    out = train.withColumn("_fold", F.pmod(F.xxhash64("batch_id"), F.lit(FOLDS)))
+    base = train.withColumn("_fold", F.pmod(F.xxhash64("batch_id"), F.lit(FOLDS)))
+    out, means = base, []
     for feature in FEATURES:
-        per_fold = out.groupBy(feature, "_fold").agg(F.sum(label).alias("_fs"), F.count(F.lit(1)).alias("_fn"))
+        per_fold = base.groupBy(feature, "_fold").agg(F.sum(label).alias("_fs"), F.count(F.lit(1)).alias("_fn"))
         totals = per_fold.groupBy(feature).agg(F.sum("_fs").alias("_ts"), F.sum("_fn").alias("_tn"))
-        joined = per_fold.join(
-            totals.withColumnRenamed(feature, "_level"), per_fold[feature].eqNullSafe(F.col("_level")), "inner"
-        )
-        encoding = joined.select(
-            F.col(feature).alias("_level"),
+        smoothed = (F.col("_ts") + F.lit(prior * weight)) / (F.col("_tn") + F.lit(weight))
+        means.append((feature, totals.select(F.col(feature).alias("_level"), smoothed.alias(f"enc_{feature}"))))
+        both = per_fold.join(totals.withColumnRenamed(feature, "_level"), per_fold[feature].eqNullSafe(F.col("_level")))
+        encoding = both.select(
+            "_level",
             F.col("_fold").alias("_level_fold"),
             (
                 (F.col("_ts") - F.col("_fs") + F.lit(prior * weight)) / (F.col("_tn") - F.col("_fn") + F.lit(weight))
-            ).alias(f"enc_{feature}"),
+            ).alias(f"oof_{feature}"),
+            smoothed.alias(f"enc_{feature}"),
         )
         condition = out[feature].eqNullSafe(encoding["_level"]) & (out["_fold"] == encoding["_level_fold"])
         out = out.join(encoding, condition, "left").drop("_level", "_level_fold")
-    return out.drop("_fold")
+    return out.drop("_fold"), means
 
 
-def target_encode(df: DataFrame, label: str, prior: float, weight: float = PRIOR_WEIGHT) -> DataFrame:
-    """Add ``enc_<feature>``: the label's smoothed mean over the feature's level."""
-    return apply_level_means(df, level_means(df, label, prior, weight), prior)
+def apply_level_means(df: DataFrame, means: list[tuple[str, DataFrame]], prior: float) -> DataFrame:
+    """Add ``enc_<feature>`` columns from training means; an unseen level gets the prior."""
+    out = df
+    for feature, stats in means:
+        out = out.join(stats, out[feature].eqNullSafe(stats["_level"]), "left").drop("_level")
+        out = out.withColumn(f"enc_{feature}", F.coalesce(F.col(f"enc_{feature}"), F.lit(prior)))
+    return out
 
 
-def _assemble(df: DataFrame, transform=None) -> DataFrame:
-    cols = [f"enc_{f}" for f in FEATURES]
-    if transform is not None:
-        df = df.select(*[c for c in df.columns if c not in cols], *[transform(F.col(c)).alias(c) for c in cols])
-    return VectorAssembler(inputCols=cols, outputCol="features").transform(df)
+def _assemble(df: DataFrame, prefix: str, transform=None, output: str = "features") -> DataFrame:
+    cols = [f"{prefix}_{f}" for f in FEATURES]
+    values = [F.col(c) if transform is None else transform(F.col(c)) for c in cols]
+    shaped = df.select(*[c for c in df.columns if c not in cols], *[v.alias(c) for v, c in zip(values, cols)])
+    return VectorAssembler(inputCols=cols, outputCol=output).transform(shaped)
+
+
+def _fit_and_score(facts, score, label_column, prior_of, transform, estimator, predict, check):
+    data = model_frame(facts).select("batch_id", *FEATURES, F.col(label_column).alias("label"))
+    prior = prior_of(data)
+    encoded_rows, means = encode_levels(data, "label", prior)
+    # fit on out-of-fold encodings; the full ones score the training batches.
+    # Stored in the shared checkpoint folder, so the iterations of the fit,
+    # the quality check and the returned scores all read it.
+    encoded = _assemble(
+        _assemble(encoded_rows, "oof", transform, "features"), "enc", transform, "full_features"
+    ).checkpoint()
+    model = estimator.fit(encoded)
+    use_model = check(predict(model, encoded), prior)
+    if score is None:
+        targets = encoded.drop("features").withColumnRenamed("full_features", "features")
+    else:
+        rows = model_frame(score).select("batch_id", *FEATURES, F.col(label_column).alias("label"))
+        targets = _assemble(apply_level_means(rows, means, prior), "enc", transform)
+    return predict(model, targets), use_model, prior
 
 
 def downtime_minutes_model(facts: DataFrame, score: DataFrame | None = None) -> DataFrame:
@@ -122,28 +122,29 @@ def downtime_minutes_model(facts: DataFrame, score: DataFrame | None = None) ->
     itself); encodings and coefficients come from ``facts`` alone, so a
     separate ``score`` frame measures held-out accuracy.
     """
-    data = model_frame(facts).select("batch_id", *FEATURES, F.col("downtime_label").alias("label"))
-    mean = data.agg(F.avg("label")).first()[0] or 0.0
-    means = level_means(data, "label", mean)
-    # stored in the shared checkpoint folder, so the iterations of the fit and
-    # the quality check read it instead of re-deriving the encodings
-    encoded = _assemble(out_of_fold_encode(data, "label", mean)).checkpoint()
-    model = LinearRegression(featuresCol="features", labelCol="label", regParam=0.0, solver="normal").fit(encoded)
-
-    def predict(frame: DataFrame) -> DataFrame:
+
+    def predict(model, frame: DataFrame) -> DataFrame:
         return model.transform(frame).select("batch_id", "label", F.greatest(F.col("prediction"), F.lit(0.0)).alias("p"))
 
-    mse = predict(encoded).agg(
-        F.avg((F.col("p") - F.col("label")) ** 2).alias("model"),
-        F.avg((F.lit(mean) - F.col("label")) ** 2).alias("base"),
-    ).first()
-    use_model = mse["model"] is not None and mse["model"] <= mse["base"]
-    rows = data if score is None else model_frame(score).select(
-        "batch_id", *FEATURES, F.col("downtime_label").alias("label")
+    def check(scored: DataFrame, mean: float) -> bool:
+        mse = scored.agg(
+            F.avg((F.col("p") - F.col("label")) ** 2).alias("model"),
+            F.avg((F.lit(mean) - F.col("label")) ** 2).alias("base"),
+        ).first()
+        return mse["model"] is not None and mse["model"] <= mse["base"]
+
+    scored, use_model, mean = _fit_and_score(
+        facts,
+        score,
+        "downtime_label",
+        lambda data: data.agg(F.avg("label")).first()[0] or 0.0,
+        None,
+        LinearRegression(featuresCol="features", labelCol="label", regParam=0.0, solver="normal"),
+        predict,
+        check,
     )
-    targets = _assemble(apply_level_means(rows, means, mean))
     prediction = F.col("p") if use_model else F.lit(max(mean, 0.0))
-    return predict(targets).select("batch_id", prediction.cast("double").alias("predicted_downtime_minutes"))
+    return scored.select("batch_id", prediction.cast("double").alias("predicted_downtime_minutes"))
 
 
 def _log_loss(p: F.Column, y: F.Column) -> F.Column:
@@ -153,32 +154,34 @@ def _log_loss(p: F.Column, y: F.Column) -> F.Column:
 
 def stop_risk_model(facts: DataFrame, score: DataFrame | None = None) -> DataFrame:
     """Probability of at least one stop for every batch of ``score``, fitted on ``facts``."""
-    data = model_frame(facts).select("batch_id", *FEATURES, F.col("stop_label").alias("label"))
-    rate = data.agg(F.avg("label")).first()[0] or 0.0
     floor = PROBABILITY_FLOOR
 
     def logit(c: F.Column) -> F.Column:
         q = F.least(F.greatest(c, F.lit(floor)), F.lit(1 - floor))
         return F.log(q / (1 - q))
 
-    means = level_means(data, "label", rate)
-    encoded = _assemble(out_of_fold_encode(data, "label", rate), transform=logit).checkpoint()
-    model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.0, maxIter=100).fit(encoded)
-
-    def predict(frame: DataFrame) -> DataFrame:
+    def predict(model, frame: DataFrame) -> DataFrame:
         return model.transform(frame).select("batch_id", "label", _positive_probability())
 
-    loss = predict(encoded).agg(
-        F.avg(_log_loss(F.col("p"), F.col("label"))).alias("model"),
-        F.avg(_log_loss(F.lit(rate), F.col("label"))).alias("base"),
-    ).first()
-    use_model = loss["model"] is not None and math.isfinite(loss["model"]) and loss["model"] <= loss["base"]
-    rows = data if score is None else model_frame(score).select(
-        "batch_id", *FEATURES, F.col("stop_label").alias("label")
+    def check(scored: DataFrame, rate: float) -> bool:
+        loss = scored.agg(
+            F.avg(_log_loss(F.col("p"), F.col("label"))).alias("model"),
+            F.avg(_log_loss(F.lit(rate), F.col("label"))).alias("base"),
+        ).first()
+        return loss["model"] is not None and math.isfinite(loss["model"]) and loss["model"] <= loss["base"]
+
+    scored, use_model, rate = _fit_and_score(
+        facts,
+        score,
+        "stop_label",
+        lambda data: data.agg(F.avg("label")).first()[0] or 0.0,
+        logit,
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.0, maxIter=100),
+        predict,
+        check,
     )
-    targets = _assemble(apply_level_means(rows, means, rate), transform=logit)
     probability = F.col("p") if use_model else F.lit(rate)
-    return predict(targets).select("batch_id", probability.cast("double").alias("stop_probability"))
+    return scored.select("batch_id", probability.cast("double").alias("stop_probability"))
 
 
 def _positive_probability() -> F.Column:
