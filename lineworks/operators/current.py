@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lineworks.schemas import FACTOR_COLUMNS
+from lineworks.plans.sql_fragments import BASE
 
 
 def current_batches(batches: DataFrame) -> DataFrame:
@@ -71,3 +72,11 @@ def unpivot_stops(downtime_rows: DataFrame, factor_columns: list[str] = FACTOR_C
 def stops_of(downtime_wide: DataFrame) -> DataFrame:
     """The stops table: every filled cell of the current downtime rows."""
     return unpivot_stops(latest_downtime_rows(downtime_wide))
+
+
+# -- reference SQL -------------------------------------------------------------
+# DuckDB SQL over the raw tables (registered as views under their names) that
+# states what each query of this module returns; tests compare the Spark
+# results with it.  It is written independently of the Spark plans above.
+
+PREPARE_STOPS_SQL = f"{BASE} SELECT * FROM stops"

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lineworks.functions.clock import batch_minutes, shift_of
 from lineworks.operators.current import current_batches, latest_downtime_rows
 from lineworks.schemas import FACTOR_COLUMNS
+from lineworks.plans.sql_fragments import BASE
 
 PREPARED_COLUMNS = [
     "batch_id",
@@ -100,3 +101,17 @@ def flavor_pairs(products: DataFrame) -> DataFrame:
 def once_per_stop(weighted: str = "stop_count") -> F.Column:
     """Weight that counts a batch once per stop, or once when it has none."""
     return F.greatest(F.col(weighted), F.lit(1))
+
+
+# -- reference SQL -------------------------------------------------------------
+# DuckDB SQL over the raw tables (registered as views under their names) that
+# states what each query of this module returns; tests compare the Spark
+# results with it.  It is written independently of the Spark plans above.
+
+PREPARE_BATCHES_SQL = f"{BASE} SELECT * FROM prep"
+
+BATCH_FACTS_SQL = f"""{BASE}
+        SELECT b.batch_id, b.production_date, b.product, b.operator, b.batch_minutes, b.shift,
+               CAST(count(s.batch_id) AS BIGINT) AS stop_count, sum(s.downtime_minutes) AS downtime_minutes
+        FROM prep b LEFT JOIN stops s ON s.batch_id = b.batch_id
+        GROUP BY ALL"""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lineworks.functions.text import relabel_codes
 from lineworks.operators.ranking import sort_desc, top_rows
+from lineworks.plans.sql_fragments import BASE, ranked_top
 
 # Labels for the chart of the five largest causes, as the line team names them.
 DEFAULT_FACTOR_LABELS = {2: "Changeover", 6: "Capper"}
@@ -167,3 +168,78 @@ def factor_week_trend(facts: DataFrame, stops: DataFrame, factors: DataFrame) ->
         )
         .orderBy("factor_id", F.col("week_start").asc_nulls_first())
     )
+
+
+# -- reference SQL -------------------------------------------------------------
+# DuckDB SQL over the raw tables (registered as views under their names) that
+# states what each query of this module returns; tests compare the Spark
+# results with it.  It is written independently of the Spark plans above.
+
+FACTOR_WEEK_TREND_SQL = f"""{BASE},
+        wk AS (SELECT s.factor_id, CAST(date_trunc('week', b.production_date) AS DATE) AS week_start,
+                      sum(s.downtime_minutes) AS dm, count(*) AS sc
+               FROM stops s JOIN prep b USING (batch_id) GROUP BY 1, 2),
+        produced AS (SELECT DISTINCT CAST(date_trunc('week', production_date) AS DATE) AS week_start
+                     FROM prep WHERE production_date IS NOT NULL),
+        t AS (SELECT w.factor_id, f.description, w.week_start, w.dm AS downtime_minutes, w.sc AS stop_count,
+                     CASE WHEN pr.week_start IS NOT NULL THEN coalesce(p.dm, 0.0) END AS previous_week_minutes
+              FROM wk w
+              LEFT JOIN wk p ON p.factor_id = w.factor_id AND p.week_start = w.week_start - 7
+              LEFT JOIN produced pr ON pr.week_start = w.week_start - 7
+              LEFT JOIN factors f ON f.factor_id = w.factor_id)
+        SELECT *, downtime_minutes - previous_week_minutes AS change_minutes FROM t
+        ORDER BY factor_id, week_start NULLS FIRST"""
+
+FACTOR_SUMMARY_SQL = f"""{BASE}
+        SELECT s.factor_id, f.description, sum(s.downtime_minutes) AS downtime_minutes, count(*) AS stop_count, f.operator_error
+        FROM stops s JOIN factors f ON f.factor_id = s.factor_id GROUP BY s.factor_id, f.description, f.operator_error"""
+
+TOP_FACTOR_SQL = (
+    f"""{BASE}, t AS ("""
+    + ranked_top("SELECT factor_id, sum(downtime_minutes) AS downtime_minutes FROM stops GROUP BY 1", "downtime_minutes", "factor_id")
+    + ") SELECT t.factor_id, f.description, t.downtime_minutes, f.operator_error FROM t JOIN factors f USING (factor_id)"
+)
+
+LONGEST_STOP_FACTORS_SQL = (
+    f"""{BASE} """
+    + ranked_top(
+        "SELECT s.factor_id, f.description, max(s.downtime_minutes) AS max_downtime_minutes "
+        "FROM stops s JOIN factors f USING (factor_id) GROUP BY 1, 2",
+        "max_downtime_minutes",
+        "factor_id",
+        2,
+    )
+)
+
+TOP_FACTORS_LABELLED_SQL = (
+    f"""{BASE}, t AS ("""
+    + ranked_top("SELECT factor_id, sum(downtime_minutes) AS downtime_minutes FROM stops GROUP BY 1", "downtime_minutes", "factor_id", 5)
+    + """) SELECT factor_id, CASE factor_id WHEN 2 THEN 'Changeover' WHEN 6 THEN 'Capper'
+               ELSE CAST(factor_id AS VARCHAR) END AS label, downtime_minutes FROM t"""
+)
+
+FACTOR_FREQUENCY_SQL = f"""{BASE}
+        SELECT f.description, count(*) AS stop_count FROM stops s JOIN factors f USING (factor_id) GROUP BY 1"""
+
+DOWNTIME_BY_DESCRIPTION_SQL = f"""{BASE}
+        SELECT f.description, sum(s.downtime_minutes) AS downtime_minutes FROM stops s JOIN factors f USING (factor_id) GROUP BY 1"""
+
+FORECAST_TOP_CAUSE_SQL = (
+    f"""{BASE}, t AS ("""
+    + ranked_top(
+        "SELECT f.description, sum(s.downtime_minutes) AS downtime_minutes FROM stops s JOIN factors f USING (factor_id) GROUP BY 1",
+        "downtime_minutes",
+        "description",
+    )
+    + ") SELECT description FROM t"
+)
+
+FACTOR_PARETO_SQL = f"""{BASE}, t AS (
+            SELECT s.factor_id, any_value(f.description) AS description, sum(s.downtime_minutes) AS downtime_minutes
+            FROM stops s LEFT JOIN factors f USING (factor_id) GROUP BY s.factor_id),
+        r AS (SELECT *, CAST(row_number() OVER (ORDER BY downtime_minutes DESC, factor_id) AS INTEGER) AS factor_rank,
+                     sum(downtime_minutes) OVER () AS total FROM t)
+        SELECT factor_id, description, downtime_minutes, factor_rank,
+               CASE WHEN total <> 0 THEN downtime_minutes / total END AS share,
+               CASE WHEN total <> 0 THEN sum(downtime_minutes) OVER (ORDER BY factor_rank) / total END AS cumulative_share
+        FROM r"""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lineworks.operators.facts import once_per_stop
 from lineworks.operators.ranking import top_rows
+from lineworks.plans.sql_fragments import BASE, ranked_top
 
 
 def _daily(facts: DataFrame) -> DataFrame:
@@ -170,3 +171,60 @@ def _smooth(idx: DataFrame, alpha: float) -> DataFrame:
             "smoothed_minutes"
         ),
     )
+
+
+# -- reference SQL -------------------------------------------------------------
+# DuckDB SQL over the raw tables (registered as views under their names) that
+# states what each query of this module returns; tests compare the Spark
+# results with it.  It is written independently of the Spark plans above.
+
+FORECAST_BATCHES_SQL = f"""{BASE}, d AS (SELECT production_date, count(DISTINCT batch_id) AS n FROM prep
+                                     WHERE production_date IS NOT NULL GROUP BY 1)
+        SELECT avg(n) AS mean_daily_batches, CAST(round_even(avg(n), 0) AS BIGINT) AS predicted_batches FROM d"""
+
+FORECAST_DOWNTIME_SQL = f"""{BASE}, d AS (SELECT batch_id, sum(downtime_minutes) AS m FROM stops GROUP BY 1)
+        SELECT avg(m) AS predicted_downtime_minutes FROM d"""
+
+FORECAST_STOPS_SQL = f"""{BASE}, d AS (SELECT batch_id, count(*) AS n FROM stops GROUP BY 1)
+        SELECT CAST(round_even(avg(n), 0) AS BIGINT) AS predicted_stops FROM d"""
+
+FORECAST_DOWNTIME_DAILY_SQL = f"""{BASE}, d AS (
+            SELECT b.production_date, coalesce(sum(s.downtime_minutes), 0.0) AS m
+            FROM prep b LEFT JOIN stops s USING (batch_id) WHERE b.production_date IS NOT NULL GROUP BY 1)
+        SELECT avg(m) AS predicted_downtime_minutes FROM d"""
+
+FORECAST_STOPS_DAILY_SQL = f"""{BASE}, d AS (
+            SELECT b.production_date, count(s.batch_id) AS n
+            FROM prep b LEFT JOIN stops s USING (batch_id) WHERE b.production_date IS NOT NULL GROUP BY 1)
+        SELECT CAST(round_even(avg(n), 0) AS BIGINT) AS predicted_stops FROM d"""
+
+FORECAST_BATCHES_ADJUSTED_SQL = f"""{BASE},
+        j AS (SELECT b.batch_id, b.production_date, b.batch_minutes, s.downtime_minutes FROM prep b LEFT JOIN stops s USING (batch_id)),
+        v AS (SELECT (SELECT count(*) FROM prep) AS n, (SELECT count(DISTINCT production_date) FROM prep) AS days,
+                     (SELECT sum(batch_minutes) FROM j) AS t, (SELECT sum(downtime_minutes) FROM j) AS d)
+        SELECT CAST(n // days AS BIGINT) AS avg_daily_batches, CAST(t // n AS BIGINT) AS avg_batch_minutes,
+               CAST(round(CAST(t AS DOUBLE) / nullif(t + d, 0) * (n // days)) AS BIGINT) AS predicted_batches FROM v"""
+
+FORECAST_BATCHES_ADJUSTED_ONCE_SQL = f"""{BASE},
+        v AS (SELECT (SELECT count(*) FROM prep) AS n, (SELECT count(DISTINCT production_date) FROM prep) AS days,
+                     (SELECT sum(batch_minutes) FROM prep) AS t,
+                     (SELECT sum(s.downtime_minutes) FROM stops s JOIN prep USING (batch_id)) AS d)
+        SELECT CAST(n // days AS BIGINT) AS avg_daily_batches, CAST(t // n AS BIGINT) AS avg_batch_minutes,
+               CAST(round(CAST(t AS DOUBLE) / nullif(t + d, 0) * (n // days)) AS BIGINT) AS predicted_batches FROM v"""
+
+NEXT_DAY_FORECAST_SQL = (
+    f"""{BASE},
+        d AS (SELECT production_date, count(DISTINCT batch_id) AS n FROM prep WHERE production_date IS NOT NULL GROUP BY 1),
+        pb AS (SELECT batch_id, sum(downtime_minutes) AS m, count(*) AS c FROM stops GROUP BY 1),
+        tc AS ("""
+    + ranked_top(
+        "SELECT f.description, sum(s.downtime_minutes) AS dm FROM stops s JOIN factors f USING (factor_id) GROUP BY 1",
+        "dm",
+        "description",
+    )
+    + """)
+        SELECT (SELECT CAST(round_even(avg(n), 0) AS BIGINT) FROM d) AS predicted_batches,
+               (SELECT avg(m) FROM pb) AS predicted_downtime_minutes,
+               (SELECT CAST(round_even(avg(c), 0) AS BIGINT) FROM pb) AS predicted_stops,
+               (SELECT description FROM tc) AS top_cause"""
+)

@@ -10,6 +10,7 @@ from lineworks.functions.text import percent_text
 from lineworks.operators.current import current_batches, latest_downtime_rows
 from lineworks.operators.facts import once_per_stop, stops_per_batch_wide
 from lineworks.operators.ranking import sort_desc, top_rows
+from lineworks.plans.sql_fragments import BASE, BATCH_MINUTES, END_SECONDS, START_SECONDS, compact_pct, ranked_top, spaced_pct
 
 
 def _minutes_sum(c) -> F.Column:
@@ -208,3 +209,125 @@ def daily_factor_downtime(facts: DataFrame, stops: DataFrame) -> DataFrame:
 
 def downtime_by_day_sorted(facts: DataFrame) -> DataFrame:
     return sort_desc(downtime_by_day(facts), "downtime_minutes", ["production_date"])
+
+
+# -- reference SQL -------------------------------------------------------------
+# DuckDB SQL over the raw tables (registered as views under their names) that
+# states what each query of this module returns; tests compare the Spark
+# results with it.  It is written independently of the Spark plans above.
+
+BATCH_CLOCK_FIGURES_SQL = f"""{BASE}
+        SELECT batch_id, {BATCH_MINUTES} AS batch_minutes, ({END_SECONDS} - {START_SECONDS}) / 60.0 AS elapsed_minutes,
+               CASE WHEN {START_SECONDS} // 3600 < 12 THEN 'Morning' WHEN {START_SECONDS} IS NOT NULL THEN 'Evening' END AS half_day
+        FROM cur"""
+
+BATCH_COUNT_SQL = "SELECT CAST(count(DISTINCT batch_id) AS BIGINT) AS batch_count FROM batches"
+
+LINE_SUMMARY_SQL = f"""{BASE}, t AS (
+            SELECT (SELECT CAST(sum(batch_minutes) AS BIGINT) FROM prep) AS production_minutes,
+                   (SELECT sum(downtime_minutes) FROM stops) AS downtime_minutes)
+        SELECT production_minutes, downtime_minutes,
+               {spaced_pct('downtime_minutes', 'production_minutes')} AS downtime_pct FROM t"""
+
+DAILY_SUMMARY_SQL = f"""{BASE}, t AS (
+            SELECT b.production_date, CAST(sum(b.batch_minutes) AS BIGINT) AS production_minutes,
+                   sum(s.downtime_minutes) AS downtime_minutes
+            FROM prep b LEFT JOIN stops s ON s.batch_id = b.batch_id GROUP BY b.production_date)
+        SELECT *, {spaced_pct('downtime_minutes', 'production_minutes')} AS downtime_pct FROM t"""
+
+DAILY_SUMMARY_ONCE_SQL = f"""{BASE}, d AS (SELECT batch_id, sum(downtime_minutes) AS dm FROM stops GROUP BY 1),
+        t AS (SELECT b.production_date, CAST(sum(b.batch_minutes) AS BIGINT) AS production_minutes,
+                     sum(d.dm) AS downtime_minutes
+              FROM prep b LEFT JOIN d ON d.batch_id = b.batch_id GROUP BY b.production_date)
+        SELECT *, {spaced_pct('downtime_minutes', 'production_minutes')} AS downtime_pct FROM t"""
+
+TOP_PRODUCTION_DAY_SQL = (
+    f"""{BASE} """
+    + ranked_top(
+        "SELECT production_date, CAST(sum(batch_minutes) AS BIGINT) AS production_minutes FROM prep GROUP BY 1",
+        "production_minutes",
+        "production_date",
+    )
+)
+
+TOP_DAY_BY_DOWNTIME_SQL = (
+    f"""{BASE} """
+    + ranked_top(
+        "SELECT b.production_date, sum(s.downtime_minutes) AS downtime_minutes FROM stops s JOIN prep b USING (batch_id) GROUP BY 1",
+        "downtime_minutes",
+        "production_date",
+    )
+)
+
+BUSIEST_DAY_SQL = (
+    f"""{BASE} """
+    + ranked_top(
+        "SELECT production_date, count(*) AS batch_count FROM prep WHERE production_date IS NOT NULL GROUP BY 1",
+        "batch_count",
+        "production_date",
+    )
+)
+
+BUSIEST_DAY_BY_STOPS_SQL = (
+    f"""{BASE} """
+    + ranked_top(
+        "SELECT b.production_date, count(*) AS stop_count FROM stops s JOIN prep b USING (batch_id) "
+        "WHERE b.production_date IS NOT NULL GROUP BY 1",
+        "stop_count",
+        "production_date",
+    )
+)
+
+MOST_ACTIVE_DAY_SQL = (
+    f"""{BASE}, t AS ("""
+    + ranked_top(
+        "SELECT production_date, count(*) AS n FROM prep WHERE production_date IS NOT NULL GROUP BY 1",
+        "n",
+        "production_date",
+    )
+    + ") SELECT strftime(production_date, '%Y-%m-%d') AS production_day FROM t"
+)
+
+SHIFT_SUMMARY_SQL = f"""{BASE}, d AS (SELECT batch_id, sum(downtime_minutes) AS dm, count(*) AS sc FROM stops GROUP BY 1)
+        SELECT shift, count(*) AS batch_count, CAST(sum(batch_minutes) AS BIGINT) AS production_minutes,
+               coalesce(sum(dm), 0.0) AS downtime_minutes, CAST(coalesce(sum(sc), 0) AS BIGINT) AS stop_count
+        FROM prep b LEFT JOIN d USING (batch_id) GROUP BY shift"""
+
+LINE_WEEK_SUMMARY_SQL = f"""{BASE}, d AS (SELECT batch_id, sum(downtime_minutes) AS dm, count(*) AS sc FROM stops GROUP BY 1),
+        lw AS (SELECT batch_id, list_extract(string_split(source_file, '/'), -3) AS plant,
+                      list_extract(string_split(source_file, '/'), -2) AS "line",
+                      CAST(date_trunc('week', production_date) AS DATE) AS week_start,
+                      {BATCH_MINUTES} AS batch_minutes FROM cur),
+        w AS (SELECT plant, "line", week_start, count(*) AS batch_count, CAST(sum(batch_minutes) AS BIGINT) AS production_minutes,
+                     coalesce(sum(dm), 0.0) AS downtime_minutes, CAST(coalesce(sum(sc), 0) AS BIGINT) AS stop_count
+              FROM lw LEFT JOIN d USING (batch_id) GROUP BY 1, 2, 3)
+        SELECT plant, "line", week_start, batch_count, production_minutes, downtime_minutes, stop_count,
+               {compact_pct('downtime_minutes', 'production_minutes')} AS downtime_pct
+        FROM w ORDER BY plant NULLS FIRST, "line" NULLS FIRST, week_start NULLS FIRST"""
+
+DAILY_SHIFT_SUMMARY_SQL = f"""{BASE}, d AS (SELECT batch_id, sum(downtime_minutes) AS dm, count(*) AS sc FROM stops GROUP BY 1)
+        SELECT production_date, shift, count(*) AS batch_count, CAST(sum(batch_minutes) AS BIGINT) AS production_minutes,
+               coalesce(sum(dm), 0.0) AS downtime_minutes, CAST(coalesce(sum(sc), 0) AS BIGINT) AS stop_count
+        FROM prep b LEFT JOIN d USING (batch_id) GROUP BY production_date, shift"""
+
+TOP_SHIFT_BY_DOWNTIME_SQL = (
+    f"""{BASE} """
+    + ranked_top(
+        "SELECT b.shift, sum(s.downtime_minutes) AS downtime_minutes FROM stops s JOIN prep b USING (batch_id) GROUP BY 1",
+        "downtime_minutes",
+        "shift",
+    )
+)
+
+TOP_BATCH_BY_DOWNTIME_SQL = (
+    f"""{BASE} """
+    + ranked_top(
+        "SELECT b.batch_id, b.product, sum(s.downtime_minutes) AS downtime_minutes FROM stops s JOIN prep b USING (batch_id) GROUP BY 1, 2",
+        "downtime_minutes",
+        "batch_id",
+    )
+)
+
+DAILY_FACTOR_DOWNTIME_SQL = f"""{BASE}
+        SELECT b.production_date, s.factor_id, sum(s.downtime_minutes) AS downtime_minutes, count(*) AS stop_count
+        FROM stops s JOIN prep b USING (batch_id) GROUP BY 1, 2"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lineworks.functions.text import percent_text
 from lineworks.operators.ranking import sort_desc, top_rows
+from lineworks.plans.sql_fragments import BASE, compact_pct, ranked_top
 
 
 def _minutes_sum(c) -> F.Column:
@@ -188,3 +189,68 @@ def operator_week_trend(facts: DataFrame) -> DataFrame:
         )
         .orderBy(F.col("operator").asc_nulls_first(), F.col("week_start").asc_nulls_first())
     )
+
+
+# -- reference SQL -------------------------------------------------------------
+# DuckDB SQL over the raw tables (registered as views under their names) that
+# states what each query of this module returns; tests compare the Spark
+# results with it.  It is written independently of the Spark plans above.
+
+DISTINCT_OPERATORS_SQL = f"{BASE} SELECT DISTINCT operator FROM prep"
+
+OPERATOR_ACTIVITY_SQL = f"{BASE} SELECT operator, count(*) AS batch_count FROM prep WHERE operator IS NOT NULL GROUP BY 1"
+
+TOP_OPERATOR_BY_TIME_SQL = (
+    f"""{BASE} """
+    + ranked_top(
+        "SELECT operator, CAST(sum(batch_minutes) AS BIGINT) AS production_minutes, count(*) AS batch_count FROM prep GROUP BY 1",
+        "production_minutes",
+        "operator",
+    )
+)
+
+TOP_OPERATOR_BY_DOWNTIME_SQL = (
+    f"""{BASE} """
+    + ranked_top(
+        "SELECT b.operator, sum(s.downtime_minutes) AS downtime_minutes FROM stops s JOIN prep b USING (batch_id) GROUP BY 1",
+        "downtime_minutes",
+        "operator",
+    )
+)
+
+OPERATOR_SUMMARY_SQL = f"""{BASE},
+        a AS (SELECT operator, count(*) AS batch_count, CAST(sum(batch_minutes) AS BIGINT) AS production_minutes FROM prep GROUP BY 1),
+        d AS (SELECT b.operator, sum(s.downtime_minutes) AS dm, count(*) AS sc FROM prep b JOIN stops s USING (batch_id) GROUP BY 1)
+        SELECT a.operator, a.batch_count, a.production_minutes, coalesce(d.dm, 0.0) AS downtime_minutes,
+               CAST(coalesce(d.sc, 0) AS BIGINT) AS stop_count, {compact_pct('coalesce(d.dm, 0.0)', 'a.production_minutes')} AS downtime_pct
+        FROM a LEFT JOIN d ON d.operator = a.operator"""
+
+OPERATOR_WEEK_TREND_SQL = f"""{BASE}, d AS (SELECT batch_id, sum(downtime_minutes) AS dm, count(*) AS sc FROM stops GROUP BY 1),
+        w AS (SELECT b.operator, CAST(date_trunc('week', b.production_date) AS DATE) AS week_start, count(*) AS batch_count,
+                     CAST(sum(b.batch_minutes) AS BIGINT) AS production_minutes, coalesce(sum(d.dm), 0.0) AS downtime_minutes,
+                     CAST(coalesce(sum(d.sc), 0) AS BIGINT) AS stop_count
+              FROM prep b LEFT JOIN d USING (batch_id) GROUP BY 1, 2),
+        s AS (SELECT *, downtime_minutes / nullif(production_minutes, 0) AS downtime_share FROM w)
+        SELECT s.*, p.downtime_share AS previous_week_share, s.downtime_share - p.downtime_share AS share_change
+        FROM s LEFT JOIN s p ON p.operator IS NOT DISTINCT FROM s.operator AND p.week_start = s.week_start - 7
+        ORDER BY s.operator NULLS FIRST, s.week_start NULLS FIRST"""
+
+OPERATOR_PERFORMANCE_SQL = f"""{BASE}
+        SELECT operator, count(*) AS batch_count, CAST(sum(batch_minutes) AS BIGINT) AS production_minutes,
+               min(batch_minutes) AS fastest_minutes, max(batch_minutes) AS slowest_minutes FROM prep GROUP BY 1"""
+
+OPERATOR_FLAVOR_STOPS_SQL = f"""{BASE}
+        SELECT b.operator, p.flavor, count(*) AS stop_count
+        FROM stops s JOIN prep b USING (batch_id) JOIN pairs p ON p.product = b.product GROUP BY 1, 2"""
+
+OPERATOR_ERROR_BREAKDOWN_SQL = f"""{BASE}
+        SELECT b.operator, s.factor_id, f.description, sum(s.downtime_minutes) AS downtime_minutes, count(*) AS stop_count
+        FROM stops s JOIN prep b USING (batch_id) JOIN factors f ON f.factor_id = s.factor_id
+        WHERE f.operator_error = 'Yes' GROUP BY 1, 2, 3"""
+
+OPERATOR_ERROR_SUMMARY_SQL = f"""{BASE}, t AS (
+            SELECT b.operator, sum(s.downtime_minutes) AS downtime_minutes,
+                   coalesce(sum(CASE WHEN f.operator_error = 'Yes' THEN s.downtime_minutes END), 0.0) AS error_minutes,
+                   count(CASE WHEN f.operator_error = 'Yes' THEN 1 END) AS error_stop_count
+            FROM stops s JOIN prep b USING (batch_id) LEFT JOIN factors f ON f.factor_id = s.factor_id GROUP BY 1)
+        SELECT *, CASE WHEN downtime_minutes <> 0 THEN error_minutes / downtime_minutes END AS error_share FROM t"""

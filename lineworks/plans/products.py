@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lineworks.functions.text import percent_text
 from lineworks.operators.facts import once_per_stop
 from lineworks.operators.ranking import sort_desc, top_rows
+from lineworks.plans.sql_fragments import BASE, compact_pct, ranked_top
 
 
 def _minutes_sum(c) -> F.Column:
@@ -210,3 +211,124 @@ def operator_efficiency(facts: DataFrame, products: DataFrame) -> DataFrame:
 def product_efficiency(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Per product: batches over, under and on target, and the mean overrun."""
     return _efficiency_summary(efficiency_rows(facts, products), "product")
+
+
+# -- reference SQL -------------------------------------------------------------
+# DuckDB SQL over the raw tables (registered as views under their names) that
+# states what each query of this module returns; tests compare the Spark
+# results with it.  It is written independently of the Spark plans above.
+
+PRODUCT_FLAVORS_SQL = "SELECT flavor, product FROM products"
+
+FLAVOR_PRODUCTION_SQL = f"""{BASE}
+        SELECT p.flavor, count(*) AS batch_count, CAST(sum(b.batch_minutes) AS BIGINT) AS production_minutes
+        FROM prep b JOIN pairs p ON p.product = b.product GROUP BY 1"""
+
+TOP_PRODUCT_BY_TIME_SQL = (
+    f"""{BASE} """
+    + ranked_top(
+        "SELECT product, count(*) AS batch_count, CAST(sum(batch_minutes) AS BIGINT) AS production_minutes FROM prep GROUP BY 1",
+        "production_minutes",
+        "product",
+    )
+)
+
+TOP_FLAVOR_BY_TIME_SQL = (
+    f"""{BASE} """
+    + ranked_top(
+        "SELECT p.flavor, CAST(sum(b.batch_minutes) AS BIGINT) AS production_minutes "
+        "FROM prep b JOIN pairs p ON p.product = b.product JOIN stops s ON s.batch_id = b.batch_id GROUP BY 1",
+        "production_minutes",
+        "flavor",
+    )
+)
+
+TOP_FLAVOR_BY_TIME_ONCE_SQL = (
+    f"""{BASE} """
+    + ranked_top(
+        "SELECT p.flavor, CAST(sum(b.batch_minutes) AS BIGINT) AS production_minutes "
+        "FROM prep b JOIN pairs p ON p.product = b.product WHERE b.batch_id IN (SELECT batch_id FROM stops) GROUP BY 1",
+        "production_minutes",
+        "flavor",
+    )
+)
+
+TOP_PRODUCT_BY_DOWNTIME_SQL = (
+    f"""{BASE} """
+    + ranked_top(
+        "SELECT b.product, sum(s.downtime_minutes) AS downtime_minutes FROM stops s JOIN prep b USING (batch_id) "
+        "WHERE b.product IN (SELECT product FROM products) GROUP BY 1",
+        "downtime_minutes",
+        "product",
+    )
+)
+
+PRODUCT_SUMMARY_SQL = f"""{BASE}, t AS (
+            SELECT b.product, count(*) AS batch_count, CAST(sum(b.batch_minutes) AS BIGINT) AS production_minutes,
+                   coalesce(sum(s.downtime_minutes), 0.0) AS downtime_minutes
+            FROM prep b LEFT JOIN stops s USING (batch_id) GROUP BY 1)
+        SELECT *, {compact_pct('downtime_minutes', 'production_minutes')} AS downtime_pct FROM t"""
+
+PRODUCT_SUMMARY_ONCE_SQL = f"""{BASE}, d AS (SELECT batch_id, sum(downtime_minutes) AS dm FROM stops GROUP BY 1),
+        t AS (SELECT b.product, count(*) AS batch_count, CAST(sum(b.batch_minutes) AS BIGINT) AS production_minutes,
+                     coalesce(sum(d.dm), 0.0) AS downtime_minutes
+              FROM prep b LEFT JOIN d USING (batch_id) GROUP BY 1)
+        SELECT *, {compact_pct('downtime_minutes', 'production_minutes')} AS downtime_pct FROM t"""
+
+FLAVOR_SUMMARY_SQL = f"""{BASE}, t AS (
+            SELECT p.flavor, count(*) AS batch_count, CAST(sum(b.batch_minutes) AS BIGINT) AS production_minutes,
+                   coalesce(sum(s.downtime_minutes), 0.0) AS downtime_minutes, count(s.batch_id) AS stop_count
+            FROM prep b JOIN pairs p ON p.product = b.product LEFT JOIN stops s ON s.batch_id = b.batch_id GROUP BY 1)
+        SELECT *, {compact_pct('downtime_minutes', 'production_minutes')} AS downtime_pct FROM t"""
+
+FLAVOR_SUMMARY_ONCE_SQL = f"""{BASE}, d AS (SELECT batch_id, sum(downtime_minutes) AS dm, count(*) AS sc FROM stops GROUP BY 1),
+        t AS (SELECT p.flavor, count(*) AS batch_count, CAST(sum(b.batch_minutes) AS BIGINT) AS production_minutes,
+                     coalesce(sum(d.dm), 0.0) AS downtime_minutes, CAST(coalesce(sum(d.sc), 0) AS BIGINT) AS stop_count
+              FROM prep b JOIN pairs p ON p.product = b.product LEFT JOIN d ON d.batch_id = b.batch_id GROUP BY 1)
+        SELECT *, {compact_pct('downtime_minutes', 'production_minutes')} AS downtime_pct FROM t"""
+
+BATCH_EFFICIENCY_SQL = f"""{BASE}, tg AS (SELECT DISTINCT product, min_batch_minutes FROM products)
+        SELECT b.batch_id, b.product, b.operator, b.batch_minutes, tg.min_batch_minutes AS expected_minutes,
+               CAST(b.batch_minutes - tg.min_batch_minutes AS DOUBLE) AS difference_minutes,
+               CASE WHEN b.batch_minutes > tg.min_batch_minutes THEN 'Delayed'
+                    WHEN b.batch_minutes < tg.min_batch_minutes THEN 'Faster' ELSE 'On Time' END AS status
+        FROM prep b JOIN tg ON tg.product = b.product"""
+
+DOWNTIME_BY_FLAVOR_SQL = f"""{BASE}
+        SELECT p.flavor, sum(s.downtime_minutes) AS downtime_minutes
+        FROM stops s JOIN prep b USING (batch_id) JOIN pairs p ON p.product = b.product
+        WHERE p.flavor IS NOT NULL GROUP BY 1"""
+
+DOWNTIME_BY_PRODUCT_SQL = f"""{BASE}
+        SELECT b.product, sum(s.downtime_minutes) AS downtime_minutes
+        FROM stops s JOIN prep b USING (batch_id) WHERE b.product IS NOT NULL GROUP BY 1"""
+
+TOP_FLAVOR_BY_DOWNTIME_SQL = (
+    f"""{BASE} """
+    + ranked_top(
+        "SELECT p.flavor, sum(s.downtime_minutes) AS downtime_minutes FROM stops s JOIN prep b USING (batch_id) "
+        "JOIN pairs p ON p.product = b.product WHERE p.flavor IS NOT NULL GROUP BY 1",
+        "downtime_minutes",
+        "flavor",
+    )
+)
+
+MOST_PRODUCED_PRODUCT_SQL = (
+    f"""{BASE}, t AS ("""
+    + ranked_top("SELECT product, count(*) AS n FROM prep WHERE product IS NOT NULL GROUP BY 1", "n", "product")
+    + ") SELECT product FROM t"
+)
+
+MOST_PRODUCED_FLAVOR_SQL = (
+    f"""{BASE}, t AS ("""
+    + ranked_top(
+        "SELECT p.flavor, count(*) AS n FROM prep b JOIN pairs p ON p.product = b.product WHERE p.flavor IS NOT NULL GROUP BY 1",
+        "n",
+        "flavor",
+    )
+    + ") SELECT flavor FROM t"
+)
+
+UNKNOWN_PRODUCT_BATCHES_SQL = f"""{BASE}
+        SELECT product, count(*) AS batch_count FROM prep b
+        WHERE NOT EXISTS (SELECT 1 FROM products p WHERE p.product = b.product) GROUP BY 1"""

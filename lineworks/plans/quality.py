@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from lineworks.functions.clock import batch_minutes, is_clock_text, utc_date
 from lineworks.operators.current import current_batches, unpivot_stops
+from lineworks.plans.sql_fragments import BASE, BATCH_MINUTES, CLOCK_PATTERN, FACTOR_COLUMNS
 
 # Longest product code the product sheet accepts.
 MAX_PRODUCT_LENGTH = 50
@@ -355,3 +356,113 @@ def reload_edit_summary(batches: DataFrame) -> DataFrame:
         )
         .orderBy("source_file")
     )
+
+
+# -- reference SQL -------------------------------------------------------------
+# DuckDB SQL over the raw tables (registered as views under their names) that
+# states what each query of this module returns; tests compare the Spark
+# results with it.  It is written independently of the Spark plans above.
+
+RELOAD_EDIT_SUMMARY_SQL = """WITH loads AS (
+            SELECT source_file, count(DISTINCT loaded_at) AS load_count, min(loaded_at) AS first_loaded_at,
+                   max(loaded_at) AS last_loaded_at
+            FROM batches GROUP BY 1 HAVING count(DISTINCT loaded_at) >= 2),
+        fr AS (SELECT DISTINCT b.source_file, b.batch_id, b.production_date, b.product, b.operator, b.start_time, b.end_time
+               FROM batches b JOIN loads l ON b.source_file = l.source_file AND b.loaded_at = l.first_loaded_at),
+        lr AS (SELECT DISTINCT b.source_file, b.batch_id, b.production_date, b.product, b.operator, b.start_time, b.end_time
+               FROM batches b JOIN loads l ON b.source_file = l.source_file AND b.loaded_at = l.last_loaded_at),
+        p AS (SELECT coalesce(fr.source_file, lr.source_file) AS source_file, fr.batch_id AS fb, lr.batch_id AS lb,
+                      fr.production_date IS DISTINCT FROM lr.production_date AS dc,
+                      fr.product IS DISTINCT FROM lr.product AS pc,
+                      fr.operator IS DISTINCT FROM lr.operator AS oc,
+                      fr.start_time IS DISTINCT FROM lr.start_time AS sc,
+                      fr.end_time IS DISTINCT FROM lr.end_time AS ec
+              FROM fr FULL JOIN lr ON fr.source_file = lr.source_file AND fr.batch_id = lr.batch_id)
+        SELECT l.source_file, l.load_count, l.first_loaded_at, l.last_loaded_at,
+               count(p.lb) AS batch_count,
+               count(*) FILTER (WHERE p.fb IS NOT NULL AND p.lb IS NOT NULL AND (p.dc OR p.pc OR p.oc OR p.sc OR p.ec)) AS changed_batches,
+               count(*) FILTER (WHERE p.fb IS NOT NULL AND p.lb IS NOT NULL AND p.dc) AS production_date_changes,
+               count(*) FILTER (WHERE p.fb IS NOT NULL AND p.lb IS NOT NULL AND p.pc) AS product_changes,
+               count(*) FILTER (WHERE p.fb IS NOT NULL AND p.lb IS NOT NULL AND p.oc) AS operator_changes,
+               count(*) FILTER (WHERE p.fb IS NOT NULL AND p.lb IS NOT NULL AND p.sc) AS start_time_changes,
+               count(*) FILTER (WHERE p.fb IS NOT NULL AND p.lb IS NOT NULL AND p.ec) AS end_time_changes,
+               count(*) FILTER (WHERE p.fb IS NULL) AS added_batches,
+               count(*) FILTER (WHERE p.lb IS NULL) AS dropped_batches
+        FROM loads l JOIN p USING (source_file)
+        GROUP BY 1, 2, 3, 4 ORDER BY 1"""
+
+AUDIT_NULLS_SQL = f"""
+        WITH bm AS (SELECT operator, batch_id, {BATCH_MINUTES} AS batch_minutes FROM batches),
+        cells AS (SELECT batch_id, CAST(substr(fcol, 8) AS INTEGER) AS factor_id, v FROM
+                  (UNPIVOT (SELECT batch_id, {FACTOR_COLUMNS} FROM downtime_wide) ON {FACTOR_COLUMNS} INTO NAME fcol VALUE v)
+                  WHERE v IS NOT NULL)
+        SELECT 'batches' AS table_name, CASE WHEN EXISTS (SELECT 1 FROM bm WHERE operator IS NULL OR batch_id IS NULL OR batch_minutes IS NULL) THEN 'Yes' ELSE 'No' END AS has_nulls
+        UNION ALL SELECT 'stops', CASE WHEN EXISTS (SELECT 1 FROM cells WHERE batch_id IS NULL OR factor_id IS NULL OR v IS NULL) THEN 'Yes' ELSE 'No' END
+        UNION ALL SELECT 'factors', CASE WHEN EXISTS (SELECT 1 FROM factors WHERE factor_id IS NULL OR description IS NULL OR operator_error IS NULL) THEN 'Yes' ELSE 'No' END
+        UNION ALL SELECT 'products', CASE WHEN EXISTS (SELECT 1 FROM products WHERE product IS NULL OR flavor IS NULL OR min_batch_minutes IS NULL) THEN 'Yes' ELSE 'No' END"""
+
+CHECK_COLUMN_CONTRACTS_SQL = """
+        SELECT 'products' AS table_name, 'product' AS column_name, count(*) FILTER (WHERE product IS NULL) AS null_rows,
+               CAST(0 AS BIGINT) AS uncastable_rows, count(*) FILTER (WHERE length(product) > 50) AS too_long_rows FROM products
+        UNION ALL SELECT 'factors', 'factor_id', count(*) FILTER (WHERE factor_id IS NULL), 0, 0 FROM factors
+        UNION ALL SELECT 'batches', 'batch_id', count(*) FILTER (WHERE batch_id IS NULL), 0, 0 FROM batches"""
+
+CHECK_PRIMARY_KEYS_SQL = """
+        SELECT 'products' AS table_name, product AS key_value, count(*) AS row_count FROM products GROUP BY product
+            HAVING product IS NULL OR count(*) > 1
+        UNION ALL SELECT 'factors', CAST(factor_id AS VARCHAR), count(*) FROM factors GROUP BY factor_id
+            HAVING factor_id IS NULL OR count(*) > 1
+        UNION ALL SELECT 'batches', CAST(batch_id AS VARCHAR), count(*) FROM batches GROUP BY batch_id
+            HAVING batch_id IS NULL OR count(*) > 1"""
+
+PREVIEW_ROWS_SQL = "SELECT * FROM batches ORDER BY loaded_at, batch_id LIMIT 5"
+
+CONFLICTING_BATCH_VERSIONS_SQL = """
+        SELECT batch_id, count(DISTINCT (production_date, product, operator, start_time, end_time)) AS version_count,
+               count(DISTINCT loaded_at) AS load_count, min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+        FROM batches GROUP BY batch_id
+        HAVING count(DISTINCT (production_date, product, operator, start_time, end_time)) >= 2"""
+
+LATE_ARRIVALS_SQL = """
+        WITH f AS (SELECT batch_id, min(loaded_at) AS first_loaded_at, arg_min(production_date, loaded_at) AS production_date
+                   FROM batches GROUP BY batch_id)
+        SELECT batch_id, production_date, first_loaded_at,
+               CAST(CAST(timezone('UTC', first_loaded_at) AS DATE) - production_date AS INTEGER) AS days_late
+        FROM f WHERE production_date IS NOT NULL
+          AND CAST(timezone('UTC', first_loaded_at) AS DATE) - production_date > 14"""
+
+ORPHAN_DOWNTIME_SQL = f"""{BASE}
+        SELECT batch_id, count(*) AS stop_count, sum(downtime_minutes) AS downtime_minutes FROM stops
+        WHERE batch_id NOT IN (SELECT batch_id FROM batches) GROUP BY 1"""
+
+OPERATOR_SPELLING_VARIANTS_SQL = f"""{BASE},
+        o AS (SELECT operator, lower(regexp_replace(operator, '^\\s+|\\s+$', '', 'g')) AS operator_key, count(*) AS batch_count
+              FROM prep WHERE operator IS NOT NULL GROUP BY 1)
+        SELECT operator_key, operator, batch_count FROM o
+        WHERE operator_key IN (SELECT operator_key FROM o GROUP BY 1 HAVING count(*) >= 2)"""
+
+QUARANTINE_BATCH_ROWS_SQL = f"""
+        WITH d AS (SELECT DISTINCT * FROM batches),
+        r AS (SELECT *, list_filter([
+                 CASE WHEN operator IS NULL THEN 'null_operator' END,
+                 CASE WHEN NOT coalesce(regexp_matches(start_time, {CLOCK_PATTERN}) AND regexp_matches(end_time, {CLOCK_PATTERN}), false)
+                      THEN 'null_time' END,
+                 CASE WHEN length(product) > 50 THEN 'long_product' END], lambda x: x IS NOT NULL) AS reasons FROM d)
+        SELECT * FROM r WHERE len(reasons) > 0"""
+
+WORKBOOK_RECONCILIATION_SQL = """
+        WITH loads AS (SELECT source_file, loaded_at FROM batches UNION SELECT source_file, loaded_at FROM downtime_wide),
+        b AS (SELECT source_file, loaded_at, count(DISTINCT batch_id) AS batch_ids, count(*) AS n FROM batches GROUP BY 1, 2),
+        bd AS (SELECT source_file, loaded_at, count(*) AS nd FROM (SELECT DISTINCT * FROM batches) GROUP BY 1, 2),
+        d AS (SELECT source_file, loaded_at, count(DISTINCT batch_id) AS downtime_ids,
+                     count(*) FILTER (WHERE batch_id IS NULL) AS null_id_rows, count(*) AS n FROM downtime_wide GROUP BY 1, 2),
+        dd AS (SELECT source_file, loaded_at, count(*) AS nd FROM (SELECT DISTINCT * FROM downtime_wide) GROUP BY 1, 2),
+        u AS (SELECT source_file, loaded_at, count(DISTINCT batch_id) AS unmatched_ids FROM downtime_wide w
+              WHERE batch_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM batches x WHERE x.source_file = w.source_file
+                    AND x.loaded_at = w.loaded_at AND x.batch_id = w.batch_id) GROUP BY 1, 2)
+        SELECT l.source_file, l.loaded_at, coalesce(b.batch_ids, 0) AS batch_ids, coalesce(d.downtime_ids, 0) AS downtime_ids,
+               coalesce(u.unmatched_ids, 0) AS unmatched_ids, coalesce(d.null_id_rows, 0) AS null_id_rows,
+               CAST(coalesce(b.n, 0) - coalesce(bd.nd, 0) + coalesce(d.n, 0) - coalesce(dd.nd, 0) AS BIGINT) AS repeated_rows
+        FROM loads l LEFT JOIN b USING (source_file, loaded_at) LEFT JOIN bd USING (source_file, loaded_at)
+             LEFT JOIN d USING (source_file, loaded_at) LEFT JOIN dd USING (source_file, loaded_at)
+             LEFT JOIN u USING (source_file, loaded_at)"""

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+import tempfile
 import uuid
 from dataclasses import dataclass
 
@@ -76,13 +77,24 @@ def run_folder(spark: SparkSession, folder: str, job: str) -> str:
 
 
 def shared_folder(spark: SparkSession) -> str | None:
-    """The cluster's shared checkpoint folder, from the session settings."""
+    """The cluster's shared checkpoint folder, from the session settings.
+
+    On a cluster, ``spark.checkpoint.dir`` must name a folder that every
+    executor reaches; it is only ever read here.  A session in local mode that
+    names none runs on this one machine, so a new folder on it is shared by
+    all of its executors; that folder becomes the session's checkpoint folder.
+    """
     base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        try:
-            base = spark.sparkContext.getCheckpointDir()
-        except Exception:  # Spark Connect sessions have no SparkContext
-            base = None
+    if base:
+        return base
+    try:
+        context = spark.sparkContext
+    except Exception:  # Spark Connect sessions have no SparkContext
+        return None
+    base = context.getCheckpointDir()
+    if not base and context.master.startswith("local"):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="lineworks-"))
+        base = context.getCheckpointDir()
     return base
 
 

@@ -1,12 +1,28 @@
-"""Each exact report against its DuckDB reference SQL, on clean and odd tables."""
+"""Each exact report against its DuckDB reference SQL, on clean and odd tables.
+
+A query's reference SQL is the ``<QUERY>_SQL`` constant beside its plan code.
+"""
 
 import pytest
 
 from lineworks import jobs
-from lineworks.plans.reference_sql import REFERENCE_SQL
+from lineworks.operators import current, facts
+from lineworks.plans import factors, forecast, line, operators, products, quality
 from tests.compare import compare, duckdb_rows
 
 FOLDERS = ["sf0.01", "odd"]
+SQL_MODULES = [current, facts, factors, forecast, line, operators, products, quality]
+REFERENCE_SQL = {
+    name.removesuffix("_SQL").lower(): getattr(module, name)
+    for module in SQL_MODULES
+    for name in vars(module)
+    if name.endswith("_SQL") and isinstance(getattr(module, name), str)
+}
+
+
+def test_every_reference_sql_names_a_job():
+    assert len(REFERENCE_SQL) >= 70
+    assert all(callable(getattr(jobs, name, None)) for name in REFERENCE_SQL)
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
