@@ -142,6 +142,11 @@ def line_week_summary(spark: SparkSession, folder: str) -> DataFrame:
     return line.line_week_summary(t.batches, t.downtime_wide)
 
 
+def changeover_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Idle minutes between consecutive batches per plant, line and day, by product change."""
+    return line.changeover_gaps(read_line_tables(spark, folder).batches)
+
+
 def shift_summary(spark: SparkSession, folder: str) -> DataFrame:
     return line.shift_summary(LineInputs(spark, folder).facts)
 

@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lineworks.functions.clock import batch_minutes, elapsed_minutes, half_day_of
+from lineworks.functions.clock import batch_minutes, clock_seconds, elapsed_minutes, half_day_of
 from lineworks.functions.text import percent_text
 from lineworks.operators.current import current_batches, latest_downtime_rows
 from lineworks.operators.facts import once_per_stop, stops_per_batch_wide
 from lineworks.operators.ranking import sort_desc, top_rows
-from lineworks.plans.sql_fragments import BASE, BATCH_MINUTES, END_SECONDS, START_SECONDS, compact_pct, ranked_top, spaced_pct
+from lineworks.plans.sql_fragments import (
+    BASE,
+    BATCH_MINUTES,
+    END_SECONDS,
+    START_SECONDS,
+    compact_pct,
+    ranked_top,
+    spaced_pct,
+)
 
 
 def _minutes_sum(c) -> F.Column:
@@ -166,6 +174,85 @@ def line_week_summary(batches: DataFrame, downtime_wide: DataFrame) -> DataFrame
     ).orderBy(*[F.col(k).asc_nulls_first() for k in keys])
 
 
+def changeover_gaps(batches: DataFrame) -> DataFrame:
+    """Idle minutes between consecutive batches of a line on a production day.
+
+    Batches of one plant, line (from the workbook path of the current load,
+    as in ``line_week_summary``) and production day are ordered by start
+    clock, ties by batch number.  Each batch after the first is one
+    changeover: its gap is its start minute less the previous batch's end
+    minute (start minute plus its whole-minute duration, so a batch running
+    past midnight ends after minute 1440).  A negative gap means the two
+    batches overlap.  Changeovers are split by whether the product changed;
+    batches without a day or a readable clock cannot be placed and are left
+    out.
+
+    The previous batch is found in two steps, so a line-day holding a large
+    share of all batches is never one window task: first within each start
+    minute, then, for the first batch of a minute, the last batch of the
+    day's previous occupied minute, from a per-minute aggregate of at most
+    1440 rows per line-day.
+    """
+    parts = F.split("source_file", "/")
+    day = ["plant", "line", "production_date"]
+    placed = (
+        current_batches(batches)
+        .select(
+            F.try_element_at(parts, F.lit(-3)).alias("plant"),
+            F.try_element_at(parts, F.lit(-2)).alias("line"),
+            "production_date",
+            "batch_id",
+            "product",
+            clock_seconds("start_time").alias("start_second"),
+            batch_minutes("start_time", "end_time").alias("batch_minutes"),
+        )
+        .where(
+            F.col("production_date").isNotNull()
+            & F.col("start_second").isNotNull()
+            & F.col("batch_minutes").isNotNull()
+        )
+        .withColumn("start_minute", F.floor(F.col("start_second") / 60).cast("int"))
+        .withColumn(
+            "previous",
+            F.struct((F.col("start_minute") + F.col("batch_minutes")).alias("end_minute"), "product"),
+        )
+    )
+    in_minute = Window.partitionBy(*day, "start_minute").orderBy("start_second", "batch_id")
+    ordered = placed.withColumn("before_in_minute", F.lag("previous").over(in_minute))
+    # last batch of each occupied minute, reduced map-side before its shuffle,
+    # then shifted on by one occupied minute
+    last_of_minute = placed.groupBy(*day, "start_minute").agg(
+        F.max_by("previous", F.struct("start_second", "batch_id")).alias("last")
+    )
+    by_minute = Window.partitionBy(*day).orderBy("start_minute")
+    minute_before = last_of_minute.select(
+        *[F.col(k).alias(f"_{k}") for k in day],
+        F.col("start_minute").alias("_start_minute"),
+        F.lag("last").over(by_minute).alias("before_minute"),
+    )
+    keys = day + ["start_minute"]
+    linked = ordered.join(
+        minute_before,
+        [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys],
+    )
+    before = F.coalesce(F.col("before_in_minute"), F.col("before_minute"))
+    gaps = linked.where(before.isNotNull()).select(
+        *day,
+        (~F.col("product").eqNullSafe(before["product"])).alias("product_changed"),
+        (F.col("start_minute") - before["end_minute"]).alias("gap_minutes"),
+    )
+    return (
+        gaps.groupBy(*day, "product_changed")
+        .agg(
+            F.count(F.lit(1)).alias("changeovers"),
+            F.sum(F.greatest("gap_minutes", F.lit(0))).cast("bigint").alias("idle_minutes"),
+            F.max("gap_minutes").alias("longest_gap_minutes"),
+            F.count(F.when(F.col("gap_minutes") < 0, 1)).alias("overlaps"),
+        )
+        .orderBy(*[F.col(k).asc_nulls_first() for k in day + ["product_changed"]])
+    )
+
+
 def shift_summary(facts: DataFrame) -> DataFrame:
     """Per shift: batches, production minutes, downtime minutes and stops."""
     return _scorecard(facts, ["shift"]).orderBy("shift")
@@ -331,3 +418,20 @@ TOP_BATCH_BY_DOWNTIME_SQL = (
 DAILY_FACTOR_DOWNTIME_SQL = f"""{BASE}
         SELECT b.production_date, s.factor_id, sum(s.downtime_minutes) AS downtime_minutes, count(*) AS stop_count
         FROM stops s JOIN prep b USING (batch_id) GROUP BY 1, 2"""
+
+CHANGEOVER_GAPS_SQL = f"""{BASE},
+        placed AS (SELECT list_extract(string_split(source_file, '/'), -3) AS plant,
+                          list_extract(string_split(source_file, '/'), -2) AS "line",
+                          production_date, batch_id, product, {START_SECONDS} AS start_second,
+                          {BATCH_MINUTES} AS batch_minutes FROM cur),
+        seq AS (SELECT *, start_second // 60 AS start_minute,
+                       lag(product) OVER w AS prev_product,
+                       lag(start_second // 60 + batch_minutes) OVER w AS prev_end
+                FROM placed WHERE production_date IS NOT NULL AND start_second IS NOT NULL
+                                  AND batch_minutes IS NOT NULL
+                WINDOW w AS (PARTITION BY plant, "line", production_date ORDER BY start_second, batch_id))
+        SELECT plant, "line", production_date, product IS DISTINCT FROM prev_product AS product_changed,
+               count(*) AS changeovers, CAST(sum(greatest(start_minute - prev_end, 0)) AS BIGINT) AS idle_minutes,
+               CAST(max(start_minute - prev_end) AS INTEGER) AS longest_gap_minutes,
+               count(*) FILTER (WHERE start_minute - prev_end < 0) AS overlaps
+        FROM seq WHERE prev_end IS NOT NULL GROUP BY ALL"""
