@@ -1,5 +1,7 @@
 """Physical plans stay JVM-side, prune columns and avoid pair explosions."""
 
+import re
+
 import pytest
 
 from lineworks import jobs
@@ -18,6 +20,7 @@ REPORTS = [
     "operator_error_summary",
     "workbook_reconciliation",
     "conflicting_batch_versions",
+    "changeover_gaps",
 ]
 
 
@@ -60,3 +63,22 @@ def test_downtime_copies_collapse_before_any_shuffle(spark, data_dir):
     # the plan prints leaves last: the scan-side shuffle is the last Exchange line
     first_shuffle = max(i for i, line in enumerate(lines) if "Exchange" in line)
     assert any("HashAggregate" in line for line in lines[first_shuffle + 1:])
+
+
+def test_changeover_windows_never_span_a_whole_line_day_of_batches(spark, data_dir):
+    lines = _plan(jobs.changeover_gaps(spark, f"{data_dir}/sf0.001")).splitlines()
+    # a Window line ends with its partition keys and its ordering, each in brackets
+    keys = [
+        re.search(r"\], \[([^\]]*)\], \[[^\]]*\]$", line).group(1)
+        for line in lines
+        if "Window [lag(" in line
+    ]
+    names = sorted(tuple(k.split("#")[0] for k in spec.split(", ")) for spec in keys)
+    # the batch-level lag runs per start minute; only the per-minute rows are
+    # ordered over a whole line-day
+    assert names == [
+        ("plant", "line", "production_date"),
+        ("plant", "line", "production_date", "start_minute"),
+    ]
+    scans = [line for line in lines if "batches.parquet" in line and "FileScan" in line]
+    assert scans and all("operator" not in line.split("ReadSchema:")[1] for line in scans)
