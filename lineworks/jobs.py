@@ -142,6 +142,12 @@ def line_week_summary(spark: SparkSession, folder: str) -> DataFrame:
     return line.line_week_summary(t.batches, t.downtime_wide)
 
 
+def line_utilisation(spark: SparkSession, folder: str) -> DataFrame:
+    """Production, downtime and run minutes per plant, line and day against the calendar day."""
+    t = read_line_tables(spark, folder)
+    return line.line_utilisation(t.batches, t.downtime_wide)
+
+
 def changeover_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Idle minutes between consecutive batches per plant, line and day, by product change."""
     return line.changeover_gaps(read_line_tables(spark, folder).batches)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lineworks.functions.clock import batch_minutes, clock_seconds, elapsed_minutes, half_day_of
+from lineworks.functions.clock import MINUTES_PER_DAY, batch_minutes, clock_seconds, elapsed_minutes, half_day_of
 from lineworks.functions.text import percent_text
 from lineworks.operators.current import current_batches, latest_downtime_rows
 from lineworks.operators.facts import once_per_stop, stops_per_batch_wide
@@ -174,6 +174,52 @@ def line_week_summary(batches: DataFrame, downtime_wide: DataFrame) -> DataFrame
     ).orderBy(*[F.col(k).asc_nulls_first() for k in keys])
 
 
+def line_utilisation(batches: DataFrame, downtime_wide: DataFrame) -> DataFrame:
+    """Production and downtime per plant, line and day against the calendar day.
+
+    The tables hold no shift calendar, so the day's 1440 minutes stand in for
+    the time the line was available.  Per plant, line (from the workbook path
+    of each batch's current load) and production day: batches, production,
+    downtime and run minutes (production less downtime), stops, and the
+    shares of the calendar day spent producing and running.  A batch past
+    midnight counts wholly in its production day, so a share can exceed 1.
+    Batches without a day cannot be placed and are left out; each batch
+    counts once with all of its stops.
+    """
+    parts = F.split("source_file", "/")
+    located = (
+        current_batches(batches)
+        .where(F.col("production_date").isNotNull())
+        .select(
+            "batch_id",
+            F.try_element_at(parts, F.lit(-3)).alias("plant"),
+            F.try_element_at(parts, F.lit(-2)).alias("line"),
+            "production_date",
+            batch_minutes("start_time", "end_time").alias("batch_minutes"),
+        )
+    )
+    # both sides leave their current-version windows partitioned on batch_id
+    per_batch = stops_per_batch_wide(latest_downtime_rows(downtime_wide))
+    keys = ["plant", "line", "production_date"]
+    daily = _scorecard(
+        located.join(per_batch, "batch_id", "left").withColumn(
+            "stop_count", F.coalesce(F.col("stop_count"), F.lit(0))
+        ),
+        keys,
+    )
+    run = F.coalesce(F.col("production_minutes"), F.lit(0)) - F.col("downtime_minutes")
+    return daily.select(
+        *keys,
+        "batch_count",
+        "production_minutes",
+        "downtime_minutes",
+        "stop_count",
+        run.alias("run_minutes"),
+        (F.coalesce(F.col("production_minutes"), F.lit(0)) / MINUTES_PER_DAY).alias("production_share"),
+        (run / MINUTES_PER_DAY).alias("run_share"),
+    ).orderBy(*[F.col(k).asc_nulls_first() for k in keys])
+
+
 def changeover_gaps(batches: DataFrame) -> DataFrame:
     """Idle minutes between consecutive batches of a line on a production day.
 
@@ -435,3 +481,17 @@ CHANGEOVER_GAPS_SQL = f"""{BASE},
                CAST(max(start_minute - prev_end) AS INTEGER) AS longest_gap_minutes,
                count(*) FILTER (WHERE start_minute - prev_end < 0) AS overlaps
         FROM seq WHERE prev_end IS NOT NULL GROUP BY ALL"""
+
+LINE_UTILISATION_SQL = f"""{BASE}, d AS (SELECT batch_id, sum(downtime_minutes) AS dm, count(*) AS sc FROM stops GROUP BY 1),
+        lu AS (SELECT batch_id, list_extract(string_split(source_file, '/'), -3) AS plant,
+                      list_extract(string_split(source_file, '/'), -2) AS "line", production_date,
+                      {BATCH_MINUTES} AS batch_minutes FROM cur WHERE production_date IS NOT NULL),
+        u AS (SELECT plant, "line", production_date, count(*) AS batch_count,
+                     CAST(sum(batch_minutes) AS BIGINT) AS production_minutes,
+                     coalesce(sum(dm), 0.0) AS downtime_minutes, CAST(coalesce(sum(sc), 0) AS BIGINT) AS stop_count
+              FROM lu LEFT JOIN d USING (batch_id) GROUP BY 1, 2, 3)
+        SELECT plant, "line", production_date, batch_count, production_minutes, downtime_minutes, stop_count,
+               coalesce(production_minutes, 0) - downtime_minutes AS run_minutes,
+               coalesce(production_minutes, 0) / 1440 AS production_share,
+               (coalesce(production_minutes, 0) - downtime_minutes) / 1440 AS run_share
+        FROM u"""
