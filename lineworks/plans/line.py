@@ -237,15 +237,20 @@ def changeover_gaps(batches: DataFrame) -> DataFrame:
     share of all batches is never one window task: first within each start
     minute, then, for the first batch of a minute, the last batch of the
     day's previous occupied minute, from a per-minute aggregate of at most
-    1440 rows per line-day.
+    1440 rows per line-day.  Plant and line travel as one struct key, which
+    is never null and compares null fields as equal, so the join back uses
+    plain equality on the window's own partitioning and only the per-minute
+    side is shuffled for it.
     """
     parts = F.split("source_file", "/")
-    day = ["plant", "line", "production_date"]
+    day = ["line_key", "production_date"]
     placed = (
         current_batches(batches)
         .select(
-            F.try_element_at(parts, F.lit(-3)).alias("plant"),
-            F.try_element_at(parts, F.lit(-2)).alias("line"),
+            F.struct(
+                F.try_element_at(parts, F.lit(-3)).alias("plant"),
+                F.try_element_at(parts, F.lit(-2)).alias("line"),
+            ).alias("line_key"),
             "production_date",
             "batch_id",
             "product",
@@ -272,33 +277,29 @@ def changeover_gaps(batches: DataFrame) -> DataFrame:
     )
     by_minute = Window.partitionBy(*day).orderBy("start_minute")
     minute_before = last_of_minute.select(
-        *[F.col(k).alias(f"_{k}") for k in day],
-        F.col("start_minute").alias("_start_minute"),
-        F.lag("last").over(by_minute).alias("before_minute"),
-    )
-    keys = day + ["start_minute"]
-    linked = ordered.join(
-        minute_before,
-        [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys],
+        *day, "start_minute", F.lag("last").over(by_minute).alias("before_minute")
     )
+    linked = ordered.join(minute_before, day + ["start_minute"])
     before = F.coalesce(F.col("before_in_minute"), F.col("before_minute"))
     gaps = linked.where(before.isNotNull()).select(
-        *day,
+        F.col("line_key.plant").alias("plant"),
+        F.col("line_key.line").alias("line"),
+        "production_date",
         (~F.col("product").eqNullSafe(before["product"])).alias("product_changed"),
         (F.col("start_minute") - before["end_minute"]).alias("gap_minutes"),
     )
+    keys = ["plant", "line", "production_date", "product_changed"]
     return (
-        gaps.groupBy(*day, "product_changed")
+        gaps.groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("changeovers"),
             F.sum(F.greatest("gap_minutes", F.lit(0))).cast("bigint").alias("idle_minutes"),
             F.max("gap_minutes").alias("longest_gap_minutes"),
             F.count(F.when(F.col("gap_minutes") < 0, 1)).alias("overlaps"),
         )
-        .orderBy(*[F.col(k).asc_nulls_first() for k in day + ["product_changed"]])
+        .orderBy(*[F.col(k).asc_nulls_first() for k in keys])
     )
 
-
 def shift_summary(facts: DataFrame) -> DataFrame:
     """Per shift: batches, production minutes, downtime minutes and stops."""
     return _scorecard(facts, ["shift"]).orderBy("shift")

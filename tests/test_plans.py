@@ -77,8 +77,8 @@ def test_changeover_windows_never_span_a_whole_line_day_of_batches(spark, data_d
     # the batch-level lag runs per start minute; only the per-minute rows are
     # ordered over a whole line-day
     assert names == [
-        ("plant", "line", "production_date"),
-        ("plant", "line", "production_date", "start_minute"),
+        ("line_key", "production_date"),
+        ("line_key", "production_date", "start_minute"),
     ]
     scans = [line for line in lines if "batches.parquet" in line and "FileScan" in line]
     assert scans and all("operator" not in line.split("ReadSchema:")[1] for line in scans)
