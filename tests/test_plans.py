@@ -82,3 +82,18 @@ def test_changeover_windows_never_span_a_whole_line_day_of_batches(spark, data_d
     ]
     scans = [line for line in lines if "batches.parquet" in line and "FileScan" in line]
     assert scans and all("operator" not in line.split("ReadSchema:")[1] for line in scans)
+
+
+def test_changeover_join_reuses_the_window_partitioning(spark, data_dir):
+    # without a broadcast, as when both sides are large
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(jobs.changeover_gaps(spark, f"{data_dir}/sf0.001"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" in plan
+    # batch rows: one exchange for the window; per-minute rows: partial
+    # aggregate, the line-day window and the join side
+    assert plan.count("Exchange hashpartitioning(line_key") == 4
+    assert "coalesce(line_key" not in plan
