@@ -142,6 +142,11 @@ def line_week_summary(spark: SparkSession, folder: str) -> DataFrame:
     return line.line_week_summary(t.batches, t.downtime_wide)
 
 
+def changeover_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Changeovers, idle and mean gap minutes per pair of consecutive products."""
+    return line.changeover_matrix(read_line_tables(spark, folder).batches)
+
+
 def line_utilisation(spark: SparkSession, folder: str) -> DataFrame:
     """Production, downtime and run minutes per plant, line and day against the calendar day."""
     t = read_line_tables(spark, folder)

@@ -220,8 +220,8 @@ def line_utilisation(batches: DataFrame, downtime_wide: DataFrame) -> DataFrame:
     ).orderBy(*[F.col(k).asc_nulls_first() for k in keys])
 
 
-def changeover_gaps(batches: DataFrame) -> DataFrame:
-    """Idle minutes between consecutive batches of a line on a production day.
+def changeover_links(batches: DataFrame) -> DataFrame:
+    """One row per changeover: a batch and the batch before it on its line and day.
 
     Batches of one plant, line (from the workbook path of the current load,
     as in ``line_week_summary``) and production day are ordered by start
@@ -229,9 +229,9 @@ def changeover_gaps(batches: DataFrame) -> DataFrame:
     changeover: its gap is its start minute less the previous batch's end
     minute (start minute plus its whole-minute duration, so a batch running
     past midnight ends after minute 1440).  A negative gap means the two
-    batches overlap.  Changeovers are split by whether the product changed;
-    batches without a day or a readable clock cannot be placed and are left
-    out.
+    batches overlap.  Each row holds the plant, line, day, the previous and
+    the current product and the gap; batches without a day or a readable
+    clock cannot be placed and are left out.
 
     The previous batch is found in two steps, so a line-day holding a large
     share of all batches is never one window task: first within each start
@@ -281,22 +281,56 @@ def changeover_gaps(batches: DataFrame) -> DataFrame:
     )
     linked = ordered.join(minute_before, day + ["start_minute"])
     before = F.coalesce(F.col("before_in_minute"), F.col("before_minute"))
-    gaps = linked.where(before.isNotNull()).select(
+    return linked.where(before.isNotNull()).select(
         F.col("line_key.plant").alias("plant"),
         F.col("line_key.line").alias("line"),
         "production_date",
-        (~F.col("product").eqNullSafe(before["product"])).alias("product_changed"),
+        before["product"].alias("from_product"),
+        F.col("product").alias("to_product"),
         (F.col("start_minute") - before["end_minute"]).alias("gap_minutes"),
     )
+
+
+def _gap_figures() -> list[F.Column]:
+    return [
+        F.count(F.lit(1)).alias("changeovers"),
+        F.sum(F.greatest("gap_minutes", F.lit(0))).cast("bigint").alias("idle_minutes"),
+        F.max("gap_minutes").alias("longest_gap_minutes"),
+        F.count(F.when(F.col("gap_minutes") < 0, 1)).alias("overlaps"),
+    ]
+
+
+def changeover_gaps(batches: DataFrame) -> DataFrame:
+    """Idle minutes between consecutive batches of a line on a production day.
+
+    Per plant, line and day, split by whether the product changed: the
+    number of changeovers, the idle minutes (positive gaps), the longest gap
+    and the number of overlapping batches.  See ``changeover_links``.
+    """
     keys = ["plant", "line", "production_date", "product_changed"]
     return (
-        gaps.groupBy(*keys)
-        .agg(
-            F.count(F.lit(1)).alias("changeovers"),
-            F.sum(F.greatest("gap_minutes", F.lit(0))).cast("bigint").alias("idle_minutes"),
-            F.max("gap_minutes").alias("longest_gap_minutes"),
-            F.count(F.when(F.col("gap_minutes") < 0, 1)).alias("overlaps"),
-        )
+        changeover_links(batches)
+        .withColumn("product_changed", ~F.col("to_product").eqNullSafe(F.col("from_product")))
+        .groupBy(*keys)
+        .agg(*_gap_figures())
+        .orderBy(*[F.col(k).asc_nulls_first() for k in keys])
+    )
+
+
+def changeover_matrix(batches: DataFrame) -> DataFrame:
+    """Changeovers per pair of consecutive products, over all lines and days.
+
+    Per from-product and to-product (a null product is its own value): the
+    number of changeovers, the idle minutes, the longest gap, the overlaps and
+    the mean gap, to see which product sequences cost the most time.  The
+    pairs are reduced map-side before their one shuffle, so a pair followed
+    a great many times is still one small row per task.
+    """
+    keys = ["from_product", "to_product"]
+    return (
+        changeover_links(batches)
+        .groupBy(*keys)
+        .agg(*_gap_figures(), F.avg("gap_minutes").alias("mean_gap_minutes"))
         .orderBy(*[F.col(k).asc_nulls_first() for k in keys])
     )
 
@@ -496,3 +530,21 @@ LINE_UTILISATION_SQL = f"""{BASE}, d AS (SELECT batch_id, sum(downtime_minutes)
                coalesce(production_minutes, 0) / 1440 AS production_share,
                (coalesce(production_minutes, 0) - downtime_minutes) / 1440 AS run_share
         FROM u"""
+
+CHANGEOVER_MATRIX_SQL = f"""{BASE},
+        placed AS (SELECT list_extract(string_split(source_file, '/'), -3) AS plant,
+                          list_extract(string_split(source_file, '/'), -2) AS "line",
+                          production_date, batch_id, product, {START_SECONDS} AS start_second,
+                          {BATCH_MINUTES} AS batch_minutes FROM cur),
+        seq AS (SELECT *, start_second // 60 AS start_minute,
+                       lag(product) OVER w AS prev_product,
+                       lag(start_second // 60 + batch_minutes) OVER w AS prev_end
+                FROM placed WHERE production_date IS NOT NULL AND start_second IS NOT NULL
+                                  AND batch_minutes IS NOT NULL
+                WINDOW w AS (PARTITION BY plant, "line", production_date ORDER BY start_second, batch_id))
+        SELECT prev_product AS from_product, product AS to_product,
+               count(*) AS changeovers, CAST(sum(greatest(start_minute - prev_end, 0)) AS BIGINT) AS idle_minutes,
+               CAST(max(start_minute - prev_end) AS INTEGER) AS longest_gap_minutes,
+               count(*) FILTER (WHERE start_minute - prev_end < 0) AS overlaps,
+               avg(start_minute - prev_end) AS mean_gap_minutes
+        FROM seq WHERE prev_end IS NOT NULL GROUP BY ALL"""

@@ -5,7 +5,7 @@ import random
 from collections import defaultdict
 
 from lineworks import schemas
-from lineworks.plans.line import changeover_gaps
+from lineworks.plans.line import changeover_gaps, changeover_matrix
 
 T1 = dt.datetime(2024, 1, 8, 6, 0)
 T2 = dt.datetime(2024, 1, 20, 6, 0)
@@ -74,7 +74,7 @@ def _brute_force(rows):
     return sorted(k + tuple(v) for k, v in out.items())
 
 
-def test_changeover_gaps_match_brute_force_on_crowded_minutes(spark):
+def _crowded_rows():
     # many batches share a few start minutes, so most links cross minute boundaries
     rng = random.Random(7)
     rows, made = [], []
@@ -88,5 +88,35 @@ def test_changeover_gaps_match_brute_force_on_crowded_minutes(spark):
         rows.append((batch_id, DAY, product, "op", clock(start), clock(end), f"p1/{line}/w.xlsx", T1))
         minutes = end // 60 - start // 60 + (1440 if end < start else 0)
         made.append((batch_id, product, "p1", line, start, minutes))
+    return rows, made
+
+
+def test_changeover_gaps_match_brute_force_on_crowded_minutes(spark):
+    rows, made = _crowded_rows()
     got = _rows(changeover_gaps(spark.createDataFrame(rows, schemas.BATCHES)))
     assert got == _brute_force(made)
+
+
+def test_changeover_matrix_matches_brute_force(spark):
+    rows, made = _crowded_rows()
+    lines = defaultdict(list)
+    for batch_id, product, plant, line, start, minutes in made:
+        lines[line].append((start, batch_id, product, minutes))
+    pairs = defaultdict(list)
+    for items in lines.values():
+        items.sort()
+        for (s0, _, p0, m0), (s1, _, p1, _) in zip(items, items[1:]):
+            pairs[(p0, p1)].append(s1 // 60 - (s0 // 60 + m0))
+    want = {
+        k: (len(g), sum(max(x, 0) for x in g), max(g), sum(x < 0 for x in g), sum(g) / len(g))
+        for k, g in pairs.items()
+    }
+    got = {
+        (r.from_product, r.to_product): (
+            r.changeovers, r.idle_minutes, r.longest_gap_minutes, r.overlaps, r.mean_gap_minutes
+        )
+        for r in changeover_matrix(spark.createDataFrame(rows, schemas.BATCHES)).collect()
+    }
+    assert got.keys() == want.keys()
+    for k, v in want.items():
+        assert got[k][:4] == v[:4] and abs(got[k][4] - v[4]) < 1e-9
