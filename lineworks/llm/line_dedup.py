@@ -8,6 +8,8 @@ lines are joined again in their order.
 
 Only hashes and line numbers are shuffled for the counts, reduced on the map
 side, so a line held by a third of all documents is one row per task.  The
+repeated hashes are stored before they meet the lines again, which leaves Spark
+free to broadcast them or to split the partition of a very common line.  The
 texts move once, to meet the numbers of their dropped lines.
 
 Defined results for odd rows: a null or empty text is one empty line; a row
@@ -26,6 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lineworks.llm.storage import stored
+
 ASCII_SPACE = b" \t\n\x0b\x0c\r"
 
 _LINE_SCHEMA = "id long, line int, high long, low long, once int"
@@ -97,11 +101,12 @@ def drop_repeated_lines(
     """
     documents = documents.drop("n_lines", "n_dropped")
     lines = documents.select(F.col(id_column).cast("long"), text_column).mapInArrow(_line_keys(min_length), _LINE_SCHEMA)
-    repeated = (
+    repeated = stored(
         lines.groupBy("high", "low")
         .agg(F.sum("once").alias("holders"), F.min("id").alias("first"))
         .where(F.col("holders") >= min_documents)
-        .drop("holders")
+        .drop("holders"),
+        "repeated-lines",
     )
     dropped = (
         lines.join(repeated, ["high", "low"])
