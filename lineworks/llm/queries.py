@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lineworks.llm.jaccard_join import link_similar_documents
 from lineworks.llm.line_dedup import drop_repeated_lines
 from lineworks.sources.tables import table_path
 
@@ -21,3 +22,8 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its lines, how many repeated from other documents, and a digest of the rest."""
     kept = drop_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its distinct three-word shingles and its group at a similarity of 90 percent."""
+    return link_similar_documents(_table(spark, folder, "documents"), shingle_words=3, percent=90)

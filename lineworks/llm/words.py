@@ -124,3 +124,21 @@ def sequence_hash(hashes: np.ndarray) -> np.uint64:
     for h in hashes:
         out = out * _WORD_BASE + h
     return mix(out)[0]
+
+
+def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
+    """Per text, the sorted distinct hashes of its runs of ``size`` words.
+
+    A text of fewer words has its whole sequence as its one shingle; a text
+    without words, or a null one, has none.
+    """
+    for w in words(column):
+        hashed, whole = shingles(w, size)
+        bounds = w.bounds()
+        for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+            if high - low >= size:
+                yield np.unique(hashed[low : high - size + 1])
+            elif high > low:
+                yield np.array([sequence_hash(w.hash[low:high])])
+            else:
+                yield np.zeros(0, np.uint64)
