@@ -40,7 +40,7 @@ from lineworks.llm.storage import stored
 from lineworks.llm.words import mix, shingle_sets
 
 #: Groups that each part's shingles are counted in.
-PART_GROUPS = 64
+PART_GROUPS = 1 << 20
 #: Coordinates of the points in a count tree, and points in each of its leaves.
 TREE_GROUPS, LEAF_POINTS = 128, 32
 #: Bytes of shingles that one block of a cluster holds on average at most.
@@ -51,13 +51,19 @@ PAIRED_DIFFERENCES = 4
 
 @dataclass(frozen=True)
 class Level:
-    """How sets are cut into parts when the smaller one has ``first`` to ``last`` shingles."""
+    """How sets are cut into parts when the smaller one has ``first`` to ``last`` shingles.
+
+    Similar sets agree in ``agree + spare`` parts.  Parts of fewer than ``least``
+    shingles are too common to be keys; a set with at most ``spare`` of them
+    does without.
+    """
 
     first: int
     last: int
     parts: int
     agree: int
     spare: int
+    least: int
 
 
 class Levels:
@@ -77,12 +83,14 @@ class Levels:
         last = math.ceil(first * 1.5) - 1
         differences = self._differences(last)
         if differences > PAIRED_DIFFERENCES:
-            for spare in range(differences + 1):  # parts without shingles are too common as keys: allow for some
-                parts = differences + 1 + spare
-                empty = parts * math.exp(-first / parts)
-                if spare >= empty + 2.5 * math.sqrt(empty):
-                    return Level(first, last, parts, 1, spare)
-        return Level(first, last, differences + 2, 2, 0)
+            for least in (3, 2, 1):
+                for spare in range((differences + 8) // 4 if least > 1 else differences + 1):
+                    parts = differences + 1 + spare
+                    mean = first / parts
+                    light = parts * math.exp(-mean) * sum(mean**k / math.factorial(k) for k in range(least))
+                    if spare >= light + 2.5 * math.sqrt(light):
+                        return Level(first, last, parts, 1, spare, least)
+        return Level(first, last, differences + 2, 2, 0, 0)
 
     def of(self, size: int) -> list[int]:
         """Levels that a set of this size can meet a partner in: its own and perhaps the one below."""
@@ -98,15 +106,15 @@ class Levels:
             level = self._levels[k]
             group = hashes % np.uint64(level.parts * PART_GROUPS)
             part = (group // np.uint64(PART_GROUPS)).astype(np.int64)
-            counts = np.zeros(level.parts, np.uint64)
+            counts = np.zeros(level.parts, np.uint64)  # one hash of all of a part's counts
             np.add.at(counts, part, mix(group + np.uint64(1)))
             numbers = np.arange(level.parts, dtype=np.uint64) + np.uint64(k << 32)
             key = mix(counts + mix(numbers))
             if level.agree == 2:
                 one, two = np.array(list(itertools.combinations(range(level.parts), 2))).T
                 key = mix(key[one] * np.uint64(3) + key[two])
-            elif (filled := counts != 0).sum() >= level.parts - level.spare:
-                key = key[filled]
+            elif (heavy := np.bincount(part, minlength=level.parts) >= level.least).sum() >= level.parts - level.spare:
+                key = key[heavy]
             out.append(key)
         return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
