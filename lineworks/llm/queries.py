@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineworks.llm.jaccard_join import link_similar_documents
+from lineworks.llm.language_id import identify_languages, learn_languages
 from lineworks.llm.line_dedup import drop_repeated_lines
 from lineworks.sources.tables import table_path
 
@@ -27,3 +28,11 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its distinct three-word shingles and its group at a similarity of 90 percent."""
     return link_similar_documents(_table(spark, folder, "documents"), shingle_words=3, percent=90)
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its predicted language and score; a quarter of the documents is held out from learning."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    documents = _table(spark, folder, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    model = learn_languages(documents.where("not held_out"))
+    return identify_languages(documents.drop("lang"), model).drop("text")
