@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lineworks.llm.decontaminate import find_benchmark_items
 from lineworks.llm.jaccard_join import link_similar_documents
 from lineworks.llm.language_id import identify_languages, learn_languages
 from lineworks.llm.line_dedup import drop_repeated_lines
@@ -36,3 +37,8 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
     model = learn_languages(documents.where("not held_out"))
     return identify_languages(documents.drop("lang"), model).drop("text")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in documents: which, where, and how many edits apart."""
+    return find_benchmark_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
