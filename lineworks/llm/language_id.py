@@ -22,6 +22,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -122,9 +124,11 @@ def learn_languages(labelled: DataFrame, texts_per_language: int = 2000, grams_p
         .where(F.col("rank") <= texts_per_language)
         .groupBy("lang")
         .agg(F.max("hash").alias("last"), F.max("rank").alias("texts"))
+        .collect()
     )
-    sizes = {r.lang: r.texts for r in chosen.collect()}
-    sample = rows.join(chosen, "lang").where("hash <= last").dropDuplicates(["lang", "hash"]).select("lang", "text")
+    sizes = {r.lang: r.texts for r in chosen}
+    sampled = reduce(or_, ((F.col("lang") == r.lang) & (F.col("hash") <= r.last) for r in chosen), F.lit(False))
+    sample = rows.where(sampled).dropDuplicates(["lang", "hash"]).select("lang", "text")
     by_count = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     counts = sample.mapInArrow(_count_grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     grams: dict[str, list[int]] = {x: [] for x in sizes}
