@@ -4,7 +4,8 @@ An item may differ from its copy by ``error_percent`` edits in a hundred
 characters.  It is split into one piece more than those edits, so every copy
 holds at least one piece unchanged.  An Aho-Corasick automaton finds all pieces in
 one pass over a text, and each hit is verified with Myers' bit-parallel edit
-distance on the text around it.  Case and white space don't count.
+distance, first on the piece and its neighbour, then on ever larger parts of the
+item up to the whole.  Case and white space don't count.
 
 The items are taken in blocks of bounded size, one pass over the documents for
 each; a benchmark of a few megabytes is one block.  Documents never leave their
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 import ahocorasick
@@ -36,10 +38,28 @@ def normalised(text: str) -> str:
     return " ".join(text.lower().split())
 
 
-def pieces(item: str, errors: int) -> list[tuple[int, str]]:
-    """The item in ``errors + 1`` pieces of about equal length, with their places."""
-    cuts = [len(item) * k // (errors + 1) for k in range(errors + 2)]
-    return [(a, item[a:b]) for a, b in zip(cuts, cuts[1:], strict=False) if b > a]
+@dataclass(frozen=True)
+class Part:
+    """A stretch of an item, the edits it may hold, and the stretch that it is a part of."""
+
+    at: int
+    text: str
+    errors: int
+    whole: Part | None = None
+
+    def pieces(self) -> Iterator[Part]:
+        """Parts that may hold no edit: one more than this part's edits.
+
+        Halving the pieces again and again shares out the edits so that in
+        every copy some piece and all that it is a part of keep to theirs.
+        """
+        if not self.errors:
+            yield self
+            return
+        left = (self.errors + 1) // 2
+        cut = len(self.text) * left // (self.errors + 1)
+        yield from Part(self.at, self.text[:cut], left - 1, self).pieces()
+        yield from Part(self.at + cut, self.text[cut:], self.errors - left, self).pieces()
 
 
 def best_end(pattern: str, text: str) -> tuple[int, int]:
@@ -84,34 +104,45 @@ def _words_around(text: str, clean: str, start: int, end: int) -> tuple[int, int
     return spans[min(first + (clean[start : start + 1] == " "), last)][0], spans[last][1]
 
 
+def _copy_around(piece: Part, text: str, at: int) -> tuple[int, int, int] | None:
+    """The copy of an item around a piece found at a place of the text, if there is one."""
+    part = piece
+    while part.whole:
+        part = part.whole
+        begins = at - piece.at + part.at
+        low, high = max(0, begins - part.errors), begins + len(part.text) + part.errors
+        if part.whole and best_end(part.text, text[low:high])[0] > part.errors:
+            return None  # most chance hits end at the first, short part
+    low = max(0, at - piece.at - part.errors)
+    copy = find_copy(part.text, text[low : at - piece.at + len(part.text) + part.errors], part.errors)
+    return copy and (low + copy[0], low + copy[1], copy[2])
+
+
 def _hits(items: list[tuple[int, str]], error_percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        errors = [len(item) * error_percent // 100 for _, item in items]
-        places: dict[str, list[tuple[int, int]]] = {}
-        for k, (_, item) in enumerate(items):
-            for at, piece in pieces(item, errors[k]):
-                places.setdefault(piece, []).append((k, at))
+        places: dict[str, list[tuple[int, Part]]] = {}
+        for item_id, item in items:
+            for piece in Part(0, item, len(item) * error_percent // 100).pieces():
+                places.setdefault(piece.text, []).append((item_id, piece))
         automaton = ahocorasick.Automaton()
-        for piece, found in places.items():
-            automaton.add_word(piece, (len(piece), found))
+        for text, found in places.items():
+            automaton.add_word(text, (len(text), found))
         automaton.make_automaton()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 clean = normalised(text or "")
                 best: dict[int, tuple[int, int, int]] = {}
-                tried: dict[int, int] = {}
                 for last, (length, found) in automaton.iter(clean):
-                    for k, at in found:
-                        begins, slack = last + 1 - length - at, errors[k]
-                        if k in tried and 0 <= begins - tried[k] <= slack:
-                            continue  # the text around an earlier hit held every copy around this one
-                        low, high = max(0, begins - slack), begins + len(items[k][1]) + 3 * slack
-                        tried[k] = begins
-                        copy = find_copy(items[k][1], clean[low:high], slack)
-                        if copy and (k not in best or copy[2] < best[k][2]):
-                            best[k] = (low + copy[0], low + copy[1], copy[2])
-                rows += [(doc_id, items[k][0], *_words_around(text, clean, start, end), distance) for k, (start, end, distance) in best.items()]
+                    at = last + 1 - length
+                    for item_id, piece in found:
+                        known = best.get(item_id)
+                        if known and known[0] <= at < known[1]:
+                            continue
+                        copy = _copy_around(piece, clean, at)
+                        if copy and (not known or copy[2] < known[2]):
+                            best[item_id] = copy
+                rows += [(doc_id, item_id, *_words_around(text, clean, start, end), distance) for item_id, (start, end, distance) in best.items()]
             columns = list(zip(*rows, strict=True)) or [[]] * 5
             types = [pa.int64()] * 4 + [pa.int32()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["doc_id", "item_id", "start", "end", "distance"])

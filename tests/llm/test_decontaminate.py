@@ -1,7 +1,7 @@
 import random
 
 from lineworks.llm import decontaminate
-from lineworks.llm.decontaminate import best_end, find_benchmark_items, normalised, pieces
+from lineworks.llm.decontaminate import Part, best_end, find_benchmark_items, normalised
 from lineworks.llm.queries import benchmark_leaks
 
 
@@ -25,8 +25,10 @@ def test_distance_equals_full_table():
 
 
 def test_pieces_cover_item():
-    assert "".join(p for _, p in pieces("abcdefghijk", 3)) == "abcdefghijk"
-    assert len(pieces("abcdefghijk", 3)) == 4
+    for errors in range(9):
+        found = list(Part(0, "abcdefghijklmnop", errors).pieces())
+        assert "".join(p.text for p in found) == "abcdefghijklmnop"
+        assert len(found) == errors + 1
 
 
 # Items and documents made up for the test.
