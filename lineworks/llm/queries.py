@@ -13,6 +13,7 @@ from lineworks.llm.decontaminate import find_benchmark_items
 from lineworks.llm.jaccard_join import link_similar_documents
 from lineworks.llm.language_id import identify_languages, learn_languages
 from lineworks.llm.line_dedup import drop_repeated_lines
+from lineworks.llm.packing import pack_documents
 from lineworks.sources.tables import table_path
 
 
@@ -42,3 +43,8 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items found in documents: which, where, and how many edits apart."""
     return find_benchmark_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per piece of a document: its place in the training sequences of 2048 tokens."""
+    return pack_documents(_table(spark, folder, "documents"))
