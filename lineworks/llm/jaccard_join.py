@@ -8,8 +8,9 @@ of boxes: a box whose bound is too small holds no partner.
 One tree over all documents would not be distributed, so the points are first
 cut into parts.  Two sets that are similar enough differ in at most ``d``
 shingles; with more than ``d`` parts, their counts are equal in at least one
-part.  Documents that agree in a part are joined into clusters, which hold every
-pair over the threshold and little else.  Each cluster is then searched with a
+part.  A few parts more make them equal in several, so a document that agrees with
+others in fewer parts has no partner.  The rest are joined into clusters where they
+agree; these hold every pair over the threshold and little else.  Each cluster is then searched with a
 count tree, and the pairs that survive the bound are verified on their shingles.
 A cluster too large for one task is searched in pairs of blocks.
 
@@ -99,9 +100,9 @@ class Levels:
         least = -(-size * self.percent // 100)
         return [k for k, x in enumerate(self._levels) if x.first <= size and x.last >= least]
 
-    def keys(self, hashes: np.ndarray) -> np.ndarray:
-        """Keys of a set of shingles; two similar sets that differ have one in common."""
-        out = []
+    def keys(self, hashes: np.ndarray) -> tuple[np.ndarray, int]:
+        """Keys of a set of shingles, and how many of them a similar but different set has too."""
+        out, common = [], []
         for k in self.of(len(hashes)):
             level = self._levels[k]
             group = hashes % np.uint64(level.parts * PART_GROUPS)
@@ -113,10 +114,15 @@ class Levels:
             if level.agree == 2:
                 one, two = np.array(list(itertools.combinations(range(level.parts), 2))).T
                 key = mix(key[one] * np.uint64(3) + key[two])
-            elif (heavy := np.bincount(part, minlength=level.parts) >= level.least).sum() >= level.parts - level.spare:
-                key = key[heavy]
+                common.append(1)
+            else:
+                heavy = np.bincount(part, minlength=level.parts) >= level.least
+                light = level.parts - int(heavy.sum())
+                if light <= level.spare:
+                    key = key[heavy]
+                common.append(max(1, level.spare + 1 - light))
             out.append(key)
-        return np.concatenate(out) if out else np.zeros(0, np.uint64)
+        return np.concatenate([np.zeros(0, np.uint64), *out]), min(common, default=0)
 
 
 def _profiles(size: int, percent: int):
@@ -125,16 +131,18 @@ def _profiles(size: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels = Levels(percent)
         for batch in batches:
-            counts, sets, keys = [], [], []
+            counts, sets, keys, common = [], [], [], []
             for hashes in shingle_sets(batch.column(1), size):
                 counts.append(len(hashes))
                 sets.append(mix(hashes + np.uint64(1)).sum(dtype=np.uint64))
-                keys.append(levels.keys(hashes))
+                own, least = levels.keys(hashes)
+                keys.append(own)
+                common.append(least)
             offsets = np.cumsum([0, *map(len, keys)], dtype=np.int32)
             values = np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(np.array(sets, np.uint64).view(np.int64)), pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))],
-                ["id", "n_shingles", "set", "keys"],
+                [batch.column(0), pa.array(counts, pa.int64()), pa.array(np.array(sets, np.uint64).view(np.int64)), pa.ListArray.from_arrays(pa.array(offsets), pa.array(values)), pa.array(common, pa.int32())],
+                ["id", "n_shingles", "set", "keys", "common"],
             )
 
     return run
@@ -216,14 +224,25 @@ def link_similar_documents(
     document reaches through links, itself included.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    profiles = stored(texts.mapInArrow(_profiles(shingle_words, percent), "id long, n_shingles long, set long, keys array<long>"), "shingle-profiles")
+    profiles = stored(texts.mapInArrow(_profiles(shingle_words, percent), "id long, n_shingles long, set long, keys array<long>, common int"), "shingle-profiles")
     classes = stored(
-        profiles.where("n_shingles > 0").groupBy("set", "n_shingles").agg(F.min("id").alias("node"), F.first("keys").alias("keys")), "shingle-sets"
+        profiles.where("n_shingles > 0")
+        .groupBy("set", "n_shingles")
+        .agg(F.min("id").alias("node"), F.first("keys").alias("keys"), F.first("common").alias("common")),
+        "shingle-sets",
     )
     same_key = Window.partitionBy("key").orderBy("node")
-    candidates = (
+    shared = stored(
         classes.where("node is not null")
-        .select("node", F.explode("keys").alias("key"))
+        .select("node", "common", F.explode("keys").alias("key"))
+        .withColumn("others", F.coalesce(F.lag("node").over(same_key), F.lead("node").over(same_key)))
+        .where("others is not null")
+        .drop("others"),
+        "shared-keys",
+    )
+    paired = shared.groupBy("node").agg((F.count("*") >= F.first("common")).alias("enough")).where("enough").select("node")
+    candidates = (
+        shared.join(paired, "node", "left_semi")
         .select("node", F.first("node").over(same_key).alias("leader"))
         .where("node != leader")
         .distinct()
@@ -247,6 +266,6 @@ def link_similar_documents(
     links = members.groupBy("component", "one", "two").applyInArrow(_search(percent), "a long, b long")
     linked = connected_components(links)
     reached = classes.join(linked, "node", "left").select("set", "n_shingles", F.coalesce("component", "node").alias("component"))
-    return profiles.drop("keys").join(reached, ["set", "n_shingles"], "left").select(
+    return profiles.drop("keys", "common").join(reached, ["set", "n_shingles"], "left").select(
         F.col("id").alias(id_column), "n_shingles", F.coalesce("component", "id").alias("component_id")
     )

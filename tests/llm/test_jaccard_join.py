@@ -61,7 +61,8 @@ def test_keys_meet_at_every_size():
                 cut = rng.integers(apart + 1)
                 a, b = union[cut:], np.concatenate([union[:cut], union[apart:]])
                 if 0 < apart and set(a.tolist()) != set(b.tolist()):
-                    assert len(np.intersect1d(levels.keys(a), levels.keys(b))), (percent, size)
+                    (keys_a, least_a), (keys_b, least_b) = levels.keys(np.unique(a)), levels.keys(np.unique(b))
+                    assert len(np.intersect1d(keys_a, keys_b)) >= max(least_a, least_b) > 0, (percent, size)
 
 
 def test_tree_bound_loses_no_pair():
