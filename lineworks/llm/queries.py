@@ -6,7 +6,7 @@ passage or sequence, with digests in place of long texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineworks.llm.decontaminate import find_benchmark_items
@@ -14,6 +14,8 @@ from lineworks.llm.jaccard_join import link_similar_documents
 from lineworks.llm.language_id import identify_languages, learn_languages
 from lineworks.llm.line_dedup import drop_repeated_lines
 from lineworks.llm.packing import pack_documents
+from lineworks.llm.storage import new_folder
+from lineworks.llm.warc import ID_PREFIX, read_warc, write_warc
 from lineworks.sources.tables import table_path
 
 
@@ -48,3 +50,20 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per piece of a document: its place in the training sequences of 2048 tokens."""
     return pack_documents(_table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, then list the archive's records: payload size and digest, and what revisits refer to."""
+    archive = new_folder(spark, "archive")
+    write_warc(_table(spark, folder, "pages"), archive)
+
+    def page(column: str) -> Column:
+        return F.replace(column, F.lit(ID_PREFIX), F.lit("")).try_cast("long")
+
+    return read_warc(spark, archive, payload=False).select(
+        page("record_id").alias("page_id"),
+        F.col("payload_length").alias("payload_bytes"),
+        F.replace("payload_digest", F.lit("sha1:"), F.lit("")).alias("payload_digest"),
+        "record_type",
+        page("refers_to").alias("refers_to"),
+    )
