@@ -14,6 +14,7 @@ from lineworks.llm.jaccard_join import link_similar_documents
 from lineworks.llm.language_id import identify_languages, learn_languages
 from lineworks.llm.line_dedup import drop_repeated_lines
 from lineworks.llm.packing import pack_documents
+from lineworks.llm.repeated_passages import find_repeated_passages
 from lineworks.llm.storage import new_folder
 from lineworks.llm.warc import ID_PREFIX, read_warc, write_warc
 from lineworks.sources.tables import table_path
@@ -67,3 +68,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         "record_type",
         page("refers_to").alias("refers_to"),
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of fifty words and more that documents share."""
+    return find_repeated_passages(_table(spark, folder, "documents"))
