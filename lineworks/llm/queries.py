@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from lineworks.llm.decontaminate import find_benchmark_items
 from lineworks.llm.jaccard_join import link_similar_documents
 from lineworks.llm.language_id import identify_languages, learn_languages
+from lineworks.llm.licenses import find_licenses
 from lineworks.llm.line_dedup import drop_repeated_lines
 from lineworks.llm.packing import pack_documents
+from lineworks.llm.ranked_search import best_matches
 from lineworks.llm.repeated_passages import find_repeated_passages
 from lineworks.llm.storage import new_folder
 from lineworks.llm.warc import ID_PREFIX, read_warc, write_warc
@@ -73,3 +75,14 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of fifty words and more that documents share."""
     return find_repeated_passages(_table(spark, folder, "documents"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in documents: which, where, and how much of their wording is there."""
+    return find_licenses(_table(spark, folder, "documents"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match best, by BM25, each document whose id is a multiple of 100."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return best_matches(documents, documents.where("doc_id % 100 = 0").withColumnRenamed("doc_id", "query_id"))
