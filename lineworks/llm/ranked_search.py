@@ -4,8 +4,8 @@ Documents are cut into shards, and each shard gets an inverted index in which th
 postings of a word are grouped into blocks of documents with the largest score in
 each block.  For a query, the words with the largest possible scores are added up
 first.  Once the rest cannot lift a new document over the ``k``-th best score so
-far, only documents that already have a score go on, and only those whose score
-plus the block maxima of the words still to come can pass that score.  So the
+far, only those documents go on whose score plus the block maxima of the words still
+to come can pass that score.  So the
 result is that of scoring every document in full.
 
 Word frequencies and the mean length are those of all documents.  Queries stream
@@ -32,7 +32,7 @@ from lineworks.llm.words import words
 K1, B = 1.2, 0.75
 BLOCK_DOCUMENTS = 64
 #: Words that a shard's documents have on average in total.
-SHARD_WORDS = 6_000_000
+SHARD_WORDS = 3_000_000
 
 _RESULT_SCHEMA = "query_id long, doc_id long, score double"
 
@@ -70,45 +70,53 @@ class ShardIndex:
         self.end = np.append(self.start[1:], len(by_term))
         self.most = np.maximum.reduceat(self.weight, self.start) if len(self.start) else np.zeros(0)
         self.blocks = -(-len(ids) // BLOCK_DOCUMENTS)
-
-    def block_most(self, k: int) -> np.ndarray:
-        """The largest weight of a word in each block of documents."""
-        out = np.zeros(self.blocks)
-        block = self.place[self.start[k] : self.end[k]] // BLOCK_DOCUMENTS
-        edges = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1]]))
-        out[block[edges]] = np.maximum.reduceat(self.weight[self.start[k] : self.end[k]], edges)
-        return out
+        block, edge = self.place // BLOCK_DOCUMENTS, np.zeros(len(self.place), bool)
+        edge[1:] = block[1:] != block[:-1]
+        edge[self.start] = True
+        first = np.flatnonzero(edge)  # of each word's postings in each block
+        self.block, self.block_most = block[first], np.maximum.reduceat(self.weight, first) if len(first) else np.zeros(0)
+        self.block_start, self.block_end = np.searchsorted(first, self.start), np.searchsorted(first, self.end)
 
     def search(self, terms: np.ndarray, factors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the best ``k`` documents for weighted words."""
-        at = np.minimum(np.searchsorted(self.terms, terms), max(len(self.terms) - 1, 0))
-        here = self.terms[at] == terms if len(self.terms) else np.zeros(len(terms), bool)
+        if not len(self.terms):
+            return self.ids[:0], np.zeros(0)
+        at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
+        here = self.terms[at] == terms
         at, factors = at[here], factors[here]
         order = np.argsort(-self.most[at] * factors, kind="stable")
         at, factors = at[order], factors[order]
         rest = np.append(np.cumsum((self.most[at] * factors)[::-1])[::-1], 0.0)
-        score, alive = np.zeros(len(self.ids)), None
-        for n, (term, factor) in enumerate(zip(at.tolist(), factors.tolist(), strict=True)):
-            if alive is None and n % 8 == 0 and len(score) > k:
-                bar = np.partition(score, -k)[-k]
-                if bar > rest[n]:  # no document without a score can still pass
-                    later = np.zeros(self.blocks)
-                    for t, f in zip(at[n:].tolist(), factors[n:].tolist(), strict=True):
-                        later += self.block_most(t) * f
-                    alive = np.flatnonzero(score + later[np.arange(len(score)) // BLOCK_DOCUMENTS] >= bar * (1 - 1e-12))
-            place, weight = self.place[self.start[term] : self.end[term]], self.weight[self.start[term] : self.end[term]]
-            if alive is None:
-                score[place] += weight * factor
-            else:
-                found = np.minimum(np.searchsorted(place, alive), len(place) - 1)
-                hit = place[found] == alive
-                score[alive[hit]] += weight[found[hit]] * factor
-        chosen = np.flatnonzero(score > 0) if alive is None else alive[score[alive] > 0]
+        score, done, step = np.zeros(len(self.ids)), 0, 16
+        while done < len(at):
+            now = slice(done, done + step)
+            posting, factor = _ranges(self.start[at[now]], self.end[at[now]], factors[now])
+            score += np.bincount(self.place[posting], self.weight[posting] * factor, len(score))
+            done, step = min(done + step, len(at)), 2 * step
+            bar = np.partition(score, -k)[-k] if done < len(at) and len(score) > k else 0.0
+            if bar > rest[done]:  # no document without a score can still pass
+                left = at[done:]
+                group, factor = _ranges(self.block_start[left], self.block_end[left], factors[done:])
+                later = np.bincount(self.block[group], self.block_most[group] * factor, self.blocks)
+                alive = score + np.repeat(later, BLOCK_DOCUMENTS)[: len(score)] >= bar * (1 - 1e-12)
+                posting, factor = _ranges(self.start[left], self.end[left], factors[done:])
+                kept = alive[self.place[posting]]
+                posting, factor = posting[kept], factor[kept]
+                score = np.where(alive, score + np.bincount(self.place[posting], self.weight[posting] * factor, len(score)), 0)
+                break
+        chosen = np.flatnonzero(score >= max(np.partition(score, -k)[-k] * (1 - 1e-9), 1e-12) if len(score) > k else score > 0)
         score = np.round(score[chosen], 9)
         best = np.lexsort((self.ids[chosen], -score))[:k]
         return self.ids[chosen[best]], score[best]
 
 
+def _ranges(starts: np.ndarray, ends: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places of several ranges, and each range's value at each of its places."""
+    sizes = ends - starts
+    before = np.cumsum(sizes) - sizes
+    return np.repeat(starts - before, sizes) + np.arange(sizes.sum()), np.repeat(values, sizes)
+
+
 def _search(mean_size: float, k: int):
     """Rows come by shard, its documents first and then the queries."""
 
@@ -117,18 +125,19 @@ def _search(mean_size: float, k: int):
         for batch in batches:
             found = []
             shards, is_query, ids, sizes = (batch.column(c).to_pylist() for c in ("shard", "is_query", "id", "size"))
-            terms, numbers = (batch.column(c) for c in ("terms", "numbers"))
+            terms, counts, factors = (batch.column(c) for c in ("terms", "counts", "factors"))
             for row in range(batch.num_rows):
                 if shards[row] != shard:
                     shard, index, held = shards[row], None, []
-                entry = (ids[row], sizes[row], terms[row].values.to_numpy(), numbers[row].values.to_numpy(zero_copy_only=False))
+                own_terms = terms[row].values.to_numpy()
                 if not is_query[row]:
-                    held.append((*entry[:2], entry[2].copy(), entry[3].astype(np.float32)))
+                    held.append((ids[row], sizes[row], own_terms.copy(), counts[row].values.to_numpy().copy()))
                     continue
                 if index is None:
-                    own = list(zip(*held, strict=True)) or [[]] * 4
-                    index, held = ShardIndex(np.array(own[0], np.int64), np.array(own[1]), own[2], own[3], mean_size), []
-                found.append((entry[0], *index.search(entry[2], entry[3], k)))
+                    columns = list(zip(*held, strict=True)) or [[]] * 4
+                    index = ShardIndex(np.array(columns[0], np.int64), np.array(columns[1]), columns[2], columns[3], mean_size)
+                    held, columns = [], []
+                found.append((ids[row], *index.search(own_terms, factors[row].values.to_numpy(), k)))
             queries = np.repeat([x[0] for x in found], [len(x[1]) for x in found]).astype(np.int64)
             results = (np.concatenate([np.zeros(0, t), *(x[c] for x in found)]).astype(t) for c, t in ((1, np.int64), (2, np.float64)))
             yield pa.RecordBatch.from_arrays([pa.array(queries), *map(pa.array, results)], ["query_id", "doc_id", "score"])
@@ -155,9 +164,9 @@ def best_matches(documents: DataFrame, queries: DataFrame, k: int = 10) -> DataF
     weighted = asked.join(holders, "term").select("id", F.struct("term", (rarity * F.col("count")).alias("number")).alias("x"))
     asked = stored(weighted.groupBy("id").agg(F.sort_array(F.collect_list("x")).alias("x")), "weighted-queries")
     spread = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
-    rows = vectors.select(F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"), F.lit(False).alias("is_query"), "id", "size", "terms", F.col("counts").cast("array<double>").alias("numbers")).union(
-        asked.select(spread.alias("shard"), F.lit(True), "id", F.lit(0).cast("long"), "x.term", "x.number")
-    )
+    shard = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard")
+    indexed = vectors.select(shard, F.lit(False).alias("is_query"), "id", "size", "terms", "counts", F.lit(None).cast("array<double>").alias("factors"))
+    rows = indexed.union(asked.select(spread.alias("shard"), F.lit(True), "id", F.lit(0).cast("long"), "x.term", F.lit(None).cast("array<int>"), "x.number"))
     found = rows.repartition(shards, "shard").sortWithinPartitions("shard", "is_query").mapInArrow(_search(all_words / max(total, 1), k), _RESULT_SCHEMA)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
