@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A clock text: hour 0-23 with one or two digits, then minutes and seconds 0-59.
-CLOCK_PATTERN = r"^([01]?[0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])$"
+CLOCK_PATTERN = r"^([01]?[0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])\z"
 
 MINUTES_PER_DAY = 1440
 

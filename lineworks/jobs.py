@@ -17,7 +17,7 @@ from lineworks.operators.current import stops_of
 from lineworks.operators.facts import batch_facts as _batch_facts
 from lineworks.operators.facts import flavor_pairs, prepare_batches as _prepare_batches
 from lineworks.plans import approx, factors, forecast, line, models, operators, products, quality
-from lineworks.sources.prepared import input_fingerprint, materialize
+from lineworks.sources.prepared import input_fingerprint, materialize, replace_table
 from lineworks.sources.tables import (
     LineTables,
     output_root,
@@ -75,15 +75,15 @@ class LineInputs:
 
 
 def prepare_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the prepared batch table (current versions, minutes, shift)."""
+    """Write the prepared batch table (current versions, minutes, shift); a rerun replaces it."""
     t = read_line_tables(spark, folder)
-    return write_and_reload(spark, _prepare_batches(t.batches), run_folder(spark, folder, "prepared_batches"))
+    return replace_table(spark, _prepare_batches(t.batches), output_root(spark, folder, "prepared_batches"))
 
 
 def prepare_stops(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the long stops table unpivoted from the downtime sheet."""
+    """Write the long stops table unpivoted from the downtime sheet; a rerun replaces it."""
     stops = stops_of(read_line_tables(spark, folder).downtime_wide)
-    return write_and_reload(spark, stops, run_folder(spark, folder, "stops"))
+    return replace_table(spark, stops, output_root(spark, folder, "stops"))
 
 
 def batch_facts(spark: SparkSession, folder: str) -> DataFrame:
@@ -507,7 +507,10 @@ def stop_risk_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stream_job(spark: SparkSession, folder: str, job: str, table: str, fn) -> DataFrame:
-    return fn(spark, table_path(folder, table), output_root(spark, folder, job))
+    from lineworks.streaming.merge import source_root
+
+    source = table_path(folder, table)
+    return fn(spark, source, source_root(spark, source, output_root(spark, folder, job)))
 
 
 def merge_batch_loads(spark: SparkSession, folder: str) -> DataFrame:

@@ -180,22 +180,17 @@ def preview_rows(batches: DataFrame, n: int = 5) -> DataFrame:
 def conflicting_batch_versions(batches: DataFrame) -> DataFrame:
     """Batches whose loads disagree: two or more distinct versions of their row.
 
-    One shuffle on batch_id; the per-version and per-batch aggregations then
-    run inside that partitioning.
+    Copies of a row are dropped before the first shuffle, so a batch that was
+    loaded very often is a few rows per task.
     """
-    by_batch = batches.select("batch_id", *VERSION_COLUMNS, "loaded_at").repartition("batch_id")
-    versions = by_batch.groupBy("batch_id", *VERSION_COLUMNS).agg(
+    loads = batches.select("batch_id", *VERSION_COLUMNS, "loaded_at").distinct()
+    per_batch = loads.groupBy("batch_id").agg(
+        F.size(F.collect_set(F.struct(*VERSION_COLUMNS))).cast("bigint").alias("version_count"),
+        F.count(F.lit(1)).alias("load_count"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),
-        F.count_distinct("loaded_at").alias("load_count"),
     )
-    per_batch = versions.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("version_count"),
-        F.sum("load_count").cast("bigint").alias("load_count"),
-        F.min("first_loaded_at").alias("first_loaded_at"),
-        F.max("last_loaded_at").alias("last_loaded_at"),
-    )
-    return per_batch.where(F.col("version_count") >= 2).orderBy("batch_id")
+    return per_batch.where(F.col("version_count") >= 2)
 
 
 def late_arrivals(batches: DataFrame, max_lag_days: int = 14) -> DataFrame:

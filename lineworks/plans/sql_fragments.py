@@ -15,7 +15,7 @@ tables registered as views ``batches``, ``downtime_wide``, ``products`` and
 from __future__ import annotations
 
 FACTOR_COLUMNS = ", ".join(f"factor_{i}" for i in range(1, 13))
-CLOCK_PATTERN = r"'^([01]?[0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])$'"
+CLOCK_PATTERN = r"'^([01]?[0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])\z'"
 
 
 def _secs(c: str) -> str:

@@ -4,19 +4,26 @@ Deriving current versions and stops from the raw loads costs a shuffle of the
 largest tables.  Reports therefore read ``stops`` and ``batch_facts`` from
 the shared folder, written the first time they are needed for a given input.
 The folder name carries a fingerprint of the input files (path, size and
-modification time), so changed inputs get fresh tables and stale ones are
-never read.  A table is written to a private folder and renamed into place,
-so readers only ever see complete tables.
+modification time) and of the derivation, so changed inputs or rules get fresh
+tables and stale ones are never read.  Each write is an attempt in a folder of
+its own and counts once it is complete, so a broken-off write is never read.
 """
 
 from __future__ import annotations
 
 import hashlib
-import uuid
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lineworks.streaming.snapshots import committed_versions, read_version, write_version
+
+# Raise this when the rules that derive prepared tables change.
+DERIVATION = 2
+
+FILE_STATUS = re.compile(r"path=(.*?); isDirectory=(true|false);(?: length=(\d+);)?.*?modification_time=(\d+)")
+
 
 def _hadoop(spark: SparkSession, path: str):
     jvm = spark._jvm
@@ -25,36 +32,39 @@ def _hadoop(spark: SparkSession, path: str):
 
 
 def input_fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
-    """Hash of every file under ``paths``: its path, length and modification time."""
-    digest = hashlib.sha1()
-    for path in paths:
-        _, p, fs = _hadoop(spark, path)
+    """Hash of every file under ``paths``: its path, length and modification time.
+
+    Each folder is listed in one call, however many files it holds.
+    """
+    digest, waiting = hashlib.sha1(f"derivation {DERIVATION}".encode()), sorted(paths, reverse=True)
+    while waiting:
+        path = waiting.pop()
+        jvm, p, fs = _hadoop(spark, path)
         if not fs.exists(p):
             digest.update(f"missing:{path}".encode())
             continue
-        files = fs.listFiles(p, True)
-        entries = []
-        while files.hasNext():
-            st = files.next()
-            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-        for entry in sorted(entries):
-            digest.update(entry.encode())
+        for entry in sorted(FILE_STATUS.findall(jvm.org.apache.commons.lang3.ArrayUtils.toString(fs.listStatus(p)))):
+            if entry[1] == "true":
+                waiting.append(entry[0])
+            else:
+                digest.update("|".join(entry).encode())
     return digest.hexdigest()[:16]
 
 
-def is_committed(spark: SparkSession, path: str) -> bool:
-    jvm, p, fs = _hadoop(spark, path)
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))
+def materialize(spark: SparkSession, build: Callable[[], DataFrame], path: str) -> DataFrame:
+    """The table at ``path``, writing ``build()`` there first if no complete copy exists."""
+    stored = read_version(spark, path)
+    if stored is None:
+        write_version(build(), path, 0)
+        stored = read_version(spark, path)
+    return stored
 
 
-def materialize(spark: SparkSession, build: Callable[[], DataFrame], path: str) -> DataFrame:
-    """The table at ``path``, writing ``build()`` there first if it is missing."""
-    if not is_committed(spark, path):
-        staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
-        build().write.mode("errorifexists").parquet(staging)
-        jvm, target, fs = _hadoop(spark, path)
-        _, staged, _ = _hadoop(spark, staging)
-        if fs.exists(target) or not fs.rename(staged, target):
-            # another run put the table in place first; drop our own copy
-            fs.delete(staged, True)
-    return spark.read.parquet(path)
+def replace_table(spark: SparkSession, df: DataFrame, root: str) -> DataFrame:
+    """Write ``df`` as the newest version of the table at ``root`` and return the stored table.
+
+    ``streaming.snapshots.read_version(spark, root)`` reads the newest version.
+    """
+    versions = committed_versions(spark, root)
+    write_version(df, root, versions[-1] + 1 if versions else 0)
+    return read_version(spark, root)

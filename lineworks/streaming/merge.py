@@ -31,19 +31,35 @@ from lineworks.streaming.snapshots import _fs, committed_paths, read_version, wr
 # Files per micro-batch when reading a folder of loads.
 DEFAULT_FILES_PER_TRIGGER = 64
 
+# Workbooks can arrive long after newer ones; a file counts whatever its age.
+MAX_FILE_AGE = "36500d"
+
 Reducer = Callable[[DataFrame], DataFrame]
 Derived = Sequence[tuple[str, Reducer]]
 
 
 def _read_loads(spark: SparkSession, path: str, schema, files_per_trigger: int) -> DataFrame:
     """Stream a table's files; a table stored as one file streams from its folder."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).option("maxFileAge", MAX_FILE_AGE)
     jpath, fs = _fs(spark, path)
     if fs.exists(jpath) and fs.getFileStatus(jpath).isFile():
         return reader.option("pathGlobFilter", jpath.getName()).parquet(jpath.getParent().toString())
     return reader.parquet(path)
 
 
+def source_root(spark: SparkSession, source: str, root: str) -> str:
+    """Where to merge ``source``: ``root``, or for a single file a folder per version of it.
+
+    A folder of loads only gains files.  A table stored as one file is replaced
+    as a whole, which a stream that has read the old file would not notice.
+    """
+    path, fs = _fs(spark, source)
+    if fs.exists(path) and fs.getFileStatus(path).isFile():
+        status = fs.getFileStatus(path)
+        return f"{root}/file-{status.getLen()}-{status.getModificationTime()}"
+    return root
+
+
 def _run(stream: DataFrame, root: str, process, name: str, available_now: bool = True):
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{root}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -48,11 +48,10 @@ def test_prepared_scan_reads_only_needed_columns(spark, data_dir):
     assert scans and all("ReadSchema: struct<operator:string>" in line for line in scans)
 
 
-def test_conflicting_versions_shuffle_once(spark, data_dir):
-    df = jobs.conflicting_batch_versions(spark, f"{data_dir}/sf0.001")
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    # one hash exchange on batch_id, plus the final ordering
-    assert plan.count("Exchange hashpartitioning") == 1
+def test_conflicting_versions_drop_copies_before_any_shuffle(spark, data_dir):
+    lines = _plan(jobs.conflicting_batch_versions(spark, f"{data_dir}/sf0.001")).splitlines()
+    first_shuffle = max(i for i, line in enumerate(lines) if "Exchange" in line)
+    assert any("HashAggregate" in line for line in lines[first_shuffle + 1:])
 
 
 def test_downtime_copies_collapse_before_any_shuffle(spark, data_dir):
