@@ -13,17 +13,22 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lineworks import schemas
 from lineworks.operators.current import stops_of
+from lineworks.operators.facts import FACT_COLUMNS, batch_details, flavor_pairs
 from lineworks.operators.facts import batch_facts as _batch_facts
-from lineworks.operators.facts import flavor_pairs, prepare_batches as _prepare_batches
-from lineworks.plans import approx, factors, forecast, line, models, operators, products, quality
+from lineworks.operators.facts import prepare_batches as _prepare_batches
+from lineworks.plans import approx, dashboard, effectiveness, factors, forecast, line, models, operators, products
+from lineworks.plans import quality, refresh, table_rules
 from lineworks.sources.prepared import input_fingerprint, materialize, replace_table
 from lineworks.sources.tables import (
     LineTables,
     output_root,
     read_line_tables,
     run_folder,
+    scan_table,
     shared_folder,
+    stored_tables,
     table_path,
     write_and_reload,
     write_table,
@@ -33,7 +38,7 @@ from lineworks.sources.tables import (
 class LineInputs:
     """The raw tables of one folder and the frames derived from them.
 
-    With a shared folder configured, ``stops`` and ``facts`` are read from
+    With a shared folder configured, ``stops`` and ``details`` are read from
     prepared tables written once per version of the input (see
     ``sources.prepared``); without one they are derived on the fly.
     """
@@ -61,11 +66,15 @@ class LineInputs:
         return self._prepared("stops", lambda: stops_of(self.tables.downtime_wide))
 
     @cached_property
-    def facts(self) -> DataFrame:
+    def details(self) -> DataFrame:
         return self._prepared(
-            "batch_facts", lambda: _batch_facts(self.tables.batches, self.tables.downtime_wide)
+            "batch_details", lambda: batch_details(self.tables.batches, self.tables.downtime_wide)
         )
 
+    @cached_property
+    def facts(self) -> DataFrame:
+        return self.details.select(*FACT_COLUMNS)
+
     @cached_property
     def pairs(self) -> DataFrame:
         return flavor_pairs(self.tables.products)
@@ -138,24 +147,22 @@ def most_active_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def line_week_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Scorecard per plant, line and production week."""
-    t = read_line_tables(spark, folder)
-    return line.line_week_summary(t.batches, t.downtime_wide)
+    return line.line_week_summary(LineInputs(spark, folder).details)
 
 
 def changeover_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Changeovers, idle and mean gap minutes per pair of consecutive products."""
-    return line.changeover_matrix(read_line_tables(spark, folder).batches)
+    return line.changeover_matrix(LineInputs(spark, folder).details)
 
 
 def line_utilisation(spark: SparkSession, folder: str) -> DataFrame:
     """Production, downtime and run minutes per plant, line and day against the calendar day."""
-    t = read_line_tables(spark, folder)
-    return line.line_utilisation(t.batches, t.downtime_wide)
+    return line.line_utilisation(LineInputs(spark, folder).details)
 
 
 def changeover_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Idle minutes between consecutive batches per plant, line and day, by product change."""
-    return line.changeover_gaps(read_line_tables(spark, folder).batches)
+    return line.changeover_gaps(LineInputs(spark, folder).details)
 
 
 def shift_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,6 +186,14 @@ def daily_factor_downtime(spark: SparkSession, folder: str) -> DataFrame:
     return line.daily_factor_downtime(i.facts, i.stops)
 
 
+def equipment_effectiveness(spark: SparkSession, folder: str) -> DataFrame:
+    """Availability, performance and quality per line and day."""
+    output, calendar, speeds = (
+        scan_table(spark, table_path(folder, name), schema) for name, schema in schemas.OUTPUT_TABLES.items()
+    )
+    return effectiveness.equipment_effectiveness(LineInputs(spark, folder).details, output, calendar, speeds)
+
+
 # -- causes --------------------------------------------------------------------
 
 
@@ -227,6 +242,12 @@ def factor_pareto(spark: SparkSession, folder: str) -> DataFrame:
     return factors.factor_pareto(i.stops, i.tables.factors)
 
 
+def cause_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Causes that strike the same batch, and how much more often than by chance."""
+    i = LineInputs(spark, folder)
+    return factors.cause_pairs(i.facts, i.stops, i.tables.factors)
+
+
 # -- operators -----------------------------------------------------------------
 
 
@@ -279,6 +300,17 @@ def operator_efficiency(spark: SparkSession, folder: str) -> DataFrame:
     return products.operator_efficiency(i.facts, i.tables.products)
 
 
+def operator_error_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Own-error downtime per operator beside what is normal for their products and shifts."""
+    i = LineInputs(spark, folder)
+    return operators.operator_error_benchmark(i.facts, i.stops, i.tables.factors)
+
+
+def operator_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """How many batches each operator ran at once per day, and for how long."""
+    return operators.operator_overlaps(LineInputs(spark, folder).details)
+
+
 # -- products and flavors ------------------------------------------------------
 
 
@@ -366,6 +398,12 @@ def unknown_product_batches(spark: SparkSession, folder: str) -> DataFrame:
     return products.unknown_product_batches(i.facts, i.tables.products)
 
 
+def unusual_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Batches far longer than is usual for their product, each with its costliest cause."""
+    i = LineInputs(spark, folder)
+    return products.unusual_batches(i.facts, i.stops)
+
+
 # -- forecasts -----------------------------------------------------------------
 
 
@@ -406,6 +444,12 @@ def downtime_smoothed_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.downtime_smoothed_forecast(LineInputs(spark, folder).facts)
 
 
+def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Write each past day's forecast beside its actual figures; return the errors per line."""
+    days = forecast.past_forecasts(LineInputs(spark, folder).details)
+    return forecast.forecast_errors(write_and_reload(spark, days, run_folder(spark, folder, "past_forecasts")))
+
+
 # -- data quality --------------------------------------------------------------
 
 
@@ -415,8 +459,8 @@ def audit_nulls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_column_contracts(spark: SparkSession, folder: str) -> DataFrame:
-    t = read_line_tables(spark, folder)
-    return quality.check_column_contracts({"products": t.products, "factors": t.factors, "batches": t.batches})
+    """Count the key values that break their declared type, as the tables are stored."""
+    return quality.check_column_contracts(stored_tables(spark, folder))
 
 
 def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -425,10 +469,8 @@ def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_tables(spark: SparkSession, folder: str) -> DataFrame:
-    t = read_line_tables(spark, folder)
-    return quality.profile_tables(
-        {"batches": t.batches, "downtime_wide": t.downtime_wide, "products": t.products, "factors": t.factors}
-    )
+    """Type and filled values of every stored column, declared or not."""
+    return quality.profile_tables(stored_tables(spark, folder))
 
 
 def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -480,6 +522,43 @@ def workbook_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def enforce_table_rules(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Publish the rows that keep the key rules, withhold the others; return the broken keys.
+
+    The newest published and withheld tables lie under ``sound_tables`` and
+    ``withheld_rows`` of the job's output.  With ``strict``, a broken rule
+    raises ``ValueError`` before anything is published.
+    """
+    checked = table_rules.checked_rows(read_line_tables(spark, folder))
+    scratch = run_folder(spark, folder, "checked_tables")
+    checked = {name: write_and_reload(spark, df, f"{scratch}/{name}") for name, df in checked.items()}
+    broken = write_and_reload(spark, table_rules.broken_keys(checked), f"{scratch}/broken_keys")
+    if strict:
+        table_rules.require_no_broken_keys(broken)
+    for name, df in checked.items():
+        sound, withheld = table_rules.split_rows(df, name, broken)
+        replace_table(spark, sound, output_root(spark, folder, f"sound_tables/{name}"))
+        replace_table(spark, withheld, output_root(spark, folder, f"withheld_rows/{name}"))
+    return broken
+
+
+# -- published tables ----------------------------------------------------------
+
+
+def dashboard_data_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the dashboard's fact and dimension tables and return its flat table."""
+    i = LineInputs(spark, folder)
+    model = dashboard.data_model(i.facts, i.stops, i.tables.products, i.tables.factors)
+    stored = {name: replace_table(spark, df, output_root(spark, folder, f"dashboard/{name}")) for name, df in model.items()}
+    return replace_table(spark, dashboard.flat_table(**stored), output_root(spark, folder, "dashboard/flat"))
+
+
+def refresh_prepared_batches(spark: SparkSession, folder: str, rebuild: bool = False) -> DataFrame:
+    """Bring the prepared batch table up to date with the loads; return the log of runs."""
+    root = output_root(spark, folder, "refreshed_batches")
+    return refresh.refresh_prepared_batches(spark, read_line_tables(spark, folder).batches, root, rebuild)
+
+
 # -- approximate aggregates and models -----------------------------------------
 
 
@@ -542,7 +621,8 @@ def stream_factor_downtime(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_report_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Write prepared tables and all line reports; return the report manifest."""
+    """Write all line reports from the prepared tables; return the report manifest."""
     from lineworks.plans.report_run import run_line_reports
 
-    return run_line_reports(spark, read_line_tables(spark, folder), run_folder(spark, folder, "line_reports"))
+    i = LineInputs(spark, folder)
+    return run_line_reports(spark, i.facts, i.stops, i.tables, run_folder(spark, folder, "line_reports"))

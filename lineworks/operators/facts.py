@@ -64,8 +64,20 @@ def stops_per_batch_wide(downtime_rows: DataFrame, factor_columns: list[str] = F
     )
 
 
-def batch_facts(batches: DataFrame, downtime_wide: DataFrame, stops: DataFrame | None = None) -> DataFrame:
-    """One row per current batch with duration, shift, stop count and downtime.
+FACT_COLUMNS = [
+    "batch_id",
+    "production_date",
+    "product",
+    "operator",
+    "batch_minutes",
+    "shift",
+    "stop_count",
+    "downtime_minutes",
+]
+
+
+def batch_details(batches: DataFrame, downtime_wide: DataFrame, stops: DataFrame | None = None) -> DataFrame:
+    """One row per current batch: workbook and clock times beside the columns of ``batch_facts``.
 
     ``stop_count`` is 0 and ``downtime_minutes`` null for a batch without stops.
     Stops of batch numbers that have no batch row are left out.  Both sides
@@ -77,20 +89,25 @@ def batch_facts(batches: DataFrame, downtime_wide: DataFrame, stops: DataFrame |
         per_batch = stops_per_batch_wide(latest_downtime_rows(downtime_wide))
     else:
         per_batch = stops_per_batch(stops)
-    return (
-        prepare_batches(batches)
-        .join(per_batch, "batch_id", "left")
-        .select(
-            "batch_id",
-            "production_date",
-            "product",
-            "operator",
-            "batch_minutes",
-            "shift",
-            F.coalesce(F.col("stop_count"), F.lit(0)).cast("bigint").alias("stop_count"),
-            "downtime_minutes",
-        )
+    current = current_batches(batches).select(
+        *PREPARED_COLUMNS,
+        "source_file",
+        batch_minutes("start_time", "end_time").alias("batch_minutes"),
+        shift_of("start_time").alias("shift"),
     )
+    return current.join(per_batch, "batch_id", "left").withColumn(
+        "stop_count", F.coalesce(F.col("stop_count"), F.lit(0)).cast("bigint")
+    )
+
+
+def batch_facts(batches: DataFrame, downtime_wide: DataFrame, stops: DataFrame | None = None) -> DataFrame:
+    """One row per current batch with duration, shift, stop count and downtime (see ``batch_details``)."""
+    return batch_details(batches, downtime_wide, stops).select(*FACT_COLUMNS)
+
+
+def line_of(source_file: str = "source_file") -> F.Column:
+    """Plant and line of a workbook path: what comes before its second slash."""
+    return F.substring_index(source_file, "/", 2)
 
 
 def flavor_pairs(products: DataFrame) -> DataFrame:

@@ -170,6 +170,43 @@ def factor_week_trend(facts: DataFrame, stops: DataFrame, factors: DataFrame) ->
     )
 
 
+def cause_pairs(facts: DataFrame, stops: DataFrame, factors: DataFrame) -> DataFrame:
+    """Pairs of causes that strike the same batch, with their lift over chance.
+
+    A cause strikes a batch that has a stop of it, zero minutes included.  Per
+    pair: the batches that both strike, their minutes of both causes, and
+    ``lift``, that number against the one expected if the causes were
+    independent over all current batches.  Stops of unknown batches are left out.
+
+    Stops are first reduced to one row per batch and cause, so a batch's pairs
+    come from a list as short as the list of causes.
+    """
+    struck = (
+        stops.join(facts.where("stop_count > 0").select("batch_id"), "batch_id", "left_semi")
+        .groupBy("batch_id", "factor_id")
+        .agg(F.sum("downtime_minutes").alias("minutes"))
+    )
+    together = struck.groupBy("batch_id").agg(F.collect_list(F.struct("factor_id", "minutes")).alias("causes"))
+    pairs = (
+        together.select("causes", F.explode("causes").alias("a"))
+        .select("a", F.explode(F.filter("causes", lambda b: b["factor_id"] > F.col("a.factor_id"))).alias("b"))
+        .groupBy(F.col("a.factor_id").alias("factor_a"), F.col("b.factor_id").alias("factor_b"))
+        .agg(
+            F.count(F.lit(1)).alias("batch_count"),
+            F.sum(F.col("a.minutes") + F.col("b.minutes")).alias("downtime_minutes"),
+        )
+    )
+    single = struck.groupBy("factor_id").agg(F.count(F.lit(1)).alias("struck"))
+    causes = single.join(factors.select("factor_id", "description").distinct(), "factor_id", "left")
+    for side in ("a", "b"):
+        pairs = pairs.join(causes.toDF(f"factor_{side}", f"struck_{side}", f"description_{side}"), f"factor_{side}")
+    total = facts.agg(F.count(F.lit(1)).alias("batches"))  # one row
+    lift = F.col("batch_count") * F.col("batches") / (F.col("struck_a").cast("double") * F.col("struck_b"))
+    return pairs.join(total).select(
+        "factor_a", "factor_b", "description_a", "description_b", "batch_count", "downtime_minutes", lift.alias("lift")
+    )
+
+
 # -- reference SQL -------------------------------------------------------------
 # DuckDB SQL over the raw tables (registered as views under their names) that
 # states what each query of this module returns; tests compare the Spark
@@ -243,3 +280,16 @@ FACTOR_PARETO_SQL = f"""{BASE}, t AS (
                CASE WHEN total <> 0 THEN downtime_minutes / total END AS share,
                CASE WHEN total <> 0 THEN sum(downtime_minutes) OVER (ORDER BY factor_rank) / total END AS cumulative_share
         FROM r"""
+
+CAUSE_PAIRS_SQL = f"""{BASE},
+        hit AS (SELECT batch_id, factor_id, sum(downtime_minutes) AS m FROM stops
+                WHERE batch_id IN (SELECT batch_id FROM cur) GROUP BY 1, 2),
+        n AS (SELECT factor_id, count(*) AS n FROM hit GROUP BY 1)
+        SELECT a.factor_id AS factor_a, b.factor_id AS factor_b,
+               (SELECT any_value(description) FROM factors f WHERE f.factor_id = a.factor_id) AS description_a,
+               (SELECT any_value(description) FROM factors f WHERE f.factor_id = b.factor_id) AS description_b,
+               count(*) AS batch_count, sum(a.m + b.m) AS downtime_minutes,
+               count(*) * (SELECT count(*) FROM cur)::DOUBLE / (any_value(na.n) * any_value(nb.n)) AS lift
+        FROM hit a JOIN hit b ON a.batch_id = b.batch_id AND a.factor_id < b.factor_id
+             JOIN n na ON na.factor_id = a.factor_id JOIN n nb ON nb.factor_id = b.factor_id
+        GROUP BY a.factor_id, b.factor_id"""

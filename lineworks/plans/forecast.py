@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lineworks.operators.facts import once_per_stop
+from lineworks.operators.facts import line_of, once_per_stop
 from lineworks.operators.ranking import top_rows
 from lineworks.plans.sql_fragments import BASE, ranked_top
 
@@ -173,6 +173,37 @@ def _smooth(idx: DataFrame, alpha: float) -> DataFrame:
     )
 
 
+def past_forecasts(details: DataFrame) -> DataFrame:
+    """Per line, measure and production day: the actual figure and what was forecast for it.
+
+    Measures are 'batches', 'stops' and 'downtime_minutes'.  ``forecast`` is the
+    mean of the line's earlier days and ``naive_forecast`` the figure of the day
+    before; a line's first day has neither.  Windows hold one row per day.
+    """
+    daily = (
+        details.where("production_date is not null")
+        .groupBy(line_of().alias("line"), "production_date")
+        .agg(
+            F.count(F.lit(1)).cast("double").alias("batches"),
+            F.sum("stop_count").cast("double").alias("stops"),
+            F.coalesce(F.sum("downtime_minutes"), F.lit(0.0)).alias("downtime_minutes"),
+        )
+        .unpivot(["line", "production_date"], ["batches", "stops", "downtime_minutes"], "measure", "actual")
+    )
+    by_day = Window.partitionBy("line", "measure").orderBy("production_date")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    return daily.withColumn("forecast", F.avg("actual").over(earlier)).withColumn("naive_forecast", F.lag("actual").over(by_day))
+
+
+def forecast_errors(days: DataFrame) -> DataFrame:
+    """Mean absolute error of both forecasts per line and measure (see ``past_forecasts``)."""
+    return days.where("forecast is not null").groupBy("line", "measure").agg(
+        F.count(F.lit(1)).alias("forecast_days"),
+        F.avg(F.abs(F.col("forecast") - F.col("actual"))).alias("mean_absolute_error"),
+        F.avg(F.abs(F.col("naive_forecast") - F.col("actual"))).alias("naive_absolute_error"),
+    )
+
+
 # -- reference SQL -------------------------------------------------------------
 # DuckDB SQL over the raw tables (registered as views under their names) that
 # states what each query of this module returns; tests compare the Spark
@@ -228,3 +259,19 @@ NEXT_DAY_FORECAST_SQL = (
                (SELECT CAST(round_even(avg(c), 0) AS BIGINT) FROM pb) AS predicted_stops,
                (SELECT description FROM tc) AS top_cause"""
 )
+
+FORECAST_BACKTEST_SQL = f"""{BASE},
+        b AS (SELECT regexp_extract(source_file, '^[^/]*(/[^/]*)?') AS line, production_date, batch_id
+              FROM cur WHERE production_date IS NOT NULL),
+        s AS (SELECT batch_id, count(*) AS n, sum(downtime_minutes) AS m FROM stops GROUP BY 1),
+        d AS (SELECT line, production_date, count(*) AS b, coalesce(sum(n), 0) AS s, coalesce(sum(m), 0) AS m
+              FROM b LEFT JOIN s USING (batch_id) GROUP BY 1, 2),
+        x AS (SELECT line, production_date, 'batches' AS measure, b::DOUBLE AS v FROM d
+              UNION ALL SELECT line, production_date, 'stops', s::DOUBLE FROM d
+              UNION ALL SELECT line, production_date, 'downtime_minutes', m::DOUBLE FROM d),
+        f AS (SELECT a.line, a.measure, a.production_date, any_value(a.v) AS v, avg(e.v) AS mean, arg_max(e.v, e.production_date) AS last
+              FROM x a JOIN x e ON e.line = a.line AND e.measure = a.measure AND e.production_date < a.production_date
+              GROUP BY 1, 2, 3)
+        SELECT line, measure, count(*) AS forecast_days, avg(abs(mean - v)) AS mean_absolute_error,
+               avg(abs(last - v)) AS naive_absolute_error
+        FROM f GROUP BY line, measure"""

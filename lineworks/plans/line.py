@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from lineworks.functions.clock import MINUTES_PER_DAY, batch_minutes, clock_seconds, elapsed_minutes, half_day_of
 from lineworks.functions.text import percent_text
-from lineworks.operators.current import current_batches, latest_downtime_rows
-from lineworks.operators.facts import once_per_stop, stops_per_batch_wide
+from lineworks.operators.current import current_batches
+from lineworks.operators.facts import once_per_stop
 from lineworks.operators.ranking import sort_desc, top_rows
 from lineworks.plans.sql_fragments import (
     BASE,
@@ -136,7 +136,7 @@ def _scorecard(facts: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def line_week_summary(batches: DataFrame, downtime_wide: DataFrame) -> DataFrame:
+def line_week_summary(details: DataFrame) -> DataFrame:
     """Scorecard per plant, line and production week, with a compact percentage.
 
     A workbook lies at ``<plant>/<line>/<week>.xlsx``; the current load of a
@@ -148,22 +148,16 @@ def line_week_summary(batches: DataFrame, downtime_wide: DataFrame) -> DataFrame
     unknown batches are left out.
     """
     parts = F.split("source_file", "/")
-    located = current_batches(batches).select(
-        "batch_id",
+    located = details.select(
         F.try_element_at(parts, F.lit(-3)).alias("plant"),
         F.try_element_at(parts, F.lit(-2)).alias("line"),
         F.date_trunc("week", "production_date").cast("date").alias("week_start"),
-        batch_minutes("start_time", "end_time").alias("batch_minutes"),
+        "batch_minutes",
+        "downtime_minutes",
+        "stop_count",
     )
-    # both sides leave their current-version windows partitioned on batch_id
-    per_batch = stops_per_batch_wide(latest_downtime_rows(downtime_wide))
     keys = ["plant", "line", "week_start"]
-    weekly = _scorecard(
-        located.join(per_batch, "batch_id", "left").withColumn(
-            "stop_count", F.coalesce(F.col("stop_count"), F.lit(0))
-        ),
-        keys,
-    )
+    weekly = _scorecard(located, keys)
     return weekly.select(
         *keys,
         "batch_count",
@@ -174,7 +168,7 @@ def line_week_summary(batches: DataFrame, downtime_wide: DataFrame) -> DataFrame
     ).orderBy(*[F.col(k).asc_nulls_first() for k in keys])
 
 
-def line_utilisation(batches: DataFrame, downtime_wide: DataFrame) -> DataFrame:
+def line_utilisation(details: DataFrame) -> DataFrame:
     """Production and downtime per plant, line and day against the calendar day.
 
     The tables hold no shift calendar, so the day's 1440 minutes stand in for
@@ -187,26 +181,16 @@ def line_utilisation(batches: DataFrame, downtime_wide: DataFrame) -> DataFrame:
     counts once with all of its stops.
     """
     parts = F.split("source_file", "/")
-    located = (
-        current_batches(batches)
-        .where(F.col("production_date").isNotNull())
-        .select(
-            "batch_id",
-            F.try_element_at(parts, F.lit(-3)).alias("plant"),
-            F.try_element_at(parts, F.lit(-2)).alias("line"),
-            "production_date",
-            batch_minutes("start_time", "end_time").alias("batch_minutes"),
-        )
+    located = details.where(F.col("production_date").isNotNull()).select(
+        F.try_element_at(parts, F.lit(-3)).alias("plant"),
+        F.try_element_at(parts, F.lit(-2)).alias("line"),
+        "production_date",
+        "batch_minutes",
+        "downtime_minutes",
+        "stop_count",
     )
-    # both sides leave their current-version windows partitioned on batch_id
-    per_batch = stops_per_batch_wide(latest_downtime_rows(downtime_wide))
     keys = ["plant", "line", "production_date"]
-    daily = _scorecard(
-        located.join(per_batch, "batch_id", "left").withColumn(
-            "stop_count", F.coalesce(F.col("stop_count"), F.lit(0))
-        ),
-        keys,
-    )
+    daily = _scorecard(located, keys)
     run = F.coalesce(F.col("production_minutes"), F.lit(0)) - F.col("downtime_minutes")
     return daily.select(
         *keys,
@@ -220,7 +204,7 @@ def line_utilisation(batches: DataFrame, downtime_wide: DataFrame) -> DataFrame:
     ).orderBy(*[F.col(k).asc_nulls_first() for k in keys])
 
 
-def changeover_links(batches: DataFrame) -> DataFrame:
+def changeover_links(details: DataFrame) -> DataFrame:
     """One row per changeover: a batch and the batch before it on its line and day.
 
     Batches of one plant, line (from the workbook path of the current load,
@@ -245,8 +229,7 @@ def changeover_links(batches: DataFrame) -> DataFrame:
     parts = F.split("source_file", "/")
     day = ["line_key", "production_date"]
     placed = (
-        current_batches(batches)
-        .select(
+        details.select(
             F.struct(
                 F.try_element_at(parts, F.lit(-3)).alias("plant"),
                 F.try_element_at(parts, F.lit(-2)).alias("line"),
@@ -255,7 +238,7 @@ def changeover_links(batches: DataFrame) -> DataFrame:
             "batch_id",
             "product",
             clock_seconds("start_time").alias("start_second"),
-            batch_minutes("start_time", "end_time").alias("batch_minutes"),
+            "batch_minutes",
         )
         .where(
             F.col("production_date").isNotNull()
@@ -300,7 +283,7 @@ def _gap_figures() -> list[F.Column]:
     ]
 
 
-def changeover_gaps(batches: DataFrame) -> DataFrame:
+def changeover_gaps(details: DataFrame) -> DataFrame:
     """Idle minutes between consecutive batches of a line on a production day.
 
     Per plant, line and day, split by whether the product changed: the
@@ -309,7 +292,7 @@ def changeover_gaps(batches: DataFrame) -> DataFrame:
     """
     keys = ["plant", "line", "production_date", "product_changed"]
     return (
-        changeover_links(batches)
+        changeover_links(details)
         .withColumn("product_changed", ~F.col("to_product").eqNullSafe(F.col("from_product")))
         .groupBy(*keys)
         .agg(*_gap_figures())
@@ -317,7 +300,7 @@ def changeover_gaps(batches: DataFrame) -> DataFrame:
     )
 
 
-def changeover_matrix(batches: DataFrame) -> DataFrame:
+def changeover_matrix(details: DataFrame) -> DataFrame:
     """Changeovers per pair of consecutive products, over all lines and days.
 
     Per from-product and to-product (a null product is its own value): the
@@ -328,12 +311,13 @@ def changeover_matrix(batches: DataFrame) -> DataFrame:
     """
     keys = ["from_product", "to_product"]
     return (
-        changeover_links(batches)
+        changeover_links(details)
         .groupBy(*keys)
         .agg(*_gap_figures(), F.avg("gap_minutes").alias("mean_gap_minutes"))
         .orderBy(*[F.col(k).asc_nulls_first() for k in keys])
     )
 
+
 def shift_summary(facts: DataFrame) -> DataFrame:
     """Per shift: batches, production minutes, downtime minutes and stops."""
     return _scorecard(facts, ["shift"]).orderBy("shift")

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lineworks.functions.clock import clock_seconds
 from lineworks.functions.text import percent_text
 from lineworks.operators.ranking import sort_desc, top_rows
-from lineworks.plans.sql_fragments import BASE, compact_pct, ranked_top
+from lineworks.plans.sql_fragments import BASE, CURRENT, END_SECONDS, START_SECONDS, compact_pct, ranked_top
 
 
 def _minutes_sum(c) -> F.Column:
@@ -191,6 +192,76 @@ def operator_week_trend(facts: DataFrame) -> DataFrame:
     )
 
 
+def operator_error_benchmark(facts: DataFrame, stops: DataFrame, factors: DataFrame) -> DataFrame:
+    """Each operator's own-error minutes beside those normal for their work.
+
+    Normal for a batch is the mean own-error time of all batches with its
+    product and shift (a null product is one of its own); ``expected_minutes``
+    adds that up over the operator's batches, and ``error_ratio`` compares the
+    two.  Batches are reduced to operator, product and shift first, so a hot
+    product is small by the time its mean is joined.
+    """
+    own_error = factors.where("operator_error = 'Yes'").select("factor_id").distinct()
+    minutes = stops.join(own_error, "factor_id", "left_semi").groupBy("batch_id").agg(
+        F.sum("downtime_minutes").alias("error_minutes")
+    )
+    work = (
+        facts.join(minutes, "batch_id", "left")
+        .groupBy("operator", F.struct("product", "shift").alias("kind"))
+        .agg(F.count(F.lit(1)).alias("batch_count"), F.coalesce(F.sum("error_minutes"), F.lit(0.0)).alias("error_minutes"))
+    )
+    normal = work.groupBy("kind").agg((F.sum("error_minutes") / F.sum("batch_count")).alias("normal_minutes"))
+    return (
+        work.where("operator is not null")
+        .join(normal, "kind")
+        .groupBy("operator")
+        .agg(
+            F.sum("batch_count").alias("batch_count"),
+            F.sum("error_minutes").alias("error_minutes"),
+            F.sum(F.col("batch_count") * F.col("normal_minutes")).alias("expected_minutes"),
+        )
+        .withColumn("error_ratio", F.when(F.col("expected_minutes") != 0, F.col("error_minutes") / F.col("expected_minutes")))
+    )
+
+
+def operator_overlaps(details: DataFrame) -> DataFrame:
+    """Per operator and day: batches, the most run at once, and minutes with one or several running.
+
+    A batch runs from its start up to its end, the next day if that is earlier.
+    Batches without operator, day or readable times are left out.  Starts and
+    ends are added up per second first, so a window holds no more rows than two
+    days have seconds, however many batches one operator logged.
+    """
+    start, end = clock_seconds("start_time"), clock_seconds("end_time")
+    day = ["operator", "production_date"]
+    runs = details.select(*day, start.alias("start"), (end + F.when(end < start, 86_400).otherwise(0)).alias("end")).dropna()
+    changes = (
+        runs.select(*day, F.inline(F.array(
+            F.struct(F.col("start").alias("second"), F.lit(1).alias("change"), F.lit(1).alias("started")),
+            F.struct(F.col("end").alias("second"), F.lit(-1).alias("change"), F.lit(0).alias("started")),
+        )))
+        .groupBy(*day, "second")
+        .agg(F.sum("change").alias("change"), F.sum("started").alias("started"))
+    )
+    in_order = Window.partitionBy(*day).orderBy("second")
+    spans = changes.select(
+        *day,
+        "started",
+        F.sum("change").over(in_order).alias("running"),
+        (F.lead("second").over(in_order) - F.col("second")).alias("seconds"),
+    )
+
+    def minutes(least: int) -> F.Column:
+        return F.coalesce(F.sum(F.when(F.col("running") >= least, F.col("seconds"))), F.lit(0)) / 60.0
+
+    return spans.groupBy(*day).agg(
+        F.sum("started").alias("batch_count"),
+        F.max("running").alias("peak_batches"),
+        minutes(1).cast("double").alias("busy_minutes"),
+        minutes(2).cast("double").alias("overlap_minutes"),
+    )
+
+
 # -- reference SQL -------------------------------------------------------------
 # DuckDB SQL over the raw tables (registered as views under their names) that
 # states what each query of this module returns; tests compare the Spark
@@ -254,3 +325,28 @@ OPERATOR_ERROR_SUMMARY_SQL = f"""{BASE}, t AS (
                    count(CASE WHEN f.operator_error = 'Yes' THEN 1 END) AS error_stop_count
             FROM stops s JOIN prep b USING (batch_id) LEFT JOIN factors f ON f.factor_id = s.factor_id GROUP BY 1)
         SELECT *, CASE WHEN downtime_minutes <> 0 THEN error_minutes / downtime_minutes END AS error_share FROM t"""
+
+OPERATOR_ERROR_BENCHMARK_SQL = f"""{BASE},
+        e AS (SELECT p.operator, p.product, p.shift, coalesce((
+                  SELECT sum(s.downtime_minutes) FROM stops s WHERE s.batch_id = p.batch_id
+                  AND s.factor_id IN (SELECT factor_id FROM factors WHERE operator_error = 'Yes')), 0) AS minutes
+              FROM prep p),
+        x AS (SELECT operator, minutes, avg(minutes) OVER (PARTITION BY product, shift) AS expected FROM e)
+        SELECT operator, count(*) AS batch_count, sum(minutes) AS error_minutes, sum(expected) AS expected_minutes,
+               sum(minutes) / nullif(sum(expected), 0) AS error_ratio
+        FROM x WHERE operator IS NOT NULL GROUP BY operator"""
+
+OPERATOR_OVERLAPS_SQL = f"""WITH {CURRENT},
+        r AS (SELECT batch_id, operator, production_date, {START_SECONDS} AS s,
+                     {END_SECONDS} + CASE WHEN {END_SECONDS} < {START_SECONDS} THEN 86400 ELSE 0 END AS e
+              FROM cur WHERE operator IS NOT NULL AND production_date IS NOT NULL AND s IS NOT NULL AND e IS NOT NULL),
+        t AS (SELECT operator, production_date, s AS moment FROM r UNION SELECT operator, production_date, e FROM r),
+        g AS (SELECT *, lead(moment) OVER (PARTITION BY operator, production_date ORDER BY moment) - moment AS len FROM t),
+        c AS (SELECT g.operator, g.production_date, g.moment, any_value(g.len) AS len, count(r.batch_id) AS running
+              FROM g LEFT JOIN r ON r.operator = g.operator AND r.production_date = g.production_date AND r.s <= g.moment AND g.moment < r.e
+              GROUP BY 1, 2, 3)
+        SELECT operator, production_date,
+               (SELECT count(*) FROM r WHERE r.operator = c.operator AND r.production_date = c.production_date) AS batch_count,
+               max(running) AS peak_batches, coalesce(sum(len) FILTER (running >= 1), 0) / 60.0 AS busy_minutes,
+               coalesce(sum(len) FILTER (running >= 2), 0) / 60.0 AS overlap_minutes
+        FROM c GROUP BY operator, production_date"""

@@ -213,6 +213,34 @@ def product_efficiency(facts: DataFrame, products: DataFrame) -> DataFrame:
     return _efficiency_summary(efficiency_rows(facts, products), "product")
 
 
+def unusual_batches(facts: DataFrame, stops: DataFrame) -> DataFrame:
+    """Batches far longer than is usual for their product, with the cause that cost them most.
+
+    The limit is the product's upper quartile plus one and a half times the
+    distance between its quartiles.  Quartiles are exact: Spark counts equal
+    durations, of which there are at most two days' minutes, so a hot product
+    stays small.  Of causes with equal minutes the smallest id is named; both
+    cause columns are null for a batch without stops.
+    """
+    timed = facts.where("product is not null and batch_minutes is not null")
+    quartiles = timed.groupBy("product").agg(F.percentile("batch_minutes", F.array(*map(F.lit, (0.25, 0.5, 0.75)))).alias("q"))
+    limits = quartiles.select(
+        "product", F.col("q")[1].alias("usual_minutes"), (F.col("q")[2] + 1.5 * (F.col("q")[2] - F.col("q")[0])).alias("limit_minutes")
+    )
+    unusual = timed.join(limits, "product").where("batch_minutes > limit_minutes")
+    costliest = (
+        stops.join(unusual.select("batch_id"), "batch_id", "left_semi")
+        .groupBy("batch_id", "factor_id")
+        .agg(F.sum("downtime_minutes").alias("minutes"))
+        .groupBy("batch_id")
+        .agg(F.max(F.struct("minutes", (-F.col("factor_id")).alias("id"))).alias("top"))
+        .select("batch_id", (-F.col("top.id")).alias("factor_id"), F.col("top.minutes").alias("factor_minutes"))
+    )
+    return unusual.join(costliest, "batch_id", "left").select(
+        "batch_id", "product", "operator", "batch_minutes", "usual_minutes", "limit_minutes", "factor_id", "factor_minutes"
+    )
+
+
 # -- reference SQL -------------------------------------------------------------
 # DuckDB SQL over the raw tables (registered as views under their names) that
 # states what each query of this module returns; tests compare the Spark
@@ -332,3 +360,13 @@ MOST_PRODUCED_FLAVOR_SQL = (
 UNKNOWN_PRODUCT_BATCHES_SQL = f"""{BASE}
         SELECT product, count(*) AS batch_count FROM prep b
         WHERE NOT EXISTS (SELECT 1 FROM products p WHERE p.product = b.product) GROUP BY 1"""
+
+UNUSUAL_BATCHES_SQL = f"""{BASE},
+        q AS (SELECT product, quantile_cont(batch_minutes, 0.5) AS usual_minutes,
+                     quantile_cont(batch_minutes, 0.75) * 2.5 - quantile_cont(batch_minutes, 0.25) * 1.5 AS limit_minutes
+              FROM prep WHERE product IS NOT NULL AND batch_minutes IS NOT NULL GROUP BY product),
+        c AS (SELECT batch_id, factor_id, sum(downtime_minutes) AS factor_minutes FROM stops GROUP BY 1, 2
+              QUALIFY row_number() OVER (PARTITION BY batch_id ORDER BY sum(downtime_minutes) DESC, factor_id) = 1)
+        SELECT p.batch_id, p.product, p.operator, p.batch_minutes, q.usual_minutes, q.limit_minutes, c.factor_id, c.factor_minutes
+        FROM prep p JOIN q ON q.product = p.product LEFT JOIN c ON c.batch_id = p.batch_id
+        WHERE p.batch_minutes > q.limit_minutes"""

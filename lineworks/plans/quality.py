@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lineworks import schemas
 from lineworks.functions.clock import batch_minutes, is_clock_text, utc_date
-from lineworks.operators.current import current_batches, unpivot_stops
+from lineworks.operators.current import current_batches
 from lineworks.plans.sql_fragments import BASE, BATCH_MINUTES, CLOCK_PATTERN, FACTOR_COLUMNS
 
 # Longest product code the product sheet accepts.
@@ -51,11 +52,12 @@ def audit_nulls(batches: DataFrame, downtime_wide: DataFrame, factors: DataFrame
     every filled cell of every downtime row; the sheets on all their columns.
     """
     checked_batches = batches.select("operator", "batch_id", batch_minutes("start_time", "end_time").alias("batch_minutes"))
-    all_cells = unpivot_stops(downtime_wide)
+    # a stop is a filled cell, so only its batch_id can be missing
+    with_stops = downtime_wide.where(F.coalesce(*[F.col(c) for c in schemas.FACTOR_COLUMNS]).isNotNull())
     return null_audit(
         {
             "batches": (checked_batches, ["operator", "batch_id", "batch_minutes"]),
-            "stops": (all_cells, ["batch_id", "factor_id", "downtime_minutes"]),
+            "stops": (with_stops, ["batch_id"]),
             "factors": (factors, factors.columns),
             "products": (products, products.columns),
         }

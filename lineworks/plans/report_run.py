@@ -1,11 +1,8 @@
 """Run the full set of line reports and write each to its own folder.
 
-The stops table and ``batch_facts`` are written once and read back, so every
-report starts from stored tables instead of re-deriving current versions from
-the raw loads; this also cuts the lineage a lost executor would have to replay.
-Once those exist every report is a small job over them, so reports are
-submitted from a few driver threads at once and share the executors instead
-of waiting for one another.
+Reports start from the prepared stops and batch tables, so each is a small job
+and a lost executor costs little.  They are submitted from a few driver threads
+at once and share the executors instead of waiting for one another.
 """
 
 from __future__ import annotations
@@ -16,10 +13,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineworks.operators.current import stops_of
-from lineworks.operators.facts import batch_facts, flavor_pairs
+from lineworks.operators.facts import flavor_pairs
 from lineworks.plans import factors, forecast, line, operators, products
-from lineworks.sources.tables import LineTables, write_and_reload, write_table
+from lineworks.sources.tables import LineTables, write_table
 
 
 def line_reports(facts: DataFrame, stops: DataFrame, tables: LineTables) -> dict[str, Callable[[], DataFrame]]:
@@ -46,15 +42,16 @@ def line_reports(facts: DataFrame, stops: DataFrame, tables: LineTables) -> dict
     }
 
 
-def run_line_reports(spark: SparkSession, tables: LineTables, root: str, concurrent_reports: int = 8) -> DataFrame:
-    """Write prepared tables and every report under ``root``; return a manifest.
+def run_line_reports(
+    spark: SparkSession, facts: DataFrame, stops: DataFrame, tables: LineTables, root: str, concurrent_reports: int = 8
+) -> DataFrame:
+    """Write every report under ``root``; return a manifest.
 
-    The manifest has one row per report: report, path and row_count (counted
-    from the written table).  ``concurrent_reports`` reports are written at a
-    time.
+    ``facts`` and ``stops`` are the prepared tables, best read from storage
+    because every report scans them.  The manifest has one row per report:
+    report, path and row_count (counted from the written table).
+    ``concurrent_reports`` reports are written at a time.
     """
-    stops = write_and_reload(spark, stops_of(tables.downtime_wide), f"{root}/prepared/stops")
-    facts = write_and_reload(spark, batch_facts(tables.batches, tables.downtime_wide, stops), f"{root}/prepared/batch_facts")
     reports = line_reports(facts, stops, tables)
     paths = {name: f"{root}/reports/{name}" for name in reports}
     with ThreadPoolExecutor(max_workers=max(1, concurrent_reports)) as pool:

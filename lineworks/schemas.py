@@ -64,3 +64,29 @@ LINE_TABLES = {
     "products": PRODUCTS,
     "factors": FACTORS,
 }
+
+BATCH_OUTPUT = StructType(
+    [
+        StructField("batch_id", LongType()),
+        StructField("good_units", LongType()),
+        StructField("rejected_units", LongType()),
+    ]
+)
+
+LINE_CALENDAR = StructType(
+    [
+        StructField("plan_id", LongType()),
+        StructField("line", StringType()),
+        StructField("production_date", DateType()),
+        StructField("scheduled_minutes", IntegerType()),
+    ]
+)
+
+PRODUCT_SPEEDS = StructType([StructField("product", StringType()), StructField("units_per_minute", DoubleType())])
+
+# Bottle counts, scheduled time and rated speeds, kept beside the workbooks' tables.
+OUTPUT_TABLES = {
+    "batch_output": BATCH_OUTPUT,
+    "line_calendar": LINE_CALENDAR,
+    "product_speeds": PRODUCT_SPEEDS,
+}

@@ -1,7 +1,7 @@
 """Prepared tables written once per version of the input and reused.
 
 Deriving current versions and stops from the raw loads costs a shuffle of the
-largest tables.  Reports therefore read ``stops`` and ``batch_facts`` from
+largest tables.  Reports therefore read ``stops`` and ``batch_details`` from
 the shared folder, written the first time they are needed for a given input.
 The folder name carries a fingerprint of the input files (path, size and
 modification time) and of the derivation, so changed inputs or rules get fresh
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lineworks.streaming.snapshots import committed_versions, read_version, write_version
 
 # Raise this when the rules that derive prepared tables change.
-DERIVATION = 2
+DERIVATION = 3
 
 FILE_STATUS = re.compile(r"path=(.*?); isDirectory=(true|false);(?: length=(\d+);)?.*?modification_time=(\d+)")
 

@@ -56,6 +56,11 @@ def read_line_tables(spark: SparkSession, folder: str) -> LineTables:
     )
 
 
+def stored_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The line tables with the columns and types they are stored with, for checks."""
+    return {name: scan_table(spark, table_path(folder, name)) for name in schemas.LINE_TABLES}
+
+
 def output_root(spark: SparkSession, folder: str, job: str) -> str:
     """Shared output folder for a job run over the tables in ``folder``.
 

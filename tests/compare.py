@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import os
 
 import duckdb
 
-from lineworks.schemas import LINE_TABLES
+from lineworks.schemas import LINE_TABLES, OUTPUT_TABLES
 
 FLOAT_TOLERANCE = 1e-6
 
@@ -16,8 +17,9 @@ FLOAT_TOLERANCE = 1e-6
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in LINE_TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    for name in [*LINE_TABLES, *OUTPUT_TABLES]:
+        if os.path.exists(f"{folder}/{name}.parquet"):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()

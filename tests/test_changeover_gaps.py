@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 
 from lineworks import schemas
+from lineworks.operators.facts import batch_details
 from lineworks.plans.line import changeover_gaps, changeover_matrix
 
 T1 = dt.datetime(2024, 1, 8, 6, 0)
@@ -13,6 +14,10 @@ DAY = dt.date(2024, 1, 3)
 L1 = "p1/l1/2024-W01.xlsx"
 
 
+def _details(batches):
+    return batch_details(batches, batches.sparkSession.createDataFrame([], schemas.DOWNTIME_WIDE))
+
+
 def _rows(df):
     # the query orders its rows by plant, line, day and product change, nulls first
     return [tuple(r) for r in df.collect()]
@@ -46,7 +51,7 @@ def test_changeover_gaps_on_odd_rows(spark):
         ],
         schemas.BATCHES,
     )
-    got = _rows(changeover_gaps(batches))
+    got = _rows(changeover_gaps(_details(batches)))
     # line l1 order: 1 (06:00-07:00), 2 (07:10-08:30), 4, 5 (09:00:10), 3 (09:00:40), 6, 7, 8
     # gaps: 2: 10; 4: 30 changed; 5: 540-560=-20; 3: 540-550=-10; 6: 565-570=-5 changed;
     #       7: 1380-600=780; 8: 1430-(1380+90)=-40 changed
@@ -93,7 +98,7 @@ def _crowded_rows():
 
 def test_changeover_gaps_match_brute_force_on_crowded_minutes(spark):
     rows, made = _crowded_rows()
-    got = _rows(changeover_gaps(spark.createDataFrame(rows, schemas.BATCHES)))
+    got = _rows(changeover_gaps(_details(spark.createDataFrame(rows, schemas.BATCHES))))
     assert got == _brute_force(made)
 
 
@@ -115,7 +120,7 @@ def test_changeover_matrix_matches_brute_force(spark):
         (r.from_product, r.to_product): (
             r.changeovers, r.idle_minutes, r.longest_gap_minutes, r.overlaps, r.mean_gap_minutes
         )
-        for r in changeover_matrix(spark.createDataFrame(rows, schemas.BATCHES)).collect()
+        for r in changeover_matrix(_details(spark.createDataFrame(rows, schemas.BATCHES))).collect()
     }
     assert got.keys() == want.keys()
     for k, v in want.items():

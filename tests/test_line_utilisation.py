@@ -3,6 +3,7 @@
 import datetime as dt
 
 from lineworks import schemas
+from lineworks.operators.facts import batch_details
 from lineworks.plans.line import line_utilisation
 
 T1 = dt.datetime(2024, 1, 8, 6, 0)
@@ -44,7 +45,7 @@ def test_line_utilisation_counts_current_batches_against_the_day(spark):
         ],
         schemas.DOWNTIME_WIDE,
     )
-    got = [tuple(r) for r in line_utilisation(batches, downtime).collect()]
+    got = [tuple(r) for r in line_utilisation(batch_details(batches, downtime)).collect()]
     assert got == [
         (None, None, DAY, 1, 30, 0.0, 0, 30.0, 30 / 1440, 30 / 1440),
         ("p1", "l1", DAY, 3, 360, 32.5, 3, 327.5, 360 / 1440, 327.5 / 1440),

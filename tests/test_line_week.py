@@ -3,6 +3,7 @@
 import datetime as dt
 
 from lineworks import schemas
+from lineworks.operators.facts import batch_details
 from lineworks.plans.line import line_week_summary
 
 T1 = dt.datetime(2024, 1, 8, 6, 0)
@@ -45,7 +46,7 @@ def test_line_week_summary_follows_current_loads(spark):
         ],
         schemas.DOWNTIME_WIDE,
     )
-    got = [tuple(r) for r in line_week_summary(batches, downtime).collect()]
+    got = [tuple(r) for r in line_week_summary(batch_details(batches, downtime)).collect()]
     assert got == [
         (None, None, MONDAY2, 1, 60, 0.0, 1, "0.00%"),
         ("p1", "l1", None, 1, 30, 0.0, 0, "0.00%"),

@@ -7,11 +7,24 @@ import pytest
 
 from lineworks import jobs
 from lineworks.operators import current, facts
-from lineworks.plans import factors, forecast, line, operators, products, quality
+from lineworks.plans import (
+    dashboard,
+    effectiveness,
+    factors,
+    forecast,
+    line,
+    operators,
+    products,
+    quality,
+    refresh,
+    table_rules,
+)
 from tests.compare import compare, duckdb_rows
 
 FOLDERS = ["sf0.01", "odd"]
-SQL_MODULES = [current, facts, factors, forecast, line, operators, products, quality]
+SQL_MODULES = [
+    current, dashboard, effectiveness, facts, factors, forecast, line, operators, products, quality, refresh, table_rules,
+]
 REFERENCE_SQL = {
     name.removesuffix("_SQL").lower(): getattr(module, name)
     for module in SQL_MODULES

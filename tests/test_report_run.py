@@ -9,8 +9,9 @@ from tests.compare import compare
 
 def test_report_run_matches_direct_reports(spark, data_dir, tmp_path):
     tables = read_line_tables(spark, f"{data_dir}/odd")
-    manifest = {r["report"]: r for r in run_line_reports(spark, tables, str(tmp_path / "run")).collect()}
-    direct = line_reports(batch_facts(tables.batches, tables.downtime_wide), stops_of(tables.downtime_wide), tables)
+    prepared = batch_facts(tables.batches, tables.downtime_wide), stops_of(tables.downtime_wide)
+    manifest = {r["report"]: r for r in run_line_reports(spark, *prepared, tables, str(tmp_path / "run")).collect()}
+    direct = line_reports(*prepared, tables)
     assert set(manifest) == set(direct)
     for name, build in direct.items():
         expected = build()
