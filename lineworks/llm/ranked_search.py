@@ -8,17 +8,20 @@ far, only those documents go on whose score plus the block maxima of the words s
 to come can pass that score.  So the
 result is that of scoring every document in full.
 
-Word frequencies and the mean length are those of all documents.  Queries stream
-past each shard's index, so their number is not bounded by memory, and each shard
-sends its own best ``k`` to the merge.
+Word frequencies and the mean length are those of all documents.  Every query has to
+meet every shard, so queries travel in compressed blocks that hold each of their
+words once.  Blocks stream past a shard's index, so the number of queries is not
+bounded by memory, and each shard sends its own best ``k`` to the merge.
 
 Defined results for odd rows: a null text or one without words matches nothing and,
 as a query, finds nothing; equal scores are ordered by id; rows with equal ids are
-separate documents; rows with a null id are not searched.
+separate documents; rows with a null id are not searched, nor are queries with a null id; texts
+of queries with equal ids count as one query.
 """
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,6 +36,8 @@ K1, B = 1.2, 0.75
 BLOCK_DOCUMENTS = 64
 #: Words that a shard's documents have on average in total.
 SHARD_WORDS = 3_000_000
+#: Different words per query, added up, after which a block of queries is closed.
+QUERY_BLOCK_WORDS = 500_000
 
 _RESULT_SCHEMA = "query_id long, doc_id long, score double"
 
@@ -77,13 +82,18 @@ class ShardIndex:
         self.block, self.block_most = block[first], np.maximum.reduceat(self.weight, first) if len(first) else np.zeros(0)
         self.block_start, self.block_end = np.searchsorted(first, self.start), np.searchsorted(first, self.end)
 
-    def search(self, terms: np.ndarray, factors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the best ``k`` documents for weighted words."""
+    def places(self, terms: np.ndarray) -> np.ndarray:
+        """Place of each word in the index, -1 for words that no document has."""
         if not len(self.terms):
-            return self.ids[:0], np.zeros(0)
+            return np.full(len(terms), -1)
         at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
-        here = self.terms[at] == terms
-        at, factors = at[here], factors[here]
+        return np.where(self.terms[at] == terms, at, -1)
+
+    def search(self, at: np.ndarray, factors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the best ``k`` documents for weighted words, given by their ``places``."""
+        at, factors = at[at >= 0], factors[at >= 0]
+        if not len(at):
+            return self.ids[:0], np.zeros(0)
         order = np.argsort(-self.most[at] * factors, kind="stable")
         at, factors = at[order], factors[order]
         rest = np.append(np.cumsum((self.most[at] * factors)[::-1])[::-1], 0.0)
@@ -117,30 +127,66 @@ def _ranges(starts: np.ndarray, ends: np.ndarray, values: np.ndarray) -> tuple[n
     return np.repeat(starts - before, sizes) + np.arange(sizes.sum()), np.repeat(values, sizes)
 
 
+def _query_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Queries packed into blocks: their different words once, and which of them each query has how often."""
+
+    def block(queries: list[tuple]) -> pa.RecordBatch:
+        ids, *columns = zip(*queries, strict=True)
+        words, counts, rarity = map(np.concatenate, columns)
+        terms, first, place = np.unique(words, return_index=True, return_inverse=True)
+        packed = io.BytesIO()
+        # differences of ascending places are small numbers, which compress well
+        np.savez_compressed(
+            packed, ids=np.array(ids), sizes=[len(x) for x in columns[0]], terms=terms, rarity=rarity[first],
+            steps=np.diff(place, prepend=0).astype(np.int32), counts=counts,
+        )
+        return pa.RecordBatch.from_pydict({"block": [packed.getvalue()]})
+
+    held, size = [], 0
+    for batch in batches:
+        for query, found in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            columns = (found.values.field(c).to_numpy() for c in ("term", "count", "rarity"))
+            held.append((query, *(c.copy() for c in columns)))
+            size += len(found.values)
+            if size >= QUERY_BLOCK_WORDS:
+                yield block(held)
+                held, size = [], 0
+    if held:
+        yield block(held)
+
+
+def _search_block(index: ShardIndex, block: bytes, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each query of a block with the ids and scores of its best documents in the shard."""
+    with np.load(io.BytesIO(block)) as b:
+        ids, sizes, places = b["ids"], b["sizes"], np.cumsum(b["steps"], dtype=np.int64)
+        at, factors = index.places(b["terms"])[places], b["rarity"][places] * b["counts"]
+    ends = np.cumsum(sizes)
+    for query, start, end in zip(ids.tolist(), ends - sizes, ends, strict=True):
+        yield query, *index.search(at[start:end], factors[start:end], k)
+
+
 def _search(mean_size: float, k: int):
-    """Rows come by shard, its documents first and then the queries."""
+    """Rows come by shard, its documents first and then the blocks of queries."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, index, held = None, None, []
         for batch in batches:
-            found = []
-            shards, is_query, ids, sizes = (batch.column(c).to_pylist() for c in ("shard", "is_query", "id", "size"))
-            terms, counts, factors = (batch.column(c) for c in ("terms", "counts", "factors"))
+            shards, ids, sizes = (batch.column(c).to_pylist() for c in ("shard", "id", "size"))
+            terms, counts, blocks = (batch.column(c) for c in ("terms", "counts", "block"))
             for row in range(batch.num_rows):
                 if shards[row] != shard:
                     shard, index, held = shards[row], None, []
-                own_terms = terms[row].values.to_numpy()
-                if not is_query[row]:
-                    held.append((ids[row], sizes[row], own_terms.copy(), counts[row].values.to_numpy().copy()))
+                if not blocks[row].is_valid:
+                    held.append((ids[row], sizes[row], terms[row].values.to_numpy().copy(), counts[row].values.to_numpy().copy()))
                     continue
                 if index is None:
                     columns = list(zip(*held, strict=True)) or [[]] * 4
                     index = ShardIndex(np.array(columns[0], np.int64), np.array(columns[1]), columns[2], columns[3], mean_size)
                     held, columns = [], []
-                found.append((ids[row], *index.search(own_terms, factors[row].values.to_numpy(), k)))
-            queries = np.repeat([x[0] for x in found], [len(x[1]) for x in found]).astype(np.int64)
-            results = (np.concatenate([np.zeros(0, t), *(x[c] for x in found)]).astype(t) for c, t in ((1, np.int64), (2, np.float64)))
-            yield pa.RecordBatch.from_arrays([pa.array(queries), *map(pa.array, results)], ["query_id", "doc_id", "score"])
+                found = list(_search_block(index, blocks[row].as_py(), k))
+                queries = np.repeat([x[0] for x in found], [len(x[1]) for x in found]).astype(np.int64)
+                results = (np.concatenate([x[c] for x in found]) for c in (1, 2))
+                yield pa.RecordBatch.from_arrays([pa.array(queries), *map(pa.array, results)], ["query_id", "doc_id", "score"])
 
     return run
 
@@ -157,16 +203,18 @@ def best_matches(documents: DataFrame, queries: DataFrame, k: int = 10) -> DataF
     vectors = stored(texts.mapInArrow(_vectors, schema), "word-counts")
     total, all_words = vectors.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     shards = -(-all_words // SHARD_WORDS) or 1
-    asked = queries.select(F.col("query_id").cast("long"), "text").mapInArrow(_vectors, schema)
+    asked = queries.where("query_id is not null").select(F.col("query_id").cast("long"), "text").mapInArrow(_vectors, schema)
     asked = asked.select("id", F.explode(F.arrays_zip("terms", "counts")).alias("x")).select("id", F.col("x.terms").alias("term"), F.col("x.counts").alias("count"))
     holders = vectors.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("holders"))
     rarity = F.log(1 + (F.lit(total) - F.col("holders") + 0.5) / (F.col("holders") + 0.5))
-    weighted = asked.join(holders, "term").select("id", F.struct("term", (rarity * F.col("count")).alias("number")).alias("x"))
-    asked = stored(weighted.groupBy("id").agg(F.sort_array(F.collect_list("x")).alias("x")), "weighted-queries")
+    weighted = asked.join(holders, "term").select("id", F.struct("term", "count", rarity.alias("rarity")).alias("x"))
+    by_query = weighted.groupBy("id").agg(F.sort_array(F.collect_list("x")).alias("x"))
+    blocks = stored(by_query.mapInArrow(_query_blocks, "block binary"), "query-blocks")
     spread = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
     shard = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard")
-    indexed = vectors.select(shard, F.lit(False).alias("is_query"), "id", "size", "terms", "counts", F.lit(None).cast("array<double>").alias("factors"))
-    rows = indexed.union(asked.select(spread.alias("shard"), F.lit(True), "id", F.lit(0).cast("long"), "x.term", F.lit(None).cast("array<int>"), "x.number"))
-    found = rows.repartition(shards, "shard").sortWithinPartitions("shard", "is_query").mapInArrow(_search(all_words / max(total, 1), k), _RESULT_SCHEMA)
+    indexed = vectors.select(shard, "id", "size", "terms", "counts")
+    rows = indexed.unionByName(blocks.select(spread.alias("shard"), "block"), allowMissingColumns=True)
+    in_order = rows.repartition(shards, "shard").sortWithinPartitions("shard", F.col("block").isNotNull())
+    found = in_order.mapInArrow(_search(all_words / max(total, 1), k), _RESULT_SCHEMA)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
