@@ -79,7 +79,7 @@ def test_changeover_windows_never_span_a_whole_line_day_of_batches(spark, data_d
         ("line_key", "production_date"),
         ("line_key", "production_date", "start_minute"),
     ]
-    scans = [line for line in lines if "batches.parquet" in line and "FileScan" in line]
+    scans = [line for line in lines if "FileScan" in line]
     assert scans and all("operator" not in line.split("ReadSchema:")[1] for line in scans)
 
 
@@ -96,3 +96,9 @@ def test_changeover_join_reuses_the_window_partitioning(spark, data_dir):
     # aggregate, the line-day window and the join side
     assert plan.count("Exchange hashpartitioning(line_key") == 4
     assert "coalesce(line_key" not in plan
+
+
+@pytest.mark.parametrize("name", ["changeover_gaps", "changeover_matrix", "line_utilisation", "line_week_summary"])
+def test_line_reports_read_the_prepared_table_only(spark, data_dir, name):
+    plan = _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+    assert "FileScan" in plan and "batches.parquet" not in plan and "loaded_at" not in plan
