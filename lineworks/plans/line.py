@@ -171,8 +171,8 @@ def line_week_summary(details: DataFrame) -> DataFrame:
 def line_utilisation(details: DataFrame) -> DataFrame:
     """Production and downtime per plant, line and day against the calendar day.
 
-    The tables hold no shift calendar, so the day's 1440 minutes stand in for
-    the time the line was available.  Per plant, line (from the workbook path
+    The whole day's 1440 minutes count as available, planned or not
+    (``equipment_effectiveness`` uses planned time).  Per plant, line (from the workbook path
     of each batch's current load) and production day: batches, production,
     downtime and run minutes (production less downtime), stops, and the
     shares of the calendar day spent producing and running.  A batch past
