@@ -40,6 +40,20 @@ def test_finds_shared_passages_only(spark):
         assert r.words - r.same_words <= 2
 
 
+def test_passages_of_lines_that_are_common_elsewhere(spark):
+    """Each line is also in an earlier and a later document, which share nothing else with the passage."""
+    passages = [[prose(20) for _ in range(3)] for _ in range(20)]
+    texts = {}
+    for k, lines in enumerate(passages):
+        for n, line in enumerate(lines):
+            texts[10 * k + n] = prose(70) + line + prose(70)
+            texts[5000 + 10 * k + n] = prose(70) + line + prose(70)
+        for copy in (1000, 2000):
+            texts[copy + k] = prose(70) + sum(lines, []) + prose(70)
+    got = find_repeated_passages(spark.createDataFrame([(k, " ".join(t)) for k, t in texts.items()], "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.other_doc_id, r.words) for r in got} == {(a + k, b + k, 60) for k in range(20) for a, b in ((1000, 2000), (2000, 1000))}
+
+
 def test_chains_equal_plain_search():
     rng = np.random.default_rng(6)
     for _ in range(60):
