@@ -3,7 +3,7 @@ import random
 import numpy as np
 
 from lineworks.llm.queries import repeated_passages
-from lineworks.llm.repeated_passages import GAP_COST, WORD_SCORE, chains, find_repeated_passages
+from lineworks.llm.repeated_passages import GAP_COST, WORD_SCORE, chains, find_repeated_passages, may_hold_passage, near_bits
 
 RNG = random.Random(8)
 
@@ -54,6 +54,33 @@ def test_passages_of_lines_that_are_common_elsewhere(spark):
     assert {(r.doc_id, r.other_doc_id, r.words) for r in got} == {(a + k, b + k, 60) for k in range(20) for a, b in ((1000, 2000), (2000, 1000))}
 
 
+def test_passages_with_one_unbroken_run(spark):
+    """Changed words leave a single run that is long enough to hold a seed for sure."""
+    texts = {}
+    for k in range(20):
+        passage = prose(60)
+        changed = [x if 22 <= n < 38 or n % 8 != 5 else "changed" for n, x in enumerate(passage)]
+        texts[k], texts[100 + k] = prose(80) + passage + prose(80), prose(30) + changed + prose(80)
+    got = find_repeated_passages(spark.createDataFrame([(k, " ".join(t)) for k, t in texts.items()], "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.other_doc_id) for r in got} == {(a + k, b + k) for k in range(20) for a, b in ((0, 100), (100, 0))}
+
+
+def test_bits_never_rule_out_a_passage():
+    rng = np.random.default_rng(5)
+    ruled_out = 0
+    for _ in range(400):
+        a = rng.integers(1 << 63, size=104).astype(np.uint64)
+        b = np.where(rng.random(104) < rng.choice([0.1, 0.2, 0.3, 1]), rng.integers(1 << 63, size=104).astype(np.uint64), a)
+        b[48:56] = a[48:56]
+        total = np.concatenate([[0], np.cumsum(a == b)])
+        holds = any(100 * (total[j] - total[i]) >= 80 * (j - i) for i in range(49) for j in range(max(56, i + 50), 105))
+        differing = near_bits(a, np.array([48]), 8) ^ near_bits(b, np.array([48]), 8)
+        possible = may_hold_passage(np.array([8]), differing, differing, 50, 80)[0]
+        assert possible or not holds
+        ruled_out += not possible
+    assert ruled_out > 80
+
+
 def test_chains_equal_plain_search():
     rng = np.random.default_rng(6)
     for _ in range(60):
