@@ -65,6 +65,16 @@ def test_passages_with_one_unbroken_run(spark):
     assert {(r.doc_id, r.other_doc_id) for r in got} == {(a + k, b + k) for k in range(20) for a, b in ((0, 100), (100, 0))}
 
 
+def test_passages_with_a_changed_phrase_near_an_end(spark):
+    texts, sizes = {}, {}
+    for k, (size, at) in enumerate([(50, 10), (50, 36), (55, 8), (55, 42), (60, 10), (60, 46)]):
+        passage = prose(size)
+        texts[k], texts[100 + k] = prose(80) + passage + prose(80), prose(70) + passage[:at] + prose(4) + passage[at + 4 :] + prose(80)
+        sizes[k] = size
+    got = find_repeated_passages(spark.createDataFrame([(k, " ".join(t)) for k, t in texts.items()], "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.words, r.same_words) for r in got} == {(n + k, size, size - 4) for k, size in sizes.items() for n in (0, 100)}
+
+
 def test_bits_never_rule_out_a_passage():
     rng = np.random.default_rng(5)
     ruled_out = 0
