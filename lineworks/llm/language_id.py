@@ -147,11 +147,12 @@ def _predict(model: LanguageFilter, text_at: int):
                 if not shares.shape[1]:
                     shares = np.zeros((len(shares), 1))
                 for k, (best, score) in enumerate(zip(shares.argmax(1).tolist(), shares.max(1).tolist(), strict=True)):
-                    if score == 0:
-                        languages.append(model.usual if _has_letter(column[first + k].as_py()) else UNDETERMINED)
+                    if not _has_letter(column[first + k].as_py()):  # symbols can meet the filter by chance
+                        languages.append(UNDETERMINED)
+                        scores.append(0.0)
                     else:
-                        languages.append(model.languages[best])
-                    scores.append(score)
+                        languages.append(model.languages[best] if score else model.usual)
+                        scores.append(score)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(languages, pa.string()), pa.array(scores, pa.float64())], [*batch.schema.names, "lang_pred", "score"])
 
     return run

@@ -26,6 +26,15 @@ def test_odd_texts(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_symbols_have_no_language(spark):
+    """The filter is so full that most texts meet it by chance."""
+    rng = np.random.default_rng(4)
+    model = LanguageFilter.build({k: rng.integers(1 << 32, size=20_000, dtype=np.uint32) for k in ("de", "en")}, "en")
+    texts = ["".join(chr(c) for c in rng.integers(0x1F600, 0x1F640, 20)) for _ in range(100)]
+    got = identify_languages(spark.createDataFrame([(t,) for t in texts], "text string"), model).collect()
+    assert {(r.lang_pred, r.score) for r in got} == {("und", 0.0)}
+
+
 def test_without_labels_or_rows(spark):
     model = learn_languages(spark.createDataFrame([], "text string, lang string"))
     assert identify_languages(spark.createDataFrame([], "text string"), model).collect() == []
