@@ -18,7 +18,7 @@ from lineworks.llm.packing import pack_documents
 from lineworks.llm.ranked_search import best_matches
 from lineworks.llm.repeated_passages import find_repeated_passages
 from lineworks.llm.storage import new_folder
-from lineworks.llm.warc import ID_PREFIX, read_warc, write_warc
+from lineworks.llm.warc import ID_PREFIX, measure_payloads, read_warc, write_warc
 from lineworks.sources.tables import table_path
 
 
@@ -56,14 +56,14 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive all pages, then list the archive's records: payload size and digest, and what revisits refer to."""
+    """Archive all pages, then read the archive back: size and digest of the stored payloads, and what revisits refer to."""
     archive = new_folder(spark, "archive")
     write_warc(_table(spark, folder, "pages"), archive)
 
     def page(column: str) -> Column:
         return F.replace(column, F.lit(ID_PREFIX), F.lit("")).try_cast("long")
 
-    return read_warc(spark, archive, payload=False).select(
+    return measure_payloads(read_warc(spark, archive)).select(
         page("record_id").alias("page_id"),
         F.col("payload_length").alias("payload_bytes"),
         F.replace("payload_digest", F.lit("sha1:"), F.lit("")).alias("payload_digest"),

@@ -245,6 +245,23 @@ class WarcReader(DataSourceReader):
             yield pa.RecordBatch.from_pylist(rows, _ARROW_SCHEMA)
 
 
+def measure_payloads(records: DataFrame) -> DataFrame:
+    """Records with length and digest of the payloads themselves; those without a payload keep what their headers say."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            payloads = batch.column("payload").to_pylist()
+            lengths, digests = batch.column("payload_length").to_pylist(), batch.column("payload_digest").to_pylist()
+            for k, payload in enumerate(payloads):
+                if payload is not None:
+                    lengths[k], digests[k] = len(payload), payload_digest(payload)
+            new = {"payload_length": pa.array(lengths, pa.int64()), "payload_digest": pa.array(digests, pa.string())}
+            names = [c for c in batch.schema.names if c != "payload"]
+            yield pa.RecordBatch.from_arrays([new.get(c, batch.column(c)) for c in names], names)
+
+    return records.mapInArrow(run, records.drop("payload").schema)
+
+
 class WarcDataSource(DataSource):
     """``spark.read.format("warc").load(folder)``"""
 

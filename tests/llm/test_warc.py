@@ -5,7 +5,7 @@ import hashlib
 from pyspark.sql import functions as F
 
 from lineworks.llm.queries import archived_pages
-from lineworks.llm.warc import ID_PREFIX, read_warc, write_warc
+from lineworks.llm.warc import ID_PREFIX, gzip_member, measure_payloads, payload_digest, read_warc, record, write_warc
 
 # Pages made up for the test.
 PAGES = [
@@ -55,6 +55,14 @@ def test_reads_plain_archives_without_lengths(spark, tmp_path):
     assert [(r.record_type, bytes(r.payload), r.payload_length) for r in rows] == [("warcinfo", block, 6), ("metadata", block, 6)]
 
 
+def test_damaged_payloads_are_noticed(spark, tmp_path):
+    # Payloads corrupted on purpose for the test; the headers still describe the sound ones.
+    sound = record(1, "http://a.example/1", b"<p>sound</p>", None, "2024-01-01T00:00:00Z")
+    (tmp_path / "x.warc.gz").write_bytes(gzip_member(sound.replace(b"<p>sound", b"<p>other")) + gzip_member(sound[:-8]))
+    got = measure_payloads(read_warc(spark, str(tmp_path))).collect()
+    assert [(r.payload_length, r.payload_digest) for r in got] == [(len(p), payload_digest(p)) for p in (b"<p>other</p>", b"<p>sound")]
+
+
 def test_empty_table(spark, tmp_path):
     write_warc(spark.createDataFrame([], "page_id long, url string, html string"), f"{tmp_path}/archive")
     assert read_warc(spark, f"{tmp_path}/archive").collect() == []
