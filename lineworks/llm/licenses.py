@@ -4,7 +4,9 @@ Each template is cut into short runs of words; the winnowed hashes of these are
 fingerprints, held in an inverted index.  A text's own fingerprints are looked up
 there, and places where they meet a template are candidates.  A banded alignment of
 the template's words with the text's words then gives the span and the share of the
-template that is there, so notices with a changed year, name or version are found.
+template that is there, so notices with a changed year or name are found.  Notices
+of related licences and versions differ in a word or two, so a licence is only named if
+the words that tell it from its relatives are there.
 
 Defined results for odd rows: a null or empty text holds no notice; rows with equal
 or null ids are each reported.
@@ -12,6 +14,7 @@ or null ids are each reported.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +25,42 @@ from pyspark.sql import functions as F
 from lineworks.llm.repeated_passages import winnow
 from lineworks.llm.words import shingles, words
 
+_CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+#: Name, version and date of the GNU licences, and what their names have before "General".
+_GNU = [
+    ("GPL", "1", "February 1989", ""),
+    ("GPL", "2", "June 1991", ""),
+    ("GPL", "3", "29 June 2007", ""),
+    ("LGPL", "2", "June 1991", "Library "),
+    ("LGPL", "2.1", "February 1999", "Lesser "),
+    ("LGPL", "3", "29 June 2007", "Lesser "),
+    ("AGPL", "3", "19 November 2007", "Affero "),
+]
+
+
+def _gnu_name(name: str, version: str) -> str:
+    return f"{name}-{version}" if "." in version else f"{name}-{version}.0"
+
+
+_MIT_GRANT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
+    '(the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, '
+    "publish, distribute, sublicense, and/or sell copies of the Software"
+)
+_BSD_GRANT = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+_BSD_CONDITIONS = (
+    " 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer."
+    " 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer"
+    " in the documentation and/or other materials provided with the distribution."
+)
+
 #: Standard notices as their licences word them.
 TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
@@ -30,21 +69,71 @@ TEMPLATES = {
         "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"
     ),
     "MIT": "Released under the MIT License.",
-    "MIT permission": (
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
-        '(the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, '
-        "publish, distribute, sublicense, and/or sell copies of the Software"
+    "MIT permission": _MIT_GRANT,
+    "MIT text": (
+        f"{_MIT_GRANT}, and to permit persons to whom the Software is furnished to do so, subject to the following conditions: "
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software. "
+        'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF '
+        "MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE "
+        "FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION "
+        "WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."
+    ),
+    "BSD": _BSD_GRANT,
+    "BSD-2-Clause conditions": _BSD_GRANT + _BSD_CONDITIONS,
+    "BSD-3-Clause conditions": (
+        f"{_BSD_GRANT}{_BSD_CONDITIONS} 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+        "promote products derived from this software without specific prior written permission."
+    ),
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies."
+    ),
+    "MPL-2.0 header": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with "
+        "this file, You can obtain one at http://mozilla.org/MPL/2.0/."
     ),
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL-3.0 header": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
-        "by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    "Unlicense": (
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, compile, sell, "
+        "or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means."
     ),
-    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+    "CC0-1.0": (
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."
+    ),
+    "Apache-2.0 title": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "MPL-2.0 title": "Mozilla Public License Version 2.0",
+    "CC0-1.0 title": "Creative Commons Legal Code CC0 1.0 Universal",
 }
+for _name, _version, _date, _kind in _GNU:
+    _full = _gnu_name(_name, _version)
+    TEMPLATES[_full] = f"This work is licensed under the GNU {_kind}General Public License, version {_version}."
+    TEMPLATES[f"{_full} header"] = (
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {_kind}General Public License as published "
+        f"by the Free Software Foundation, either version {_version} of the License, or (at your option) any later version."
+    )
+    TEMPLATES[f"{_full} title"] = f"GNU {_kind}General Public License Version {_version}, {_date}"
+for _kind, _words in _CREATIVE_COMMONS.items():
+    for _version, _port in (("3.0", "Unported"), ("4.0", "International")):
+        TEMPLATES[f"CC-{_kind}-{_version}"] = f"Licensed under CC {_kind} {_version}."
+        TEMPLATES[f"CC-{_kind}-{_version} notice"] = f"This work is licensed under a Creative Commons {_words} {_version} {_port} License."
+
+
+def _telling_words() -> dict[str, str]:
+    """Per template, a pattern for the words that tell its licence and version from related ones."""
+    out = {"MIT": r"\bmit\b", "BSD-3-Clause conditions": r"\bneither the names?\b", "CC0-1.0 title": r"\bcc0 1\.0\b"}
+    out |= dict.fromkeys(("Apache-2.0", "Apache-2.0 header", "Apache-2.0 title"), r"\bapache license\D*2\.0\b")
+    out |= dict.fromkeys(("MPL-2.0 header", "MPL-2.0 title"), r"\bmozilla public license\D*2\.0\b")
+    for name, version, _, kind in _GNU:
+        before = rf"\b{kind.lower()}" if kind else r"(?<!lesser )(?<!library )(?<!affero )\b"
+        pattern = before + rf"general public license\D*{re.escape(version)}(?:\.0)?(?!\.?\d)"
+        out |= dict.fromkeys((_gnu_name(name, version) + part for part in ("", " header", " title")), pattern)
+    for kind, words_ in _CREATIVE_COMMONS.items():
+        for version in ("3.0", "4.0"):
+            out[f"CC-{kind}-{version}"] = rf"\bcc.{kind.lower()}.{re.escape(version)}(?!\d)"
+            out[f"CC-{kind}-{version} notice"] = rf"\bcommons {words_.lower()} {re.escape(version)}(?!\d)"
+    return out
+
+
+TELLING_WORDS = _telling_words()
 
 #: The band is at most half the template, so that two short notices in a row stay apart.
 RUN_WORDS, WINDOW, BAND = 3, 2, 8
@@ -76,7 +165,7 @@ def banded_alignment(template: np.ndarray, text: np.ndarray, shift: int, band: i
     return best[0], best[2], last + 1
 
 
-def _scan(templates: dict[str, str], least_coverage: float):
+def _scan(templates: dict[str, str], telling: dict[str, str], least_coverage: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, index = list(templates), {}
         (known,) = words(pa.array(list(templates.values()))) if templates else (None,)
@@ -107,11 +196,17 @@ def _scan(templates: dict[str, str], least_coverage: float):
                         if count >= least_coverage * len(own[t]):
                             found.append((text, count / len(own[t]), count, first + start, first + end, t))
                 taken: list[tuple[int, int]] = []
-                for text, coverage, count, start, end, t in sorted(found, key=lambda x: (-x[1], -x[2], x[3], x[5])):
+                for text, coverage, count, start, end, t in sorted(found, key=lambda x: (-x[2], -x[1], x[3], x[5])):
                     if any(a < end and start < b for a, b in taken):
                         continue  # a better notice covers this place
-                    taken.append((start, end))
                     raw = batch.column(1)[text].as_py().encode()
+                    if names[t] in telling:
+                        # A differing word at an end is not in the span.
+                        low, high = max(start - 1, int(starts[text - w.first])), min(end + 1, int(starts[text - w.first + 1]))
+                        wording = " ".join(raw[w.start[low] : w.end[high - 1]].decode().lower().split())
+                        if not re.search(telling[names[t]], wording):
+                            continue
+                    taken.append((start, end))
                     span = (len(raw[: w.start[start]].decode()), len(raw[: w.end[end - 1]].decode()))
                     rows.append((ids[text], names[t], *span, count, coverage))
             columns = list(zip(*rows, strict=True)) or [[]] * 6
@@ -126,7 +221,7 @@ def find_licenses(documents: DataFrame, templates: dict[str, str] | None = None,
 
     ``documents`` has ``doc_id`` and ``text``; ``templates`` maps names to
     texts of at least three words, ``TEMPLATES`` by default.  Where notices overlap,
-    the one with the largest coverage is reported.
+    the one with the most matched words is reported.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    return texts.mapInArrow(_scan(TEMPLATES if templates is None else templates, least_coverage), _SCHEMA)
+    return texts.mapInArrow(_scan(TEMPLATES if templates is None else templates, TELLING_WORDS if templates is None else {}, least_coverage), _SCHEMA)

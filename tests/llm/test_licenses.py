@@ -48,6 +48,19 @@ def test_finds_notices_with_small_changes(spark):
     assert find_licenses(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
 
+def test_every_known_notice_gets_its_own_name(spark):
+    names = list(TEMPLATES)
+    rows = [(k, f"Some words before. {TEMPLATES[name]} And some after.") for k, name in enumerate(names)]
+    got = find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in got) == list(enumerate(names))
+
+
+def test_unknown_versions_get_no_name(spark):
+    # Notices made up for the test.
+    texts = ["This work is licensed under the GNU General Public License, version 4.", "Licensed under CC BY-SA 2.5.", "Released under the XYZ License.", "Licensed under the Apache License, Version 1.1."]
+    assert find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect() == []
+
+
 def test_query_finds_every_exact_notice(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     rows = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()
