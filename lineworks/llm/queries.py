@@ -18,6 +18,7 @@ from lineworks.llm.packing import pack_documents
 from lineworks.llm.ranked_search import best_matches
 from lineworks.llm.repeated_passages import find_repeated_passages
 from lineworks.llm.storage import new_folder
+from lineworks.llm.token_overlap import align_tokenizers
 from lineworks.llm.warc import ID_PREFIX, measure_payloads, read_warc, write_warc
 from lineworks.sources.tables import table_path
 
@@ -86,3 +87,10 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that match best, by BM25, each document whose id is a multiple of 100."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     return best_matches(documents, documents.where("doc_id % 100 = 0").withColumnRenamed("doc_id", "query_id"))
+
+
+def overlapping_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how its tokens by two tokenizers overlap, with a digest of the groups they form."""
+    aligned = align_tokenizers(_table(spark, folder, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.withColumn("groups_sha256", digest).drop("groups")

@@ -25,7 +25,7 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def _character_bytes() -> dict[str, int]:
+def character_bytes() -> dict[str, int]:
     """Byte-level vocabularies write printable bytes as themselves and the others from U+0100 on."""
     printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
     others = [b for b in range(256) if b not in printable]
@@ -40,7 +40,7 @@ class Encoder:
         self.special = [t["content"] for t in spec.get("added_tokens", [])]
         vocabulary, merges = spec["model"]["vocab"], spec["model"].get("merges", [])
         merged = [vocabulary["".join(m if isinstance(m, list) else m.split(" "))] for m in merges]
-        letters = _character_bytes()
+        letters = character_bytes()
         plain = spec.get("normalizer") is None and (spec.get("pre_tokenizer") or {}).get("type") == "ByteLevel" and not spec["pre_tokenizer"].get("add_prefix_space")
         self.fast = None
         if plain and merged == sorted(merged):
