@@ -19,6 +19,7 @@ from lineworks.llm.ranked_search import best_matches
 from lineworks.llm.repeated_passages import find_repeated_passages
 from lineworks.llm.storage import new_folder
 from lineworks.llm.token_overlap import align_tokenizers
+from lineworks.llm.toxicity import learn_toxicity, score_toxicity
 from lineworks.llm.warc import ID_PREFIX, measure_payloads, read_warc, write_warc
 from lineworks.sources.tables import table_path
 
@@ -94,3 +95,13 @@ def overlapping_tokens(spark: SparkSession, folder: str) -> DataFrame:
     aligned = align_tokenizers(_table(spark, folder, "documents"))
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how likely it is toxic; a fifth of the documents is held out from learning."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    documents = _table(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    labels = _table(spark, folder, "labels").select("doc_id", "toxic")
+    model = learn_toxicity(documents.where("not held_out").join(labels, "doc_id").select("text", "toxic"))
+    scored = score_toxicity(documents, model)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
