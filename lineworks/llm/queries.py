@@ -101,7 +101,5 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how likely it is toxic; a fifth of the documents is held out from learning."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     documents = _table(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out"))
-    labels = _table(spark, folder, "labels").select("doc_id", "toxic")
-    model = learn_toxicity(documents.where("not held_out").join(labels, "doc_id").select("text", "toxic"))
-    scored = score_toxicity(documents, model)
+    scored = score_toxicity(documents, learn_toxicity(documents.where("not held_out"), _table(spark, folder, "labels")))
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

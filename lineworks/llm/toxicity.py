@@ -28,6 +28,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lineworks.llm.storage import stored
+
 WINDOW_WORDS = 8
 SHARED_BYTES = 8192
 #: Saved bytes from which a window counts, in three degrees.
@@ -145,17 +147,23 @@ def _common_text(ordinary: DataFrame) -> bytes:
     return content[-SHARED_BYTES:]
 
 
-def learn_toxicity(labelled: DataFrame, texts_per_class: int = 2000) -> ToxicityModel:
-    """Learn from the columns ``text`` and ``toxic`` (0 or 1)."""
-    rows = labelled.where("text is not null and toxic in (0, 1)").select(F.col("toxic").cast("long"), "text", F.xxhash64("text").alias("hash"))
-    sizes = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
+def learn_toxicity(documents: DataFrame, labels: DataFrame, texts_per_class: int = 2000) -> ToxicityModel:
+    """Learn from ``doc_id`` and ``text`` of documents and ``doc_id`` and ``toxic`` (0 or 1) of labels.
+
+    Only hashes of texts are joined to the labels; the texts of the sample, which is
+    small enough to broadcast its ids, are read afterwards.
+    """
+    hashed = documents.where("text is not null").select("doc_id", "text", F.xxhash64("text").alias("hash"))
+    marked = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("long"))
+    texts = hashed.drop("text").join(marked, "doc_id").groupBy("toxic", "hash").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    texts = stored(texts, "labelled-texts")
+    sizes = {r.toxic: r.size for r in texts.groupBy("toxic").agg(F.sum("copies").alias("size")).collect()}
     share = sizes.get(1, 0) / max(sum(sizes.values()), 1)
-    by_hash = Window.partitionBy("toxic").orderBy("hash")
-    ranked = rows.select("toxic", "hash").distinct().withColumn("rank", F.row_number().over(by_hash)).where(F.col("rank") <= texts_per_class)
-    last = {r.toxic: r.last for r in ranked.groupBy("toxic").agg(F.max("hash").alias("last")).collect()}
-    if len(last) < 2:
+    if len(sizes) < 2:
         return ToxicityModel(share)
-    sample = rows.where(F.col("hash") <= F.when(F.col("toxic") == 1, last[1]).otherwise(last[0])).dropDuplicates(["toxic", "hash"])
+    by_hash = Window.partitionBy("toxic").orderBy("hash")
+    chosen = texts.withColumn("rank", F.row_number().over(by_hash)).where(F.col("rank") <= texts_per_class).select("doc_id", "hash", "toxic")
+    sample = stored(hashed.join(F.broadcast(chosen), ["doc_id", "hash"]).dropDuplicates(["toxic", "hash"]), "toxicity-sample")
     halves = sample.groupBy("toxic", F.pmod("hash", F.lit(2)).alias("half")).count().collect()
     count = {(r.toxic, r.half): r["count"] for r in halves}
     if len(count) < 4:

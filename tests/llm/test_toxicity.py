@@ -23,7 +23,8 @@ def made_up_texts(count: int, seed: int) -> list[tuple]:
 
 
 def test_insults_are_learnt_from_whole_texts(spark):
-    model = learn_toxicity(spark.createDataFrame(made_up_texts(800, 1), SCHEMA).repartition(4))
+    texts = spark.createDataFrame(made_up_texts(800, 1), SCHEMA).repartition(4)
+    model = learn_toxicity(texts.drop("toxic"), texts.drop("text"))
     assert {w for w in ("bloc", "nitw", "nums", "dimw") if w.encode() in model.dictionaries.toxic} == {"bloc", "nitw", "nums", "dimw"}
     fresh = score_toxicity(spark.createDataFrame(made_up_texts(400, 2), SCHEMA), model).collect()
     assert sum((r.score >= 0.5) == r.toxic for r in fresh) >= 390
@@ -38,9 +39,11 @@ def test_only_typical_words_change_a_window():
 def test_odd_rows_and_missing_classes(spark):
     odd = spark.createDataFrame([(1, None, 1), (2, "", 0), (None, "x" * 100000, None), (4, "a b", 7)], SCHEMA).withColumnRenamed("toxic", "score")
     for rows, score in ([], 0.0), ([(1, "all", 0), (2, "fine", 0)], 0.0), ([(1, "one", 1), (2, "two", 0), (3, None, 1), (4, "six", 6)], 0.5):
-        model = learn_toxicity(spark.createDataFrame(rows, SCHEMA))
+        texts = spark.createDataFrame(rows, SCHEMA)
+        model = learn_toxicity(texts, texts)
         assert [r.score for r in score_toxicity(odd, model).collect()] == [score] * 4
-    model = learn_toxicity(spark.createDataFrame(made_up_texts(200, 3), SCHEMA))
+    texts = spark.createDataFrame(made_up_texts(200, 3), SCHEMA)
+    model = learn_toxicity(texts, texts.union(texts))
     got = [r.score for r in score_toxicity(odd, model).collect()]
     assert len(got) == 4 and got[0] == got[1] and all(0 <= s <= 1 for s in got)
     assert score_toxicity(odd.limit(0), model).collect() == []
