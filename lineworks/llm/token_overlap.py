@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from lineworks.llm.storage import stored
 from lineworks.llm.tokens import Encoder, character_bytes, default_tokenizer
+from lineworks.llm.words import slices
 
 #: Tokens of both sides in a chunk, unless one text has more.
 CHUNK_TOKENS = 1 << 22
@@ -180,7 +181,7 @@ def _tokenise(path_a: str, path_b: str):
 
 @dataclass
 class _Texts:
-    """The tokens of several texts in a row."""
+    """The tokens of some texts in a row; ``last_a`` and ``last_b`` count the tokens up to each text's end."""
 
     a: np.ndarray
     b: np.ndarray
@@ -189,11 +190,19 @@ class _Texts:
     overlap: Overlap
 
     @classmethod
-    def read(cls, sides: tuple[_Side, _Side], a: pa.Array, b: pa.Array) -> _Texts:
-        ids = [[s.unpack(x) for x in column.to_pylist()] for s, column in zip(sides, (a, b), strict=True)]
-        last = [np.cumsum([len(x) for x in side]) for side in ids]
-        joined = [np.concatenate(side).astype(np.int64) for side in ids]
-        return cls(*joined, *last, Overlap(*(np.cumsum(s.lengths[x]) for s, x in zip(sides, joined, strict=True))))
+    def read(cls, sides: tuple[_Side, _Side], a: pa.Array, b: pa.Array) -> Iterator[_Texts]:
+        """Texts from their packed ids, as many at once as fit in a slice."""
+        packed = pc.add(pc.binary_length(a), pc.binary_length(b)).to_numpy(zero_copy_only=False)
+        for first, last in slices(np.append(0, np.cumsum(packed, dtype=np.int64))):
+            ids = [[s.unpack(x) for x in column[first:last].to_pylist()] for s, column in zip(sides, (a, b), strict=True)]
+            counts = [np.cumsum([len(x) for x in side]) for side in ids]
+            joined = [np.concatenate(side).astype(np.int64) for side in ids]
+            yield cls(*joined, *counts, Overlap(*(np.cumsum(s.lengths[x]) for s, x in zip(sides, joined, strict=True))))
+
+    def pairs(self, sides: tuple[_Side, _Side]) -> Iterator[tuple[np.ndarray, pa.Array]]:
+        """Per link, the number of its first token and the pair of ids as one number."""
+        for a, b in self.overlap.links():
+            yield a, pa.array(self.a[a] * len(sides[1].lengths) + self.b[b])
 
 
 def _count_pairs(path_a: str, path_b: str):
@@ -202,27 +211,22 @@ def _count_pairs(path_a: str, path_b: str):
         for batch in batches:
             for chunk in pc.unique(batch.column(0)):
                 mine = batch.filter(pc.equal(batch.column(0), chunk))
-                texts = _Texts.read(sides, mine.column(1), mine.column(2))
-                for a, b in texts.overlap.links():
-                    counts = pc.value_counts(pa.array(texts.a[a] * len(sides[1].lengths) + texts.b[b]))
-                    yield pa.RecordBatch.from_arrays([pa.repeat(chunk, len(counts)), *counts.flatten()], ["chunk", "pair", "n"])
+                counts = [pc.value_counts(p).flatten() for texts in _Texts.read(sides, mine.column(1), mine.column(2)) for _, p in texts.pairs(sides)]
+                if not counts:
+                    continue
+                counted = pa.concat_tables([pa.table(c, ["pair", "n"]) for c in counts]).group_by("pair").aggregate([("n", "sum")]).combine_chunks()
+                yield from counted.select(["pair", "n_sum"]).add_column(0, "chunk", pa.repeat(chunk, len(counted))).rename_columns(["chunk", "pair", "n"]).to_batches()
 
     return run
 
 
 def _align(path_a: str, path_b: str):
-    def run(key: tuple, documents: pa.Table, pairs: pa.Table) -> pa.Table:
-        sides = _side(path_a), _side(path_b)
-        documents, pairs = documents.combine_chunks(), pairs.combine_chunks()
-        texts = _Texts.read(sides, documents["a"], documents["b"])
-        known = pairs["pair"].combine_chunks()
-        count, is_best = pairs["count"].to_numpy(), pairs["is_best"].to_numpy()
+    def measured(sides: tuple[_Side, _Side], texts: _Texts, known: pa.Array, count: np.ndarray, is_best: np.ndarray) -> list:
         n_a, n_b = np.diff(texts.last_a, prepend=0), np.diff(texts.last_b, prepend=0)
         document = np.repeat(np.arange(len(n_a)), n_a)
         n_links, n_best, count_sum = np.zeros((3, len(n_a)), np.int64)
-        for a, b in texts.overlap.links():
-            at = pc.index_in(pa.array(texts.a[a] * len(sides[1].lengths) + texts.b[b]), known).to_numpy()
-            of = document[a]
+        for a, pairs in texts.pairs(sides):
+            at, of = pc.index_in(pairs, known).to_numpy(), document[a]
             n_links += np.bincount(of, minlength=len(n_a))
             n_best += np.bincount(of[is_best[at]], minlength=len(n_a))
             for shift in (0, 32):  # halves, so that sums stay exact in doubles
@@ -233,8 +237,15 @@ def _align(path_a: str, path_b: str):
         full = n_a > 0
         if full.any():
             groups[full] = _written_groups(texts.overlap, texts.a, texts.b, sides, texts.last_a[full], texts.last_b[full])
-        numbers = [pa.array(x, pa.int64()) for x in (n_a, n_b, n_groups, n_links, n_best, count_sum)]
-        return pa.table([documents["doc_id"], *numbers, pa.array(groups, pa.string())], names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
+        return [*(pa.array(x, pa.int64()) for x in (n_a, n_b, n_groups, n_links, n_best, count_sum)), pa.array(groups, pa.string())]
+
+    def run(key: tuple, documents: pa.Table, pairs: pa.Table) -> pa.Table:
+        sides = _side(path_a), _side(path_b)
+        a, b, known = (t[c].combine_chunks() for t, c in ((documents, "a"), (documents, "b"), (pairs, "pair")))
+        count, is_best = pairs["count"].to_numpy(), pairs["is_best"].to_numpy()
+        columns = [measured(sides, texts, known, count, is_best) for texts in _Texts.read(sides, a, b)]
+        figures = [pa.chunked_array(c) for c in zip(*columns, strict=True)]
+        return pa.table([documents["doc_id"], *figures], names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
 
     return run
 
