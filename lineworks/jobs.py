@@ -19,7 +19,8 @@ from lineworks.operators.facts import FACT_COLUMNS, batch_details, flavor_pairs
 from lineworks.operators.facts import batch_facts as _batch_facts
 from lineworks.operators.facts import prepare_batches as _prepare_batches
 from lineworks.plans import approx, dashboard, effectiveness, factors, forecast, line, models, operators, products
-from lineworks.plans import quality, refresh, table_rules
+from lineworks.plans import bottles, drivers, monthly, quality, recurrence, refresh, season, shift_points, table_rules
+from lineworks.plans import code_repairs as _code_repairs
 from lineworks.sources.prepared import input_fingerprint, materialize, replace_table
 from lineworks.sources.tables import (
     LineTables,
@@ -186,17 +187,48 @@ def daily_factor_downtime(spark: SparkSession, folder: str) -> DataFrame:
     return line.daily_factor_downtime(i.facts, i.stops)
 
 
+def _output_tables(spark: SparkSession, folder: str) -> list[DataFrame]:
+    """Bottle counts, scheduled time and rated speeds."""
+    return [scan_table(spark, table_path(folder, name), schema) for name, schema in schemas.OUTPUT_TABLES.items()]
+
+
 def equipment_effectiveness(spark: SparkSession, folder: str) -> DataFrame:
     """Availability, performance and quality per line and day."""
-    output, calendar, speeds = (
-        scan_table(spark, table_path(folder, name), schema) for name, schema in schemas.OUTPUT_TABLES.items()
-    )
+    output, calendar, speeds = _output_tables(spark, folder)
     return effectiveness.equipment_effectiveness(LineInputs(spark, folder).details, output, calendar, speeds)
 
 
+def line_season_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each line's batches, stops and downtime for the coming week, with its past error."""
+    return season.line_season_forecast(LineInputs(spark, folder).details)
+
+
+def downtime_shift_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods of steady downtime per batch, per line."""
+    return shift_points.downtime_shift_points(LineInputs(spark, folder).details)
+
+
+def downtime_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per line and month, how batches, products and lost minutes per batch changed its downtime."""
+    return drivers.downtime_change_drivers(LineInputs(spark, folder).details)
+
+
+def lost_bottles(spark: SparkSession, folder: str) -> DataFrame:
+    """Bottles that each cause costs a line, not filled or spoiled."""
+    i = LineInputs(spark, folder)
+    output, _, speeds = _output_tables(spark, folder)
+    return bottles.lost_bottles(i.details, i.stops, i.tables.factors, output, speeds)
+
+
 # -- causes --------------------------------------------------------------------
 
 
+def batches_between_stops(spark: SparkSession, folder: str) -> DataFrame:
+    """Survival curves: batches that a line runs until the same cause strikes again."""
+    i = LineInputs(spark, folder)
+    return recurrence.batches_between_stops(i.details, i.stops, i.tables.factors)
+
+
 def factor_summary(spark: SparkSession, folder: str) -> DataFrame:
     i = LineInputs(spark, folder)
     return factors.factor_summary(i.stops, i.tables.factors)
@@ -559,6 +591,23 @@ def refresh_prepared_batches(spark: SparkSession, folder: str, rebuild: bool = F
     return refresh.refresh_prepared_batches(spark, read_line_tables(spark, folder).batches, root, rebuild)
 
 
+def code_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all current batches with clear product-code repairs applied; return the repairs.
+
+    The newest table lies under ``repaired_batches`` of the job's output.
+    """
+    t = read_line_tables(spark, folder)
+    repairs = write_and_reload(spark, _code_repairs.code_repairs(t.batches, t.products), run_folder(spark, folder, "code_repairs"))
+    replace_table(spark, _code_repairs.repaired_batches(t.batches, repairs), output_root(spark, folder, "repaired_batches"))
+    return repairs
+
+
+def refresh_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Store current batches and stops by month, rewriting only months with new loads; return the log of runs."""
+    t = read_line_tables(spark, folder)
+    return monthly.refresh_months(spark, t.batches, t.downtime_wide, output_root(spark, folder, "batches_by_month"))
+
+
 # -- approximate aggregates and models -----------------------------------------
 
 

@@ -8,22 +8,29 @@ import pytest
 from lineworks import jobs
 from lineworks.operators import current, facts
 from lineworks.plans import (
+    bottles,
+    code_repairs,
     dashboard,
+    drivers,
     effectiveness,
     factors,
     forecast,
     line,
+    monthly,
     operators,
     products,
     quality,
+    recurrence,
     refresh,
+    season,
     table_rules,
 )
 from tests.compare import compare, duckdb_rows
 
 FOLDERS = ["sf0.01", "odd"]
 SQL_MODULES = [
-    current, dashboard, effectiveness, facts, factors, forecast, line, operators, products, quality, refresh, table_rules,
+    bottles, code_repairs, current, dashboard, drivers, effectiveness, facts, factors, forecast, line, monthly, operators,
+    products, quality, recurrence, refresh, season, table_rules,
 ]
 REFERENCE_SQL = {
     name.removesuffix("_SQL").lower(): getattr(module, name)
