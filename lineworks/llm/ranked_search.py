@@ -11,7 +11,9 @@ result is that of scoring every document in full.
 Word frequencies and the mean length are those of all documents.  Every query has to
 meet every shard, so queries travel in compressed blocks that hold each of their
 words once.  Blocks stream past a shard's index, so the number of queries is not
-bounded by memory, and each shard sends its own best ``k`` to the merge.
+bounded by memory.  Shards are searched in growing rounds.  A query takes its ``k``-th
+best score so far into the next round, and shards return only what reaches it, so few
+rows come back however many shards there are.
 
 Defined results for odd rows: a null text or one without words matches nothing and,
 as a query, finds nothing; equal scores are ordered by id; rows with equal ids are
@@ -39,7 +41,10 @@ SHARD_WORDS = 3_000_000
 #: Different words per query, added up, after which a block of queries is closed.
 QUERY_BLOCK_WORDS = 500_000
 
-_RESULT_SCHEMA = "query_id long, doc_id long, score double"
+#: How many times more shards each round of the search takes than the one before.
+ROUND_GROWTH = 4
+
+_RESULT_SCHEMA = "block_id long, query_id long, doc_id long, score double"
 
 
 def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,6 +84,7 @@ class ShardIndex:
         edge[1:] = block[1:] != block[:-1]
         edge[self.start] = True
         first = np.flatnonzero(edge)  # of each word's postings in each block
+        self.group_start = np.append(first, len(by_term))
         self.block, self.block_most = block[first], np.maximum.reduceat(self.weight, first) if len(first) else np.zeros(0)
         self.block_start, self.block_end = np.searchsorted(first, self.start), np.searchsorted(first, self.end)
 
@@ -89,36 +95,40 @@ class ShardIndex:
         at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
         return np.where(self.terms[at] == terms, at, -1)
 
-    def search(self, at: np.ndarray, factors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the best ``k`` documents for weighted words, given by their ``places``."""
+    def search(self, at: np.ndarray, factors: np.ndarray, k: int, least: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the best ``k`` documents that reach ``least``, for weighted words given by their ``places``."""
         at, factors = at[at >= 0], factors[at >= 0]
-        if not len(at):
-            return self.ids[:0], np.zeros(0)
         order = np.argsort(-self.most[at] * factors, kind="stable")
         at, factors = at[order], factors[order]
         rest = np.append(np.cumsum((self.most[at] * factors)[::-1])[::-1], 0.0)
+        if not len(at) or rest[0] < least * (1 - 1e-9):
+            return self.ids[:0], np.zeros(0)
         score, done, step = np.zeros(len(self.ids)), 0, 16
         while done < len(at):
             now = slice(done, done + step)
             posting, factor = _ranges(self.start[at[now]], self.end[at[now]], factors[now])
             score += np.bincount(self.place[posting], self.weight[posting] * factor, len(score))
             done, step = min(done + step, len(at)), 2 * step
-            bar = np.partition(score, -k)[-k] if done < len(at) and len(score) > k else 0.0
-            if bar > rest[done]:  # no document without a score can still pass
-                left = at[done:]
-                group, factor = _ranges(self.block_start[left], self.block_end[left], factors[done:])
-                later = np.bincount(self.block[group], self.block_most[group] * factor, self.blocks)
-                alive = score + np.repeat(later, BLOCK_DOCUMENTS)[: len(score)] >= bar * (1 - 1e-12)
-                posting, factor = _ranges(self.start[left], self.end[left], factors[done:])
-                kept = alive[self.place[posting]]
-                posting, factor = posting[kept], factor[kept]
-                score = np.where(alive, score + np.bincount(self.place[posting], self.weight[posting] * factor, len(score)), 0)
+            bar = max(np.partition(score, -k)[-k] if done < len(at) and len(score) > k else 0.0, least * (1 - 1e-9))
+            if done < len(at) and bar > rest[done]:  # no document without a score can still pass
+                score = self._finish(score, at[done:], factors[done:], bar)
                 break
-        chosen = np.flatnonzero(score >= max(np.partition(score, -k)[-k] * (1 - 1e-9), 1e-12) if len(score) > k else score > 0)
+        bar = max(np.partition(score, -k)[-k] if len(score) > k else 0.0, least)
+        chosen = np.flatnonzero(score >= max(bar * (1 - 1e-9), 1e-12))
         score = np.round(score[chosen], 9)
         best = np.lexsort((self.ids[chosen], -score))[:k]
         return self.ids[chosen[best]], score[best]
 
+    def _finish(self, score: np.ndarray, at: np.ndarray, factors: np.ndarray, bar: float) -> np.ndarray:
+        """Add the remaining words, reading only blocks of postings in which a document can still reach ``bar``."""
+        group, factor = _ranges(self.block_start[at], self.block_end[at], factors)
+        later = np.bincount(self.block[group], self.block_most[group] * factor, self.blocks)
+        alive = score + np.repeat(later, BLOCK_DOCUMENTS)[: len(score)] >= bar * (1 - 1e-12)
+        wanted = np.logical_or.reduceat(alive, np.arange(0, len(alive), BLOCK_DOCUMENTS))[self.block[group]]
+        group, factor = group[wanted], factor[wanted]
+        posting, factor = _ranges(self.group_start[group], self.group_start[group + 1], factor)
+        return np.where(alive, score + np.bincount(self.place[posting], self.weight[posting] * factor, len(score)), 0)
+
 
 def _ranges(starts: np.ndarray, ends: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All places of several ranges, and each range's value at each of its places."""
@@ -155,14 +165,14 @@ def _query_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield block(held)
 
 
-def _search_block(index: ShardIndex, block: bytes, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _search_block(index: ShardIndex, block: bytes, bars: dict[int, float], k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Each query of a block with the ids and scores of its best documents in the shard."""
     with np.load(io.BytesIO(block)) as b:
         ids, sizes, places = b["ids"], b["sizes"], np.cumsum(b["steps"], dtype=np.int64)
         at, factors = index.places(b["terms"])[places], b["rarity"][places] * b["counts"]
     ends = np.cumsum(sizes)
     for query, start, end in zip(ids.tolist(), ends - sizes, ends, strict=True):
-        yield query, *index.search(at[start:end], factors[start:end], k)
+        yield query, *index.search(at[start:end], factors[start:end], k, bars.get(query, 0.0))
 
 
 def _search(mean_size: float, k: int):
@@ -171,7 +181,7 @@ def _search(mean_size: float, k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, index, held = None, None, []
         for batch in batches:
-            shards, ids, sizes = (batch.column(c).to_pylist() for c in ("shard", "id", "size"))
+            shards, ids, sizes, bars = (batch.column(c).to_pylist() for c in ("shard", "id", "size", "bars"))
             terms, counts, blocks = (batch.column(c) for c in ("terms", "counts", "block"))
             for row in range(batch.num_rows):
                 if shards[row] != shard:
@@ -183,10 +193,10 @@ def _search(mean_size: float, k: int):
                     columns = list(zip(*held, strict=True)) or [[]] * 4
                     index = ShardIndex(np.array(columns[0], np.int64), np.array(columns[1]), columns[2], columns[3], mean_size)
                     held, columns = [], []
-                found = list(_search_block(index, blocks[row].as_py(), k))
+                found = list(_search_block(index, blocks[row].as_py(), {b["query_id"]: b["score"] for b in bars[row] or []}, k))
                 queries = np.repeat([x[0] for x in found], [len(x[1]) for x in found]).astype(np.int64)
                 results = (np.concatenate([x[c] for x in found]) for c in (1, 2))
-                yield pa.RecordBatch.from_arrays([pa.array(queries), *map(pa.array, results)], ["query_id", "doc_id", "score"])
+                yield pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(ids[row]), len(queries)), pa.array(queries), *map(pa.array, results)], ["block_id", "query_id", "doc_id", "score"])
 
     return run
 
@@ -209,12 +219,22 @@ def best_matches(documents: DataFrame, queries: DataFrame, k: int = 10) -> DataF
     rarity = F.log(1 + (F.lit(total) - F.col("holders") + 0.5) / (F.col("holders") + 0.5))
     weighted = asked.join(holders, "term").select("id", F.struct("term", "count", rarity.alias("rarity")).alias("x"))
     by_query = weighted.groupBy("id").agg(F.sort_array(F.collect_list("x")).alias("x"))
-    blocks = stored(by_query.mapInArrow(_query_blocks, "block binary"), "query-blocks")
-    spread = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
+    blocks = stored(by_query.mapInArrow(_query_blocks, "block binary").select(F.monotonically_increasing_id().alias("id"), "block"), "query-blocks")
     shard = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard")
     indexed = vectors.select(shard, "id", "size", "terms", "counts")
-    rows = indexed.unionByName(blocks.select(spread.alias("shard"), "block"), allowMissingColumns=True)
-    in_order = rows.repartition(shards, "shard").sortWithinPartitions("shard", F.col("block").isNotNull())
-    found = in_order.mapInArrow(_search(all_words / max(total, 1), k), _RESULT_SCHEMA)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
+    best, asking, first, count = None, blocks, 0, 1
+    while first < shards:
+        last = min(first + count, shards) - 1
+        spread = asking.withColumn("shard", F.explode(F.sequence(F.lit(first), F.lit(last))))
+        rows = indexed.where(F.col("shard").between(first, last)).unionByName(spread, allowMissingColumns=True)
+        if best is None:
+            rows = rows.withColumn("bars", F.lit(None).cast("array<struct<query_id: long, score: double>>"))
+        in_order = rows.repartitionById(last - first + 1, F.col("shard") - first).sortWithinPartitions("shard", F.col("block").isNotNull())
+        found = in_order.mapInArrow(_search(all_words / max(total, 1), k), _RESULT_SCHEMA)
+        found = found if best is None else found.unionByName(best.drop("rank"))
+        best = stored(found.withColumn("rank", rank).where(F.col("rank") <= k), "best-matches")
+        bars = best.where(F.col("rank") == k).groupBy(F.col("block_id").alias("id")).agg(F.collect_list(F.struct("query_id", "score")).alias("bars"))
+        asking = blocks.join(bars, "id", "left")  # a bar for each query of a block
+        first, count = last + 1, ROUND_GROWTH * count
+    return best.select("query_id", "rank", "doc_id", "score")
