@@ -19,7 +19,7 @@ from lineworks.operators.facts import FACT_COLUMNS, batch_details, flavor_pairs
 from lineworks.operators.facts import batch_facts as _batch_facts
 from lineworks.operators.facts import prepare_batches as _prepare_batches
 from lineworks.plans import approx, dashboard, effectiveness, factors, forecast, line, models, operators, products
-from lineworks.plans import bottles, drivers, monthly, quality, recurrence, refresh, season, shift_points, table_rules
+from lineworks.plans import bottles, drivers, effects, monthly, quality, recurrence, refresh, season, shift_points, table_rules
 from lineworks.plans import code_repairs as _code_repairs
 from lineworks.sources.prepared import input_fingerprint, materialize, replace_table
 from lineworks.sources.tables import (
@@ -213,6 +213,12 @@ def downtime_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
     return drivers.downtime_change_drivers(LineInputs(spark, folder).details)
 
 
+def duration_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch minutes per operator, product, shift and line, each cleared of the others."""
+    shared_folder(spark)  # names a checkpoint folder for a local session without one
+    return effects.duration_effects(LineInputs(spark, folder).details)
+
+
 def lost_bottles(spark: SparkSession, folder: str) -> DataFrame:
     """Bottles that each cause costs a line, not filled or spoiled."""
     i = LineInputs(spark, folder)
@@ -669,6 +675,13 @@ def stream_factor_downtime(spark: SparkSession, folder: str) -> DataFrame:
     return _stream_job(spark, folder, "stream_factor_downtime", "downtime_wide", merge.stream_factor_downtime)
 
 
+def silent_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the loads and report lines that sent nothing for more than ten days."""
+    from lineworks.streaming import silence
+
+    return _stream_job(spark, folder, "silent_lines", "batches", silence.silent_lines)
+
+
 def line_report_run(spark: SparkSession, folder: str) -> DataFrame:
     """Write all line reports from the prepared tables; return the report manifest."""
     from lineworks.plans.report_run import run_line_reports

@@ -25,12 +25,13 @@ from lineworks.plans import (
     season,
     table_rules,
 )
+from lineworks.streaming import silence
 from tests.compare import compare, duckdb_rows
 
 FOLDERS = ["sf0.01", "odd"]
 SQL_MODULES = [
     bottles, code_repairs, current, dashboard, drivers, effectiveness, facts, factors, forecast, line, monthly, operators,
-    products, quality, recurrence, refresh, season, table_rules,
+    products, quality, recurrence, refresh, season, silence, table_rules,
 ]
 REFERENCE_SQL = {
     name.removesuffix("_SQL").lower(): getattr(module, name)
