@@ -21,6 +21,7 @@ from lineworks.operators.facts import prepare_batches as _prepare_batches
 from lineworks.plans import approx, dashboard, effectiveness, factors, forecast, line, models, operators, products
 from lineworks.plans import bottles, drivers, effects, monthly, quality, recurrence, refresh, season, shift_points, table_rules
 from lineworks.plans import code_repairs as _code_repairs
+from lineworks.plans import report_books
 from lineworks.sources.prepared import input_fingerprint, materialize, replace_table
 from lineworks.sources.tables import (
     LineTables,
@@ -597,6 +598,16 @@ def refresh_prepared_batches(spark: SparkSession, folder: str, rebuild: bool = F
     return refresh.refresh_prepared_batches(spark, read_line_tables(spark, folder).batches, root, rebuild)
 
 
+def report_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish a workbook per line with its downtime per day, cause and operator; return the rows read back.
+
+    The newest workbooks lie in the newest complete folder under ``report_workbooks`` of the job's output.
+    """
+    i = LineInputs(spark, folder)
+    rows = report_books.sheet_rows(i.details, i.stops, i.tables.factors)
+    return report_books.read_report_workbooks(spark, report_books.write_report_workbooks(spark, rows, output_root(spark, folder, "report_workbooks")))
+
+
 def code_repairs(spark: SparkSession, folder: str) -> DataFrame:
     """Write all current batches with clear product-code repairs applied; return the repairs.
 

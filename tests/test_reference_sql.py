@@ -22,6 +22,7 @@ from lineworks.plans import (
     quality,
     recurrence,
     refresh,
+    report_books,
     season,
     table_rules,
 )
@@ -31,7 +32,7 @@ from tests.compare import compare, duckdb_rows
 FOLDERS = ["sf0.01", "odd"]
 SQL_MODULES = [
     bottles, code_repairs, current, dashboard, drivers, effectiveness, facts, factors, forecast, line, monthly, operators,
-    products, quality, recurrence, refresh, season, silence, table_rules,
+    products, quality, recurrence, refresh, report_books, season, silence, table_rules,
 ]
 REFERENCE_SQL = {
     name.removesuffix("_SQL").lower(): getattr(module, name)
