@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lineworks.llm.repeated_passages import winnow
-from lineworks.llm.words import shingles, words
+from lineworks.llm.words import shingles, text_bytes, words
 
 _CREATIVE_COMMONS = {
     "BY": "Attribution",
@@ -117,6 +117,34 @@ for _kind, _words in _CREATIVE_COMMONS.items():
         TEMPLATES[f"CC-{_kind}-{_version} notice"] = f"This work is licensed under a Creative Commons {_words} {_version} {_port} License."
 
 
+#: SPDX identifiers, each with the ways its licence is called in "under the ...".
+NAMES = {
+    "MIT": ["MIT License", "MIT licence"],
+    "Apache-2.0": ["Apache License 2.0", "Apache License v2.0", "Apache 2.0 License", "Apache-2.0 License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License"],
+    "ISC": ["ISC License"],
+    "MPL-2.0": ["Mozilla Public License 2.0", "MPL 2.0", "MPL-2.0 License"],
+    "Unlicense": ["The Unlicense"],
+    "CC0-1.0": ["CC0 1.0 Universal", "CC0 1.0 License"],
+}
+for _name, _version, _, _kind in _GNU:
+    _short = [f"{_name}v{_version}", f"{_name} v{_version}", f"{_name} {_version}", f"GNU {_name} v{_version}", f"GNU {_name}v{_version}"]
+    NAMES[_gnu_name(_name, _version)] = _short + [f"GNU {_kind}General Public License v{_version}", f"GNU {_kind}General Public License v{_version}.0"]
+for _kind in _CREATIVE_COMMONS:
+    NAMES |= {f"CC-{_kind}-{_version}": [f"CC {_kind} {_version} license"] for _version in ("3.0", "4.0")}
+for _id, _names in NAMES.items():
+    TEMPLATES[f"{_id} identifier"] = f"SPDX-License-Identifier: {_id}"
+    for _name in _names:
+        TEMPLATES[f"{_id} as {_name}"] = f"under the {_name}"
+
+
+def spdx_id(template: str) -> str | None:
+    """The licence that a template of ``TEMPLATES`` stands for; None for one that several licences share."""
+    name = template.split(" ")[0]
+    return None if name == "BSD" else name
+
+
 def _telling_words() -> dict[str, str]:
     """Per template, a pattern for the words that tell its licence and version from related ones."""
     out = {"MIT": r"\bmit\b", "BSD-3-Clause conditions": r"\bneither the names?\b", "CC0-1.0 title": r"\bcc0 1\.0\b"}
@@ -130,6 +158,9 @@ def _telling_words() -> dict[str, str]:
         for version in ("3.0", "4.0"):
             out[f"CC-{kind}-{version}"] = rf"\bcc.{kind.lower()}.{re.escape(version)}(?!\d)"
             out[f"CC-{kind}-{version} notice"] = rf"\bcommons {words_.lower()} {re.escape(version)}(?!\d)"
+    for name, called in NAMES.items():
+        out[f"{name} identifier"] = rf"identifier:? \(?{re.escape(name.lower())}(?:-o\w*(?:-\w*)?|\+)?(?![-.\w])"
+        out |= {f"{name} as {c}": rf"\bunder the {re.escape(c.lower())}(?!\.?\d)\b" for c in called}
     return out
 
 
@@ -137,8 +168,10 @@ TELLING_WORDS = _telling_words()
 
 #: The band is at most half the template, so that two short notices in a row stay apart.
 RUN_WORDS, WINDOW, BAND = 3, 2, 8
+#: Marks right behind a notice that belong to it.
+CLOSING_MARKS = re.compile(rb"[.,;:!?)\"']*")
 
-_SCHEMA = "doc_id long, license string, start long, end long, matched_words int, coverage double"
+_SCHEMA = "doc_id long, license string, spdx_id string, start long, end long, matched_words int, coverage double"
 
 
 def banded_alignment(template: np.ndarray, text: np.ndarray, shift: int, band: int = BAND) -> tuple[int, int, int]:
@@ -165,10 +198,20 @@ def banded_alignment(template: np.ndarray, text: np.ndarray, shift: int, band: i
     return best[0], best[2], last + 1
 
 
+_SEPARATORS = np.arange(256, dtype=np.uint8)
+_SEPARATORS[[b for b in range(0x21, 0x7F) if not chr(b).isalnum()]] = 0x20
+
+
+def _without_punctuation(column: pa.Array) -> pa.Array:
+    """Texts with a space for each ASCII punctuation mark, so that words keep their places."""
+    offsets, data = text_bytes(column)
+    return pa.LargeStringArray.from_buffers(len(column), pa.py_buffer(offsets), pa.py_buffer(_SEPARATORS[data]))
+
+
 def _scan(templates: dict[str, str], telling: dict[str, str], least_coverage: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, index = list(templates), {}
-        (known,) = words(pa.array(list(templates.values()))) if templates else (None,)
+        (known,) = words(_without_punctuation(pa.array(list(templates.values())))) if templates else (None,)
         bounds = known.bounds() if templates else np.zeros(1, int)
         own = [known.hash[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
         for t, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
@@ -178,7 +221,7 @@ def _scan(templates: dict[str, str], telling: dict[str, str], least_coverage: fl
         prints = np.array(sorted(index), np.uint64)
         for batch in batches:
             rows, ids = [], batch.column(0).to_pylist()
-            for w in words(batch.column(1)) if templates else ():
+            for w in words(_without_punctuation(batch.column(1))) if templates else ():
                 hashed, whole = shingles(w, RUN_WORDS)
                 starts = w.bounds()
                 hits = np.flatnonzero(whole & (prints[np.minimum(np.searchsorted(prints, hashed), len(prints) - 1)] == hashed))
@@ -207,11 +250,12 @@ def _scan(templates: dict[str, str], telling: dict[str, str], least_coverage: fl
                         if not re.search(telling[names[t]], wording):
                             continue
                     taken.append((start, end))
-                    span = (len(raw[: w.start[start]].decode()), len(raw[: w.end[end - 1]].decode()))
-                    rows.append((ids[text], names[t], *span, count, coverage))
-            columns = list(zip(*rows, strict=True)) or [[]] * 6
-            types = [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int32(), pa.float64()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["doc_id", "license", "start", "end", "matched_words", "coverage"])
+                    close = CLOSING_MARKS.match(raw, int(w.end[end - 1])).end()
+                    span = (len(raw[: w.start[start]].decode()), len(raw[:close].decode()))
+                    rows.append((ids[text], names[t], spdx_id(names[t]) if telling else None, *span, count, coverage))
+            columns = list(zip(*rows, strict=True)) or [[]] * 7
+            types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int32(), pa.float64()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["doc_id", "license", "spdx_id", "start", "end", "matched_words", "coverage"])
 
     return run
 
@@ -220,7 +264,7 @@ def find_licenses(documents: DataFrame, templates: dict[str, str] | None = None,
     """Notices in each text: which, where (characters ``start`` to ``end``), and how much of the template.
 
     ``documents`` has ``doc_id`` and ``text``; ``templates`` maps names to
-    texts of at least three words, ``TEMPLATES`` by default.  Where notices overlap,
+    texts of at least three words, ``TEMPLATES`` by default, for which ``spdx_id`` names the licence.  Where notices overlap,
     the one with the most matched words is reported.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")

@@ -141,9 +141,9 @@ def evolve(population: list[Packing], pieces: Counter, capacity: int, seed: int)
     rng = random.Random(seed)
     least = -(-sum(k * n for k, n in pieces.items()) // capacity)
     population = population + [best_fit(pieces, capacity, rng) for _ in range(POPULATION - len(population))]
-    for _ in range(GENERATIONS):
+    for generation in range(GENERATIONS):
         population.sort(key=quality)
-        if bins(population[0]) == least:
+        if generation and bins(population[0]) == least:
             break
         children = [crossover(*rng.sample(population, 2), pieces, capacity, rng) for _ in range(POPULATION // 2)]
         population = sorted(population + children, key=quality)[:POPULATION]
@@ -160,7 +160,7 @@ def pack_lengths(spark: SparkSession, pieces: Counter, capacity: int) -> Packing
         return pd.DataFrame({"elite": [json.dumps(evolve(guests, pieces, capacity, int(rows["seed"].iloc[0])))]})
 
     for epoch in range(EPOCHS):
-        if bins(min(elites, key=quality)) == least:
+        if not pieces or (epoch and bins(min(elites, key=quality)) == least):
             break
         rows = [(k, epoch * ISLANDS + k, json.dumps(elites[(k + shift) % len(elites)])) for k in range(ISLANDS) for shift in range(min(2, len(elites)))]
         islands = spark.createDataFrame(rows, "island int, seed int, elites string")

@@ -16,7 +16,8 @@ in the archive.  Folders can be on any file system that PyArrow opens.
 
 Defined results for odd rows: a null payload is empty, a null or empty address is
 left out and read as null; pages with equal payloads and equal ids are one
-response and its revisits, and pages with a null id are responses.
+response and its revisits, and pages with a null id are responses.  Reading an archive
+file that ends within a record fails with an error that names the file and the place.
 """
 
 from __future__ import annotations
@@ -137,13 +138,20 @@ def _members(stream: pa.NativeFile, size: int) -> Iterator[tuple[int, bytes]]:
     while at < size:
         stream.seek(at)
         start = stream.read(FIRST_BYTES)
+        if len(start) < 24:  # shorter than any member
+            raise EOFError(at)
+        length = struct.unpack("<Q", start[16:24])[0] if start[3] & 4 and start[12:14] == b"SL" else 0
+        if at + length > size:
+            raise EOFError(at)
         yield at, start
-        if start[3] & 4 and start[12:14] == b"SL":
-            at += struct.unpack("<Q", start[16:24])[0]
+        if length:
+            at += length
             continue
         inflater, chunk = zlib.decompressobj(31), start
         read = 0
-        while not inflater.eof and chunk:
+        while not inflater.eof:
+            if not chunk:
+                raise EOFError(at)
             read += len(chunk)
             inflater.decompress(chunk)
             chunk = b"" if inflater.eof else stream.read(1 << 20)
@@ -198,6 +206,8 @@ class WarcReader(DataSourceReader):
                 return inflater.decompress(inflater.unconsumed_tail, limit)
             stream.seek(waiting)
             chunk = stream.read(limit)
+            if not chunk:
+                raise EOFError(at)
             waiting += len(chunk)
             return inflater.decompress(chunk, limit)
 
@@ -233,14 +243,17 @@ class WarcReader(DataSourceReader):
         system, _ = _open(self.folder)
         rows, held = [], 0
         with system.open_input_file(partition.path) as stream:
-            for at, start in _members(stream, stream.size()):
-                row = self._row(stream, at, start)
-                if row:
-                    rows.append(row)
-                    held += 200 + len(row["payload"] or b"")
-                if held > BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, _ARROW_SCHEMA)
-                    rows, held = [], 0
+            try:
+                for at, start in _members(stream, stream.size()):
+                    row = self._row(stream, at, start)
+                    if row:
+                        rows.append(row)
+                        held += 200 + len(row["payload"] or b"")
+                    if held > BATCH_BYTES:
+                        yield pa.RecordBatch.from_pylist(rows, _ARROW_SCHEMA)
+                        rows, held = [], 0
+            except EOFError as end:
+                raise ValueError(f"{partition.path} is cut off in its record at byte {end}") from end
         if rows:
             yield pa.RecordBatch.from_pylist(rows, _ARROW_SCHEMA)
 

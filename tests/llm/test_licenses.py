@@ -69,3 +69,27 @@ def test_query_finds_every_exact_notice(spark, data_dir):
     assert want
     assert want <= got
     assert len(got) <= 1.1 * len(want)
+
+
+def test_usual_short_wordings(spark):
+    # Sentences made up for the test; none is a template.
+    texts = {
+        "This project is licensed under the MIT License": "MIT",
+        "Distributed under the MIT license (see LICENSE).": "MIT",
+        "// SPDX-License-Identifier: Apache-2.0": "Apache-2.0",
+        "Licensed under the BSD 3-Clause License.": "BSD-3-Clause",
+        "# SPDX-License-Identifier: GPL-2.0-or-later\nimport os": "GPL-2.0",
+        "You may use it under the GPLv3, or ask us.": "GPL-3.0",
+        "Code is available under the Apache License 2.0; docs are not.": "Apache-2.0",
+        "Released under the GNU Lesser General Public License v2.1": "LGPL-2.1",
+        "(SPDX-License-Identifier: (MIT OR Apache-2.0))": "MIT",
+        "SPDX-License-Identifier: CC-BY-SA-4.0": "CC-BY-SA-4.0",
+        "SPDX-License-Identifier: LicenseRef-Own": None,
+        "Works under the new license of the city.": None,
+        "Licensed under the BSD 4-Clause License.": None,
+    }
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {}
+    for r in find_licenses(rows).collect():
+        got.setdefault(r.doc_id, set()).add(r.spdx_id)
+    assert {text: got.get(k, {None}) for k, text in enumerate(texts)} == {text: {name} for text, name in texts.items()}

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from lineworks.llm.packing import bins, best_fit, crossover, pack_documents, pack_lengths, packed_sequences
+from lineworks.llm.packing import bins, best_fit, crossover, evolve, pack_documents, pack_lengths, packed_sequences
 from lineworks.llm.queries import packed_documents
 from lineworks.llm.tokens import default_tokenizer, encoder
 
@@ -72,6 +72,37 @@ def test_islands_find_a_packing_without_room(spark):
     assert bins(packing) <= 41
 
 
+def fewest_bins(pieces: tuple[int, ...], capacity: int) -> int:
+    """By trying every bin for every piece."""
+    best = len(pieces)
+
+    def place(k: int, rooms: tuple[int, ...]) -> None:
+        nonlocal best
+        if len(rooms) >= best:
+            return
+        if k == len(pieces):
+            best = len(rooms)
+            return
+        for room in set(rooms):
+            if room >= pieces[k]:
+                left = list(rooms)
+                left.remove(room)
+                place(k + 1, (*left, room - pieces[k]))
+        place(k + 1, (*rooms, capacity - pieces[k]))
+
+    place(0, ())
+    return best
+
+
+def test_small_inputs_get_the_fewest_bins():
+    rng = random.Random(6)
+    for _ in range(150):
+        pieces = tuple(sorted((rng.randrange(1, 21) for _ in range(rng.randrange(2, 10))), reverse=True))
+        packing = evolve([best_fit(Counter(pieces), 20)], Counter(pieces), 20, seed=1)
+        assert pieces_of(packing) == Counter(pieces)
+        assert bins(packing) == fewest_bins(pieces, 20), pieces
+
+
 def test_odd_rows(spark):
     texts = [None, "", "one", "word " * 9000, "word " * 49, "é" * 30, "one"]
     rows = [(k, t, 7) for k, t in enumerate(texts)]

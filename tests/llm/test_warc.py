@@ -4,6 +4,8 @@ import hashlib
 
 from pyspark.sql import functions as F
 
+import pytest
+
 from lineworks.llm.queries import archived_pages
 from lineworks.llm.warc import ID_PREFIX, gzip_member, measure_payloads, payload_digest, read_warc, record, write_warc
 
@@ -63,6 +65,21 @@ def test_damaged_payloads_are_noticed(spark, tmp_path):
     assert [(r.payload_length, r.payload_digest) for r in got] == [(len(p), payload_digest(p)) for p in (b"<p>other</p>", b"<p>sound")]
 
 
+def test_cut_off_archives_fail_at_once(spark, tmp_path):
+    # Archives cut off on purpose for the test, with and without stored lengths.
+    sound = [record(k, "http://a.example/", bytes(range(256)) * 40, None, "2024-01-01T00:00:00Z") for k in (1, 2)]
+    for name, pack in ("lengths", gzip_member), ("plain", gzip.compress):
+        whole = b"".join(map(pack, sound))
+        second = len(pack(sound[0]))
+        for cut in (second + 10, second + 40, len(whole) - 9, len(whole) - 1):
+            folder = tmp_path / f"{name}-{cut}"
+            folder.mkdir()
+            (folder / "x.warc.gz").write_bytes(whole[:cut])
+            for payload in (True, False):
+                with pytest.raises(Exception, match=f"x.warc.gz is cut off in its record at byte {second}"):
+                    read_warc(spark, str(folder), payload).collect()
+
+
 def test_empty_table(spark, tmp_path):
     write_warc(spark.createDataFrame([], "page_id long, url string, html string"), f"{tmp_path}/archive")
     assert read_warc(spark, f"{tmp_path}/archive").collect() == []
