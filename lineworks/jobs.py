@@ -12,6 +12,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lineworks import schemas
 from lineworks.operators.current import stops_of
@@ -539,16 +540,12 @@ def operator_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_batch_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Write clean and quarantined batch rows; return the quarantined ones."""
+    """Write the batch rows once, sound and quarantined ones apart; return the quarantined ones."""
+    checked = quality.with_quarantine_reasons(read_line_tables(spark, folder).batches)
+    checked = checked.withColumn("sound", F.size("reasons") == 0)
     root = run_folder(spark, folder, "batch_quarantine")
-    checked = write_and_reload(
-        spark, quality.with_quarantine_reasons(read_line_tables(spark, folder).batches), f"{root}/checked"
-    )
-    from pyspark.sql import functions as F
-
-    write_table(checked.where(F.size("reasons") == 0).drop("reasons"), f"{root}/clean")
-    write_table(checked.where(F.size("reasons") > 0), f"{root}/quarantined")
-    return spark.read.parquet(f"{root}/quarantined")
+    write_table(checked, root, partition_by=["sound"])
+    return spark.read.schema(checked.schema).parquet(root).where("not sound").drop("sound")
 
 
 def workbook_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

@@ -322,6 +322,12 @@ BATCH_EFFICIENCY_SQL = f"""{BASE}, tg AS (SELECT DISTINCT product, min_batch_min
                     WHEN b.batch_minutes < tg.min_batch_minutes THEN 'Faster' ELSE 'On Time' END AS status
         FROM prep b JOIN tg ON tg.product = b.product"""
 
+EFFICIENCY_FIGURES = """count(*) AS row_count, count(*) FILTER (status = 'Delayed') AS delayed_count, count(*) FILTER (status = 'Faster') AS faster_count,
+               count(*) FILTER (status = 'On Time') AS on_time_count, avg(difference_minutes) AS mean_difference_minutes,
+               count(*) FILTER (status = 'Delayed') / count(*) AS delayed_share"""
+OPERATOR_EFFICIENCY_SQL = f"SELECT operator, {EFFICIENCY_FIGURES} FROM ({BATCH_EFFICIENCY_SQL}) GROUP BY 1"
+PRODUCT_EFFICIENCY_SQL = f"SELECT product, {EFFICIENCY_FIGURES} FROM ({BATCH_EFFICIENCY_SQL}) GROUP BY 1"
+
 DOWNTIME_BY_FLAVOR_SQL = f"""{BASE}
         SELECT p.flavor, sum(s.downtime_minutes) AS downtime_minutes
         FROM stops s JOIN prep b USING (batch_id) JOIN pairs p ON p.product = b.product

@@ -206,7 +206,6 @@ def late_arrivals(batches: DataFrame, max_lag_days: int = 14) -> DataFrame:
         first.where(F.col("production_date").isNotNull())
         .select("batch_id", "production_date", "first_loaded_at", lag.cast("int").alias("days_late"))
         .where(F.col("days_late") > max_lag_days)
-        .orderBy("batch_id")
     )
 
 
@@ -217,7 +216,7 @@ def orphan_downtime(stops: DataFrame, batches: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("stop_count"),
         F.sum("downtime_minutes").alias("downtime_minutes"),
     )
-    return per_batch.join(known, "batch_id", "left_anti").orderBy("batch_id")
+    return per_batch.join(known, "batch_id", "left_anti")
 
 
 def canonical_operator(c: F.Column) -> F.Column:
