@@ -46,6 +46,8 @@ PART_GROUPS = 1 << 20
 TREE_GROUPS, LEAF_POINTS = 128, 32
 #: Bytes of shingles that one block of a cluster holds on average at most.
 BLOCK_BYTES = 32 << 20
+#: Different sets that one block of a cluster holds on average at most, as time grows with their square.
+BLOCK_SETS = 2000
 #: Up to so many differences, or where parts would hold too few shingles, documents must agree in two parts.
 PAIRED_DIFFERENCES = 4
 
@@ -252,7 +254,7 @@ def link_similar_documents(
     sizes = (
         clusters.join(classes.select("node", "n_shingles"), "node")
         .groupBy("component")
-        .agg(F.ceil(F.sum("n_shingles") * 8 / BLOCK_BYTES).cast("int").alias("blocks"))
+        .agg(F.ceil(F.greatest(F.sum("n_shingles") * 8 / BLOCK_BYTES, F.count("*") / BLOCK_SETS)).cast("int").alias("blocks"))
     )
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))

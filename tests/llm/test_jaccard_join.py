@@ -4,6 +4,7 @@ import re
 import numpy as np
 import pytest
 
+from lineworks.llm import jaccard_join
 from lineworks.llm.jaccard_join import CountTree, Levels, joining_links, link_similar_documents
 from lineworks.llm.queries import near_duplicate_documents
 
@@ -89,3 +90,17 @@ def test_query_on_documents(spark, data_dir):
     rows = [tuple(r) for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()]
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_documents(spark, folder).collect()}
     assert got == expected(rows, 3, 90)
+
+
+def test_many_short_near_copies_are_searched_in_several_tasks(spark, monkeypatch):
+    # Texts made up for the test: chains of copies, each with one word more changed than the one before.
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 20)
+    rows = []
+    for chain in range(3):
+        text = [f"w{chain}x{k}" for k in range(60)]
+        for step in range(50):
+            text[(7 * step) % 60] = f"new{chain}y{step}"
+            rows.append((1000 * chain + step, " ".join(text)))
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in link_similar_documents(documents, shingle_words=1, percent=90).collect()}
+    assert got == {k: k // 1000 * 1000 for k, _ in rows}
