@@ -227,15 +227,12 @@ def link_similar_documents(
     """
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     profiles = stored(texts.mapInArrow(_profiles(shingle_words, percent), "id long, n_shingles long, set long, keys array<long>, common int"), "shingle-profiles")
-    classes = stored(
-        profiles.where("n_shingles > 0")
-        .groupBy("set", "n_shingles")
-        .agg(F.min("id").alias("node"), F.first("keys").alias("keys"), F.first("common").alias("common")),
-        "shingle-sets",
-    )
+    by_set = profiles.where("n_shingles > 0").groupBy("set", "n_shingles")
+    classes = stored(by_set.agg(F.min("id").alias("node")), "shingle-sets")
+    keyed = by_set.agg(F.min("id").alias("node"), F.first("keys").alias("keys"), F.first("common").alias("common"))
     same_key = Window.partitionBy("key").orderBy("node")
     shared = stored(
-        classes.where("node is not null")
+        keyed.where("node is not null")
         .select("node", "common", F.explode("keys").alias("key"))
         .withColumn("others", F.coalesce(F.lag("node").over(same_key), F.lead("node").over(same_key)))
         .where("others is not null")
@@ -256,10 +253,11 @@ def link_similar_documents(
         .groupBy("component")
         .agg(F.ceil(F.greatest(F.sum("n_shingles") * 8 / BLOCK_BYTES, F.count("*") / BLOCK_SETS)).cast("int").alias("blocks"))
     )
+    placed = stored(clusters.join(sizes, "component"), "cluster-members")  # of known size, so a short list goes to the texts
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     members = (
-        texts.join(clusters.join(sizes, "component"), F.col("id") == F.col("node"))
+        texts.join(placed, F.col("id") == F.col("node"))
         .select("text", "node", "component", "blocks")
         .mapInArrow(_sets(shingle_words), "node long, component long, blocks int, shingles binary")
         .select("*", own.alias("own"), other.alias("other"))
