@@ -1,12 +1,9 @@
 """Exact best matches by BM25 for a table of query texts.
 
-Documents are cut into shards, and each shard gets an inverted index in which the
-postings of a word are grouped into blocks of documents with the largest score in
-each block.  For a query, the words with the largest possible scores are added up
-first.  Once the rest cannot lift a new document over the ``k``-th best score so
-far, only those documents go on whose score plus the block maxima of the words still
-to come can pass that score.  So the
-result is that of scoring every document in full.
+Documents are cut into shards, and each shard gets an inverted index.  The most common
+words have long postings that most queries share, so the index keeps them as a table of
+words by documents, and a product of two matrices adds them up for many queries at once.
+The other words are added up posting by posting.  So every document is scored in full.
 
 Word frequencies and the mean length are those of all documents.  Every query has to
 meet every shard, so queries travel in compressed blocks that hold each of their
@@ -35,7 +32,10 @@ from lineworks.llm.storage import stored
 from lineworks.llm.words import words
 
 K1, B = 1.2, 0.75
-BLOCK_DOCUMENTS = 64
+#: Share of a shard's documents that hold its common words, and cells that its table of them has at most.
+COMMON_SHARE, TABLE_CELLS = 0.1, 1 << 22
+#: Scores that are added up at a time.
+SCORE_CELLS = 1 << 19
 #: Words that a shard's documents have on average in total.
 SHARD_WORDS = 3_000_000
 #: Different words per query, added up, after which a block of queries is closed.
@@ -78,15 +78,14 @@ class ShardIndex:
         self.place, self.weight = place[by_term], weight[by_term]
         self.terms, self.start = np.unique(all_terms[by_term], return_index=True)
         self.end = np.append(self.start[1:], len(by_term))
-        self.most = np.maximum.reduceat(self.weight, self.start) if len(self.start) else np.zeros(0)
-        self.blocks = -(-len(ids) // BLOCK_DOCUMENTS)
-        block, edge = self.place // BLOCK_DOCUMENTS, np.zeros(len(self.place), bool)
-        edge[1:] = block[1:] != block[:-1]
-        edge[self.start] = True
-        first = np.flatnonzero(edge)  # of each word's postings in each block
-        self.group_start = np.append(first, len(by_term))
-        self.block, self.block_most = block[first], np.maximum.reduceat(self.weight, first) if len(first) else np.zeros(0)
-        self.block_start, self.block_end = np.searchsorted(first, self.start), np.searchsorted(first, self.end)
+        holders = self.end - self.start
+        common = np.argsort(-holders, kind="stable")[: TABLE_CELLS // max(1, len(ids))]
+        common = common[holders[common] > COMMON_SHARE * len(ids)]
+        self.row = np.full(len(self.terms), -1)
+        self.row[common] = np.arange(len(common))
+        self.table = np.zeros((len(common), len(ids)))
+        for row, k in zip(self.table, common, strict=True):
+            row[self.place[self.start[k] : self.end[k]]] = self.weight[self.start[k] : self.end[k]]
 
     def places(self, terms: np.ndarray) -> np.ndarray:
         """Place of each word in the index, -1 for words that no document has."""
@@ -95,39 +94,27 @@ class ShardIndex:
         at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
         return np.where(self.terms[at] == terms, at, -1)
 
-    def search(self, at: np.ndarray, factors: np.ndarray, k: int, least: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the best ``k`` documents that reach ``least``, for weighted words given by their ``places``."""
-        at, factors = at[at >= 0], factors[at >= 0]
-        order = np.argsort(-self.most[at] * factors, kind="stable")
-        at, factors = at[order], factors[order]
-        rest = np.append(np.cumsum((self.most[at] * factors)[::-1])[::-1], 0.0)
-        if not len(at) or rest[0] < least * (1 - 1e-9):
-            return self.ids[:0], np.zeros(0)
-        score, done, step = np.zeros(len(self.ids)), 0, 16
-        while done < len(at):
-            now = slice(done, done + step)
-            posting, factor = _ranges(self.start[at[now]], self.end[at[now]], factors[now])
+    def scores(self, sizes: np.ndarray, at: np.ndarray, factors: np.ndarray) -> np.ndarray:
+        """Scores of all documents for some queries, which have ``sizes`` weighted words given by their ``places``."""
+        query, row = np.repeat(np.arange(len(sizes)), sizes), np.where(at < 0, -1, self.row[at] if len(self.row) else -1)
+        common, rare = row >= 0, (row < 0) & (at >= 0)
+        cells = query[common] * len(self.table) + row[common]
+        total = np.bincount(cells, factors[common], len(sizes) * len(self.table)).reshape(len(sizes), -1) @ self.table
+        ends = np.searchsorted(query[rare], np.arange(len(sizes) + 1))
+        start, end, factors = self.start[at[rare]], self.end[at[rare]], factors[rare]
+        for score, a, b in zip(total, ends[:-1], ends[1:], strict=True):
+            posting, factor = _ranges(start[a:b], end[a:b], factors[a:b])
             score += np.bincount(self.place[posting], self.weight[posting] * factor, len(score))
-            done, step = min(done + step, len(at)), 2 * step
-            bar = max(np.partition(score, -k)[-k] if done < len(at) and len(score) > k else 0.0, least * (1 - 1e-9))
-            if done < len(at) and bar > rest[done]:  # no document without a score can still pass
-                score = self._finish(score, at[done:], factors[done:], bar)
-                break
-        bar = max(np.partition(score, -k)[-k] if len(score) > k else 0.0, least)
-        chosen = np.flatnonzero(score >= max(bar * (1 - 1e-9), 1e-12))
-        score = np.round(score[chosen], 9)
-        best = np.lexsort((self.ids[chosen], -score))[:k]
-        return self.ids[chosen[best]], score[best]
+        return total
 
-    def _finish(self, score: np.ndarray, at: np.ndarray, factors: np.ndarray, bar: float) -> np.ndarray:
-        """Add the remaining words, reading only blocks of postings in which a document can still reach ``bar``."""
-        group, factor = _ranges(self.block_start[at], self.block_end[at], factors)
-        later = np.bincount(self.block[group], self.block_most[group] * factor, self.blocks)
-        alive = score + np.repeat(later, BLOCK_DOCUMENTS)[: len(score)] >= bar * (1 - 1e-12)
-        wanted = np.logical_or.reduceat(alive, np.arange(0, len(alive), BLOCK_DOCUMENTS))[self.block[group]]
-        group, factor = group[wanted], factor[wanted]
-        posting, factor = _ranges(self.group_start[group], self.group_start[group + 1], factor)
-        return np.where(alive, score + np.bincount(self.place[posting], self.weight[posting] * factor, len(score)), 0)
+    def best(self, score: np.ndarray, k: int, least: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the best ``k`` documents that reach ``least``."""
+        chosen = np.flatnonzero(score >= max(least * (1 - 1e-9), 1e-12))
+        if len(chosen) > k:
+            chosen = chosen[score[chosen] >= np.partition(score[chosen], -k)[-k] * (1 - 1e-9)]
+        score = np.round(score[chosen], 9)
+        order = np.lexsort((self.ids[chosen], -score))[:k]
+        return self.ids[chosen[order]], score[order]
 
 
 def _ranges(starts: np.ndarray, ends: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -170,9 +157,12 @@ def _search_block(index: ShardIndex, block: bytes, bars: dict[int, float], k: in
     with np.load(io.BytesIO(block)) as b:
         ids, sizes, places = b["ids"], b["sizes"], np.cumsum(b["steps"], dtype=np.int64)
         at, factors = index.places(b["terms"])[places], b["rarity"][places] * b["counts"]
-    ends = np.cumsum(sizes)
-    for query, start, end in zip(ids.tolist(), ends - sizes, ends, strict=True):
-        yield query, *index.search(at[start:end], factors[start:end], k, bars.get(query, 0.0))
+    ends, step = np.append(0, np.cumsum(sizes)), max(1, SCORE_CELLS // max(1, len(index.ids)))
+    for first in range(0, len(ids), step):
+        some = slice(first, first + step)
+        own = slice(ends[first], ends[min(first + step, len(ids))])
+        for query, score in zip(ids[some].tolist(), index.scores(sizes[some], at[own], factors[own]), strict=True):
+            yield query, *index.best(score, k, bars.get(query, 0.0))
 
 
 def _search(mean_size: float, k: int):

@@ -1,6 +1,7 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from lineworks.llm import ranked_search
@@ -58,3 +59,19 @@ def test_query_equals_full_scores(spark, data_dir, monkeypatch, shard_words):
     folder = f"{data_dir}/sf0.01"
     rows = [tuple(r) for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()]
     assert_equal(similar_documents(spark, folder).collect(), expected(rows, [r for r in rows if r[0] % 100 == 0], 10))
+
+
+def test_common_words_are_added_up_for_all_queries_at_once(monkeypatch):
+    random = np.random.default_rng(5)
+    terms = [np.flatnonzero(random.random(200) < np.linspace(0.9, 0.01, 200)) for _ in range(300)]
+    documents = np.arange(300), np.array([len(x) for x in terms]), terms, [np.ones(len(x)) for x in terms], 50.0
+    index = ranked_search.ShardIndex(*documents)
+    monkeypatch.setattr(ranked_search, "TABLE_CELLS", 0)
+    plain = ranked_search.ShardIndex(*documents)
+    assert len(index.table) > 100 and len(plain.table) == 0
+    words, sizes = np.concatenate([*terms[:20], [999, 3, 3]]), np.array([*map(len, terms[:20]), 3, 0])
+    factors = random.random(len(words))
+    got = index.scores(sizes, index.places(words), factors)
+    assert got == pytest.approx(plain.scores(sizes, plain.places(words), factors))
+    assert [x > 0 for x in got[20]] == [3 in x for x in terms]
+    assert not got[21].any()
