@@ -28,8 +28,8 @@ def is_clock_text(c: Column | str) -> Column:
 def clock_seconds(c: Column | str) -> Column:
     """Seconds since midnight of a clock text; null when null or not a clock."""
     c = _col(c)
-    parts = F.split(c, ":", 3)
-    seconds = parts[0].try_cast("int") * 3600 + parts[1].try_cast("int") * 60 + parts[2].try_cast("int")
+    hour, minute, second = F.substring_index(c, ":", 1), F.substring(c, -5, 2), F.substring(c, -2, 2)
+    seconds = hour.try_cast("int") * 3600 + minute.try_cast("int") * 60 + second.try_cast("int")
     return F.when(is_clock_text(c), seconds)
 
 
@@ -41,7 +41,12 @@ def batch_minutes(start: Column | str, end: Column | str) -> Column:
     the second (22:30:00 to 01:05:00 is 155; 10:00:30 to 10:00:10 is 1440).
     Null when either time is missing.
     """
-    s, e = clock_seconds(start), clock_seconds(end)
+    return minutes_between(clock_seconds(start), clock_seconds(end))
+
+
+def minutes_between(start: Column | str, end: Column | str) -> Column:
+    """``batch_minutes`` of two times that are seconds since midnight."""
+    s, e = _col(start), _col(end)
     minutes = F.floor(e / 60) - F.floor(s / 60) + F.when(e < s, MINUTES_PER_DAY).otherwise(0)
     return minutes.cast("int")
 
@@ -57,7 +62,12 @@ def start_hour(start: Column | str) -> Column:
 
 def shift_of(start: Column | str) -> Column:
     """Shift of a batch by its start hour: 6-13 morning, 14-21 afternoon, else night."""
-    h = start_hour(start)
+    return shift_at(clock_seconds(start))
+
+
+def shift_at(start: Column | str) -> Column:
+    """``shift_of`` a time that is seconds since midnight."""
+    h = F.floor(_col(start) / 3600)
     return (
         F.when(h.between(6, 13), F.lit("Morning Shift"))
         .when(h.between(14, 21), F.lit("Afternoon Shift"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lineworks.functions.clock import batch_minutes, shift_of
+from lineworks.functions.clock import clock_seconds, minutes_between, shift_at
 from lineworks.operators.current import current_batches, latest_downtime_rows
 from lineworks.schemas import FACTOR_COLUMNS
 from lineworks.plans.sql_fragments import BASE
@@ -27,12 +27,17 @@ PREPARED_COLUMNS = [
 ]
 
 
-def prepare_batches(batches: DataFrame) -> DataFrame:
-    """Current batches with ``batch_minutes`` and ``shift`` added."""
-    return current_batches(batches).select(
+def prepare_batches(batches: DataFrame, *more: str) -> DataFrame:
+    """Current batches with ``batch_minutes`` and ``shift`` added, after any further columns named.
+
+    Both read the clock times as seconds from a step of their own, so each text is parsed once.
+    """
+    clock = [clock_seconds(c).alias(f"_{c}") for c in ("start_time", "end_time")]
+    return current_batches(batches).select(*PREPARED_COLUMNS, *more, *clock).select(
         *PREPARED_COLUMNS,
-        batch_minutes("start_time", "end_time").alias("batch_minutes"),
-        shift_of("start_time").alias("shift"),
+        *more,
+        minutes_between("_start_time", "_end_time").alias("batch_minutes"),
+        shift_at("_start_time").alias("shift"),
     )
 
 
@@ -89,13 +94,7 @@ def batch_details(batches: DataFrame, downtime_wide: DataFrame, stops: DataFrame
         per_batch = stops_per_batch_wide(latest_downtime_rows(downtime_wide))
     else:
         per_batch = stops_per_batch(stops)
-    current = current_batches(batches).select(
-        *PREPARED_COLUMNS,
-        "source_file",
-        batch_minutes("start_time", "end_time").alias("batch_minutes"),
-        shift_of("start_time").alias("shift"),
-    )
-    return current.join(per_batch, "batch_id", "left").withColumn(
+    return prepare_batches(batches, "source_file").join(per_batch, "batch_id", "left").withColumn(
         "stop_count", F.coalesce(F.col("stop_count"), F.lit(0)).cast("bigint")
     )
 

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from lineworks import jobs
-from lineworks.operators.facts import batch_facts
+from lineworks.operators.facts import batch_details, batch_facts
 from lineworks.plans import operators
 from lineworks.sources.tables import read_line_tables
 
@@ -64,6 +64,11 @@ def test_downtime_copies_collapse_before_any_shuffle(spark, data_dir):
     assert any("HashAggregate" in line for line in lines[first_shuffle + 1:])
 
 
+def test_clock_texts_are_parsed_once(spark, data_dir):
+    t = read_line_tables(spark, f"{data_dir}/sf0.001")
+    assert _plan(batch_details(t.batches, t.downtime_wide)).count("RLIKE(") == 2  # start and end
+
+
 def test_changeover_windows_never_span_a_whole_line_day_of_batches(spark, data_dir):
     lines = _plan(jobs.changeover_gaps(spark, f"{data_dir}/sf0.001")).splitlines()
     # a Window line ends with its partition keys and its ordering, each in brackets
