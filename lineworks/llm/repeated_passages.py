@@ -6,6 +6,8 @@ passage in many documents gives two links a place, not one for every pair.  Thes
 may share no more than the seed, so places of a seed with further holders are also
 linked to the first and last document that hold the long run of words from there on.
 The long run is as long as the shortest passage leaves room for behind its first seed.
+Places of such a seed that are in no passage after that are compared with all its other
+places, so an edited passage is found whichever documents hold it (``passage_partners``).
 
 Per pair of documents, linked places on one diagonal are merged into anchors, and
 anchors are chained in order in both texts; a Fenwick tree finds each anchor's best
@@ -40,6 +42,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lineworks.llm.passage_partners import closest_partners
 from lineworks.llm.storage import stored
 from lineworks.llm.words import mix, shingles, words
 
@@ -377,12 +380,25 @@ def find_repeated_passages(documents: DataFrame, least_words: int = 50, least_pe
     linked = stored(_with_ends(seeds, "shared-seeds", "seed"), "linked-places")
     crowded = linked.where("places > 2 and ahead is not null").select(seeds.columns)
     links = _links(linked).union(_links(_with_ends(crowded, "shared-long-runs", "seed", "ahead")))
-    found = stored(links.groupBy("id").applyInArrow(_chain(seed_words, least_words, least_percent), _CHAIN_SCHEMA), "passage-chains")
+    chain = _chain(seed_words, least_words, least_percent)
+    found = stored(links.groupBy("id").applyInArrow(chain, _CHAIN_SCHEMA), "passage-chains")
     passages = stored(_align_chains(texts, found.where("first"), least_words, least_percent), "first-passages")
-    reached = passages.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set(F.struct("from_word", (F.col("from_word") + F.col("words")).alias("to_word"))).alias("reached"))
     covers = F.exists("reached", lambda p: (p["from_word"] <= F.col("from_word")) & (p["to_word"] >= F.col("to_word")))
-    rest = found.where("not first").join(reached, "id", "left").where(~F.coalesce(covers, F.lit(False))).select(found.columns)
-    return passages.union(_align_chains(texts, rest, least_words, least_percent)).drop("from_word")
+    rest = found.where("not first").join(_reached(passages), "id", "left").where(~F.coalesce(covers, F.lit(False))).select(found.columns)
+    passages = passages.union(stored(_align_chains(texts, rest, least_words, least_percent), "further-passages"))
+
+    inside = F.exists("reached", lambda p: (p["from_word"] <= F.col("place")) & (p["to_word"] >= F.col("place") + seed_words))
+    common = linked.where("places > 2").join(_reached(passages), "id", "left")
+    common = stored(common.select("id", "place", "seed", "places", (~F.coalesce(inside, F.lit(False))).alias("open")), "common-places")
+    common = common.join(common.where("open").select("seed").distinct(), "seed", "left_semi")
+    partners = closest_partners(texts, common, least_words, least_percent, seed_words)
+    edited = stored(partners.groupBy("id").applyInArrow(chain, _CHAIN_SCHEMA), "edited-chains")
+    return passages.union(_align_chains(texts, edited, least_words, least_percent)).drop("from_word")
+
+
+def _reached(passages: DataFrame) -> DataFrame:
+    """Per document the stretches of words that its passages cover."""
+    return passages.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set(F.struct("from_word", (F.col("from_word") + F.col("words")).alias("to_word"))).alias("reached"))
 
 
 def _align_chains(texts: DataFrame, chains: DataFrame, least_words: int, least_percent: int) -> DataFrame:

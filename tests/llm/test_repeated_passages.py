@@ -1,7 +1,9 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
+from lineworks.llm.passage_partners import closest
 from lineworks.llm.queries import repeated_passages
 from lineworks.llm.repeated_passages import GAP_COST, WORD_SCORE, chains, find_repeated_passages, may_hold_passage, near_bits
 
@@ -54,6 +56,20 @@ def test_passages_of_lines_that_are_common_elsewhere(spark):
     assert {(r.doc_id, r.other_doc_id, r.words) for r in got} == {(a + k, b + k, 60) for k in range(20) for a, b in ((1000, 2000), (2000, 1000))}
 
 
+def test_edited_passages_of_lines_that_are_common_elsewhere(spark):
+    """Both documents with a passage lie between others that hold one of its lines, and no long run is unedited."""
+    texts = {}
+    for k in range(20):
+        lines = [prose(26) for _ in range(2)]
+        for n, line in enumerate(lines):
+            texts[10 * k + n] = prose(70) + line + prose(70)
+            texts[5000 + 10 * k + n] = prose(70) + line + prose(70)
+        for copy in (1000, 2000):
+            texts[copy + k] = prose(70) + lines[0] + prose(3) + lines[1] + prose(70)
+    got = find_repeated_passages(spark.createDataFrame([(k, " ".join(t)) for k, t in texts.items()], "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.other_doc_id, r.words, r.same_words) for r in got} == {(a + k, b + k, 55, 52) for k in range(20) for a, b in ((1000, 2000), (2000, 1000))}
+
+
 def test_passages_with_one_unbroken_run(spark):
     """Changed words leave a single run that is long enough to hold a seed for sure."""
     texts = {}
@@ -91,6 +107,26 @@ def test_bits_never_rule_out_a_passage():
     assert ruled_out > 80
 
 
+def test_closest_places_equal_plain_search():
+    rng = np.random.default_rng(7)
+    around = rng.integers(1, 200, (90, 84)).astype(np.uint8)
+    for k in range(1, 90):
+        copied = rng.random(84) < rng.choice([0, 0.7, 0.9])
+        around[k, copied] = around[rng.integers(k), copied]
+    ids, seeds, asks = np.arange(90) // 2, np.sort(rng.integers(0, 4, 90)), rng.random(90) < 0.7
+    zeros = np.zeros(90, np.int32)
+    rows = pa.table({"id": ids, "place": np.arange(90, dtype=np.int32), "seed": seeds, "one": zeros, "two": zeros, "asks": asks, "answers": zeros == 0, "around": [a.tobytes() for a in around]})
+    want = {}
+    for a in np.flatnonzero(asks):
+        differing = {b: min((around[a, :k] != around[b, :k]).sum() + (around[a, 42 : 84 - k] != around[b, 42 : 84 - k]).sum() for k in range(43)) for b in range(90) if seeds[a] == seeds[b] and ids[a] != ids[b]}
+        best = min((n, ids[b], b) for b, n in differing.items())
+        if best[0] <= 10:
+            want[a] = (best[2], best[0])
+    got = closest(rows, 42, 10).to_pylist()
+    assert len(want) > 20
+    assert {r["place"]: (r["other_place"], r["differing_words"]) for r in got} == want
+
+
 def test_chains_equal_plain_search():
     rng = np.random.default_rng(6)
     for _ in range(60):
