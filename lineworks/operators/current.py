@@ -2,13 +2,16 @@
 
 Workbooks are sometimes loaded again with edits, and batches can arrive weeks
 late in another week's workbook.  The current version of a batch is its row
-from the latest load.  Both selections shuffle once on ``batch_id`` and rank
-inside each key; Spark pushes the rank limit below the shuffle
-(``WindowGroupLimit``), so repeated loads of a batch are thinned map-side.
+from the latest load.  Both selections shuffle the rows once on ``batch_id``,
+into parts of a bounded size, before anything sorts or collects them.  So the
+memory of a task depends neither on the size of the tables nor on how many rows
+an input file holds in one piece.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,32 +19,43 @@ from lineworks.schemas import FACTOR_COLUMNS
 from lineworks.plans.sql_fragments import BASE
 
 
-def current_batches(batches: DataFrame) -> DataFrame:
+#: Loaded rows that a task gets on average after the shuffle on ``batch_id``.
+ROWS_A_PART = 200_000
+
+
+def parts_for(*tables: DataFrame) -> int:
+    """In how many parts to shuffle the largest of some tables."""
+    return max(1, *(math.ceil(t.count() / ROWS_A_PART) for t in tables))
+
+
+def current_batches(batches: DataFrame, parts: int | None = None) -> DataFrame:
     """One row per batch_id: its row with the latest ``loaded_at``.
 
     Rows of one batch with the same ``loaded_at`` are equal copies, so taking
-    any one of them is deterministic.
+    any one of them is deterministic.  Tables shuffled into equally many
+    ``parts`` are joined on batch_id without another shuffle.
     """
     latest_first = Window.partitionBy("batch_id").orderBy(F.col("loaded_at").desc())
     return (
-        batches.withColumn("_load_rank", F.row_number().over(latest_first))
+        batches.repartition(parts or parts_for(batches), "batch_id")
+        .withColumn("_load_rank", F.row_number().over(latest_first))
         .where(F.col("_load_rank") == 1)
         .drop("_load_rank")
     )
 
 
-def latest_downtime_rows(downtime_wide: DataFrame) -> DataFrame:
+def latest_downtime_rows(downtime_wide: DataFrame, parts: int | None = None) -> DataFrame:
     """Distinct downtime rows holding their batch_id's latest ``loaded_at``.
 
     Rows with a null batch_id belong to no batch and are dropped.  Exact
-    copies are collapsed first: the distinct aggregates map-side, so a group
-    of copies, however large, leaves each input partition as one row.  The
-    rank keeps every distinct row tied at the latest load, so without that
-    step all copies of a batch's latest row would reach one window task.
+    copies are collapsed before the rank, which keeps every distinct row tied
+    at the latest load: a group of copies, however large, is one row of a hash
+    table and never reaches the window.  ``parts`` is as in ``current_batches``.
     """
     latest_first = Window.partitionBy("batch_id").orderBy(F.col("loaded_at").desc())
     return (
         downtime_wide.where(F.col("batch_id").isNotNull())
+        .repartition(parts or parts_for(downtime_wide), "batch_id")
         .distinct()
         .withColumn("_load_rank", F.rank().over(latest_first))
         .where(F.col("_load_rank") == 1)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lineworks.functions.clock import clock_seconds, minutes_between, shift_at
-from lineworks.operators.current import current_batches, latest_downtime_rows
+from lineworks.operators.current import current_batches, latest_downtime_rows, parts_for
 from lineworks.schemas import FACTOR_COLUMNS
 from lineworks.plans.sql_fragments import BASE
 
@@ -27,13 +27,13 @@ PREPARED_COLUMNS = [
 ]
 
 
-def prepare_batches(batches: DataFrame, *more: str) -> DataFrame:
+def prepare_batches(batches: DataFrame, *more: str, parts: int | None = None) -> DataFrame:
     """Current batches with ``batch_minutes`` and ``shift`` added, after any further columns named.
 
     Both read the clock times as seconds from a step of their own, so each text is parsed once.
     """
     clock = [clock_seconds(c).alias(f"_{c}") for c in ("start_time", "end_time")]
-    return current_batches(batches).select(*PREPARED_COLUMNS, *more, *clock).select(
+    return current_batches(batches, parts).select(*PREPARED_COLUMNS, *more, *clock).select(
         *PREPARED_COLUMNS,
         *more,
         minutes_between("_start_time", "_end_time").alias("batch_minutes"),
@@ -90,11 +90,12 @@ def batch_details(batches: DataFrame, downtime_wide: DataFrame, stops: DataFrame
     left join needs no further shuffle.  A stored ``stops`` table may be given
     instead of deriving the stops from ``downtime_wide``.
     """
+    parts = parts_for(batches, downtime_wide)
     if stops is None:
-        per_batch = stops_per_batch_wide(latest_downtime_rows(downtime_wide))
+        per_batch = stops_per_batch_wide(latest_downtime_rows(downtime_wide, parts))
     else:
         per_batch = stops_per_batch(stops)
-    return prepare_batches(batches, "source_file").join(per_batch, "batch_id", "left").withColumn(
+    return prepare_batches(batches, "source_file", parts=parts).join(per_batch, "batch_id", "left").withColumn(
         "stop_count", F.coalesce(F.col("stop_count"), F.lit(0)).cast("bigint")
     )
 

@@ -1,10 +1,13 @@
 """Physical plans stay JVM-side, prune columns and avoid pair explosions."""
 
+import itertools
+import math
 import re
 
 import pytest
 
 from lineworks import jobs
+from lineworks.operators import current
 from lineworks.operators.facts import batch_details, batch_facts
 from lineworks.plans import operators
 from lineworks.sources.tables import read_line_tables
@@ -57,11 +60,28 @@ def test_conflicting_versions_drop_copies_before_any_shuffle(spark, data_dir):
 def test_downtime_copies_collapse_before_any_shuffle(spark, data_dir):
     from lineworks.operators.current import latest_downtime_rows
 
+    # any shuffle but the one into parts of a bounded size: tasks that read files must not collect their rows
     t = read_line_tables(spark, f"{data_dir}/sf0.001")
-    lines = _plan(latest_downtime_rows(t.downtime_wide)).splitlines()
-    # the plan prints leaves last: the scan-side shuffle is the last Exchange line
-    first_shuffle = max(i for i, line in enumerate(lines) if "Exchange" in line)
-    assert any("HashAggregate" in line for line in lines[first_shuffle + 1:])
+    lines = _plan(latest_downtime_rows(t.downtime_wide, parts=8)).splitlines()
+    # the plan prints leaves last
+    shuffles = [i for i, line in enumerate(lines) if "Exchange" in line]
+    assert len(shuffles) == 1 and "hashpartitioning(batch_id" in lines[shuffles[0]]
+    collapsed = [i for i, line in enumerate(lines) if "HashAggregate" in line]
+    windows = [i for i, line in enumerate(lines) if "Window" in line]
+    assert windows and collapsed and max(windows) < min(collapsed) and max(collapsed) < shuffles[0]
+
+
+def test_current_versions_are_chosen_in_parts_of_a_bounded_size(spark, data_dir, monkeypatch):
+    t = read_line_tables(spark, f"{data_dir}/sf0.001")
+    monkeypatch.setattr(current, "ROWS_A_PART", 1000)
+    parts = math.ceil(max(t.batches.count(), t.downtime_wide.count()) / 1000)
+    lines = _plan(batch_details(t.batches, t.downtime_wide)).splitlines()
+    shuffles = [i for i, line in enumerate(lines) if "Exchange" in line and "BroadcastExchange" not in line]
+    assert parts > 1 and len(shuffles) == 2
+    for i in shuffles:  # nothing between a file and its shuffle holds rows
+        assert re.search(rf"hashpartitioning\(batch_id#\d+L?, {parts}\)", lines[i])
+        below = list(itertools.takewhile(lambda line: "FileScan" not in line, lines[i + 1:]))
+        assert not any(re.search("Aggregate|Sort|Window", line) for line in below)
 
 
 def test_clock_texts_are_parsed_once(spark, data_dir):
