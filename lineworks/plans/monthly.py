@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lineworks.functions.clock import utc_date
+from lineworks.operators.current import parts_for
 from lineworks.schemas import FACTOR_COLUMNS
 from lineworks.streaming.snapshots import committed_versions, read_version, write_version
 
@@ -40,8 +41,10 @@ def _filled_cells() -> Column:
 def _loads_by_run(batches: DataFrame, downtime_wide: DataFrame) -> DataFrame:
     """Per batch and run, what the run's last load says: its ``row``, its ``stops``, or both."""
     run = utc_date("loaded_at").alias("run_date")
+    # shuffled once before anything sorts or collects rows, so that a task's memory is bounded
+    batches, downtime_wide = (t.repartition(parts_for(t), "batch_id") for t in (batches, downtime_wide.where("batch_id is not null")))
     rows = batches.groupBy("batch_id", run).agg(F.max_by(F.struct(*_ROW), "loaded_at").alias("row"))
-    loads = downtime_wide.where("batch_id is not null").distinct().groupBy("batch_id", run, "loaded_at")
+    loads = downtime_wide.distinct().groupBy("batch_id", run, "loaded_at")
     stops = loads.agg(F.flatten(F.collect_list(_filled_cells())).alias("stops")).groupBy("batch_id", "run_date").agg(F.max_by("stops", "loaded_at").alias("stops"))
     return rows.unionByName(stops, allowMissingColumns=True)
 
@@ -49,7 +52,7 @@ def _loads_by_run(batches: DataFrame, downtime_wide: DataFrame) -> DataFrame:
 def batch_states(held: DataFrame | None, loads: DataFrame) -> DataFrame:
     """Each batch after every run that loaded it, and where it was ``before``; held batches have no ``run_date``."""
     seen = loads if held is None else loads.unionByName(held.select("batch_id", F.lit(None).cast("date").alias("run_date"), "row", "stops"))
-    seen = seen.groupBy("batch_id", "run_date").agg(*(F.first(c, ignorenulls=True).alias(c) for c in ("row", "stops")))
+    seen = seen.repartition("batch_id").groupBy("batch_id", "run_date").agg(*(F.first(c, ignorenulls=True).alias(c) for c in ("row", "stops")))
     in_order = Window.partitionBy("batch_id").orderBy("run_date")
     states = seen.withColumns({c: F.last(c, ignorenulls=True).over(in_order) for c in ("row", "stops")})
     month = F.date_format(F.trunc("row.production_date", "month"), "yyyy-MM-dd")
